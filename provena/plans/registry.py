@@ -6,7 +6,7 @@ runs every query that has a SQL statement against DuckDB over the same tables.
 
 from __future__ import annotations
 
-from provena.plans import overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -37,4 +37,13 @@ QUERIES = {
     "state_list": (search.state_list, search_sql.STATE_LIST),
     "page_count": (search.page_count, search_sql.PAGE_COUNT),
     "facility_card": (search.facility_card, search_sql.FACILITY_CARD),
+    "facility_lists": (detail.facility_lists, detail_sql.FACILITY_LISTS),
+    "list_preview": (detail.list_preview, detail_sql.LIST_PREVIEW),
+    "claims_long": (detail.claims_long, detail_sql.CLAIMS_LONG),
+    "claims_with_notes": (detail.claims_with_notes, detail_sql.CLAIMS_WITH_NOTES),
+    "contact_status": (detail.contact_status, detail_sql.CONTACT_STATUS),
+    "missing_fields": (detail.missing_fields, detail_sql.MISSING_FIELDS),
+    "facility_detail": (detail.facility_detail, detail_sql.FACILITY_DETAIL),
+    "lookup_facilities": (detail.lookup_facilities, detail_sql.LOOKUP_FACILITIES),
+    "compare_facilities": (detail.compare_facilities, detail_sql.COMPARE_FACILITIES),
 }
