@@ -6,7 +6,7 @@ runs every query that has a SQL statement against DuckDB over the same tables.
 
 from __future__ import annotations
 
-from provena.plans import detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -46,4 +46,17 @@ QUERIES = {
     "facility_detail": (detail.facility_detail, detail_sql.FACILITY_DETAIL),
     "lookup_facilities": (detail.lookup_facilities, detail_sql.LOOKUP_FACILITIES),
     "compare_facilities": (detail.compare_facilities, detail_sql.COMPARE_FACILITIES),
+    "notes_by_facility": (curation.notes_by_facility, curation_sql.NOTES_BY_FACILITY),
+    "note_counts": (curation.note_counts, curation_sql.NOTE_COUNTS),
+    "shortlist_names": (curation.shortlist_names, curation_sql.SHORTLIST_NAMES),
+    "shortlist_facilities": (curation.shortlist_facilities, curation_sql.SHORTLIST_FACILITIES),
+    "shortlist_scored": (curation.shortlist_scored, curation_sql.SHORTLIST_SCORED),
+    "shortlist_membership": (curation.shortlist_membership, curation_sql.SHORTLIST_MEMBERSHIP),
+    "shortlist_overview": (curation.shortlist_overview, curation_sql.SHORTLIST_OVERVIEW),
+    "decisions_current": (curation.decisions_current, curation_sql.DECISIONS_CURRENT),
+    "decisions_open_by_assignee": (curation.decisions_open_by_assignee, curation_sql.DECISIONS_OPEN_BY_ASSIGNEE),
+    "decisions_overdue": (curation.decisions_overdue, curation_sql.DECISIONS_OVERDUE),
+    "action_summary": (curation.action_summary, curation_sql.ACTION_SUMMARY),
+    "user_activity": (curation.user_activity, curation_sql.USER_ACTIVITY),
+    "facility_activity_feed": (curation.facility_activity_feed, curation_sql.FACILITY_ACTIVITY_FEED),
 }
