@@ -6,7 +6,7 @@ runs every query that has a SQL statement against DuckDB over the same tables.
 
 from __future__ import annotations
 
-from provena.plans import curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -59,4 +59,10 @@ QUERIES = {
     "action_summary": (curation.action_summary, curation_sql.ACTION_SUMMARY),
     "user_activity": (curation.user_activity, curation_sql.USER_ACTIVITY),
     "facility_activity_feed": (curation.facility_activity_feed, curation_sql.FACILITY_ACTIVITY_FEED),
+    "submission_verdicts": (submissions.submission_verdicts, submissions_sql.SUBMISSION_VERDICTS),
+    "apply_note_submissions": (submissions.apply_note_submissions, submissions_sql.APPLY_NOTE_SUBMISSIONS),
+    "apply_override_submissions": (submissions.apply_override_submissions, submissions_sql.APPLY_OVERRIDE_SUBMISSIONS),
+    "apply_shortlist_adds": (submissions.apply_shortlist_adds, submissions_sql.APPLY_SHORTLIST_ADDS),
+    "apply_shortlist_removals": (submissions.apply_shortlist_removals, submissions_sql.APPLY_SHORTLIST_REMOVALS),
+    "apply_decision_submissions": (submissions.apply_decision_submissions, submissions_sql.APPLY_DECISION_SUBMISSIONS),
 }
