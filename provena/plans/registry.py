@@ -6,7 +6,7 @@ runs every query that has a SQL statement against DuckDB over the same tables.
 
 from __future__ import annotations
 
-from provena.plans import submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -65,4 +65,10 @@ QUERIES = {
     "apply_shortlist_adds": (submissions.apply_shortlist_adds, submissions_sql.APPLY_SHORTLIST_ADDS),
     "apply_shortlist_removals": (submissions.apply_shortlist_removals, submissions_sql.APPLY_SHORTLIST_REMOVALS),
     "apply_decision_submissions": (submissions.apply_decision_submissions, submissions_sql.APPLY_DECISION_SUBMISSIONS),
+    "normalize_intake": (intake.normalize_intake, intake_sql.NORMALIZE_INTAKE),
+    "normalize_children": (intake.normalize_children, intake_sql.NORMALIZE_CHILDREN),
+    "upsert_directory": (intake.upsert_directory, intake_sql.UPSERT_DIRECTORY),
+    "rescore_changed_facilities": (intake.rescore_changed_facilities, intake_sql.RESCORE_CHANGED_FACILITIES),
+    "intake_field_changes": (intake.intake_field_changes, intake_sql.INTAKE_FIELD_CHANGES),
+    "intake_quality_flags": (intake.intake_quality_flags, intake_sql.INTAKE_QUALITY_FLAGS),
 }
