@@ -6,7 +6,7 @@ runs every query that has a SQL statement against DuckDB over the same tables.
 
 from __future__ import annotations
 
-from provena.plans import intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -71,4 +71,17 @@ QUERIES = {
     "rescore_changed_facilities": (intake.rescore_changed_facilities, intake_sql.RESCORE_CHANGED_FACILITIES),
     "intake_field_changes": (intake.intake_field_changes, intake_sql.INTAKE_FIELD_CHANGES),
     "intake_quality_flags": (intake.intake_quality_flags, intake_sql.INTAKE_QUALITY_FLAGS),
+    "conflict_report": (reports.conflict_report, reports_sql.CONFLICT_REPORT),
+    "band_counts_by_state": (reports.band_counts_by_state, reports_sql.BAND_COUNTS_BY_STATE),
+    "missing_field_rates_by_state": (reports.missing_field_rates_by_state, reports_sql.MISSING_FIELD_RATES_BY_STATE),
+    "orphan_rows": (reports.orphan_rows, reports_sql.ORPHAN_ROWS),
+    "duplicate_names": (reports.duplicate_names, reports_sql.DUPLICATE_NAMES),
+    "child_name_variants": (reports.child_name_variants, reports_sql.CHILD_NAME_VARIANTS),
+    "equipment_catalog": (reports.equipment_catalog, reports_sql.EQUIPMENT_CATALOG),
+    "specialty_catalog": (reports.specialty_catalog, reports_sql.SPECIALTY_CATALOG),
+    "update_age_report": (reports.update_age_report, reports_sql.UPDATE_AGE_REPORT),
+    "review_candidates": (reports.review_candidates, reports_sql.REVIEW_CANDIDATES),
+    "approx_facilities_per_specialty": (reports.approx_facilities_per_specialty, None),
+    "approx_active_users_by_month": (reports.approx_active_users_by_month, None),
+    "score_quantiles_by_state": (reports.score_quantiles_by_state, None),
 }

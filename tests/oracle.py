@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -46,8 +46,24 @@ def norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return round(x, 4) + 0.0
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def sort_key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -64,9 +80,9 @@ def assert_same(df, sql, folder):
     cols, expected = duck_rows(con, sql)
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = spark_rows(df)
-    if got != expected:
-        missing = [r for r in expected if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(expected)][:5]
+    if len(got) != len(expected) or not all(same_value(g, e) for g, e in zip(got, expected)):
+        missing = [r for r in expected if not any(same_value(r, g) for g in got)][:5]
+        extra = [r for r in got if not any(same_value(r, e) for e in expected)][:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(expected)} expected; missing {missing}; unexpected {extra}"
         )
