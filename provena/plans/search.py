@@ -20,6 +20,7 @@ from provena.operators.core import count_per_key
 from provena.operators.ranking import rank_within
 from provena.plans.overrides import with_effective
 from provena.plans.scorecard import facilities, with_counts, with_score
+from provena.sources.sinks import cut_lineage
 from provena.sources.tables import Tables
 
 PAGE_SIZE = 20
@@ -49,12 +50,18 @@ def matching(
     specialty: str | None = None,
     has_equipment: bool = False,
 ) -> DataFrame:
-    """Directory facilities passing every given filter of the search form."""
-    df = facilities(t.facility_directory)
+    """(facility_id, name) of directory facilities passing every given filter of the search form.
+
+    Row filters run on the raw directory rows before duplicates are removed
+    (loaded copies are identical, so a copy passes exactly when its original
+    does), and only the two columns a page is ordered by are deduplicated.
+    """
+    df = t.facility_directory
     if q not in NO_FILTER:
         df = df.filter(text_predicate(q))
     if state not in NO_FILTER:
         df = df.filter(F.col("address_state") == F.lit(state))
+    df = df.select("facility_id", "name").distinct()
     if specialty not in NO_FILTER:
         df = df.join(specialty_matches(t.facility_specialties, specialty).select("facility_id"),
                      "facility_id", "left_semi")
@@ -81,9 +88,15 @@ def search_page_of(
     has_equipment: bool = False,
     page: int = 1,
 ) -> DataFrame:
-    """One page of matches with counts and effective score; only page rows are scored."""
-    rows = page_of(matching(t, q, state, specialty, has_equipment), page)
-    ids = F.broadcast(rows.select("facility_id"))  # at most PAGE_SIZE rows
+    """One page of matches with counts and effective score; only the page's rows are scored.
+
+    The page keys (at most ``PAGE_SIZE`` rows) are materialised once in the
+    checkpoint folder and broadcast into the directory, child, and override
+    scans, so no table is aggregated beyond the facilities on the page.
+    """
+    keys = cut_lineage(page_of(matching(t, q, state, specialty, has_equipment), page).select("facility_id", "row_pos"))
+    ids = F.broadcast(keys.select("facility_id"))  # at most PAGE_SIZE rows
+    rows = facilities(t.facility_directory.join(F.broadcast(keys), "facility_id", "inner"))
     equipment = t.facility_equipment.join(ids, "facility_id", "left_semi")
     specialties = t.facility_specialties.join(ids, "facility_id", "left_semi")
     overrides = t.trust_score_overrides.join(ids, "facility_id", "left_semi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +34,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as checkpoint folder only when the session names none."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: Callable[[], str]) -> str:
+    """Use the folder made by ``fallback()`` as checkpoint folder only when the session names none."""
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
+        spark.sparkContext.setCheckpointDir(fallback())
         return spark.sparkContext.getCheckpointDir()
 
 

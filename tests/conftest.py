@@ -21,7 +21,7 @@ def spark():
         app="provena-tests",
         **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
     )
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="provena-ckpt-"))
+    ensure_checkpoint_dir(session, lambda: tempfile.mkdtemp(prefix="provena-ckpt-"))
     yield session
 
 
