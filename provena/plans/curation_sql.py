@@ -134,3 +134,9 @@ SELECT facility_id,
   event_type, event_id, event_at, actor, detail
 FROM e WHERE facility_id IN (SELECT facility_id FROM facility_directory)
 """
+
+NOTE_ACTIVITY = """
+SELECT facility_id, count(DISTINCT note_id) AS note_count, max(created_at) AS last_note_at,
+  count(DISTINCT user_email) AS authors
+FROM user_notes GROUP BY facility_id
+"""

@@ -6,7 +6,9 @@ runs every query that has a SQL statement against DuckDB over the same tables.
 
 from __future__ import annotations
 
-from provena.plans import reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.streaming import jobs as streams
+
+from provena.plans import clusters, model, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -84,4 +86,11 @@ QUERIES = {
     "approx_facilities_per_specialty": (reports.approx_facilities_per_specialty, None),
     "approx_active_users_by_month": (reports.approx_active_users_by_month, None),
     "score_quantiles_by_state": (reports.score_quantiles_by_state, None),
+    "shared_contact_clusters": (clusters.shared_contact_clusters, None),
+    "override_direction_model": (model.override_direction_model, None),
+    "stream_latest_overrides": (streams.stream_latest_overrides, overrides_sql.LATEST_OVERRIDE),
+    "stream_effective_scores": (streams.stream_effective_scores, overrides_sql.EFFECTIVE_SCORES),
+    "stream_note_counts": (streams.stream_note_counts, curation_sql.NOTE_ACTIVITY),
+    "stream_decision_status": (streams.stream_decision_status, curation_sql.DECISIONS_CURRENT),
+    "stream_submission_verdicts": (streams.stream_submission_verdicts, submissions_sql.SUBMISSION_VERDICTS),
 }
