@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from provena.streaming import jobs as streams
 
-from provena.plans import clusters, model, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import clusters, model, replay, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -93,4 +93,5 @@ QUERIES = {
     "stream_note_counts": (streams.stream_note_counts, curation_sql.NOTE_ACTIVITY),
     "stream_decision_status": (streams.stream_decision_status, curation_sql.DECISIONS_CURRENT),
     "stream_submission_verdicts": (streams.stream_submission_verdicts, submissions_sql.SUBMISSION_VERDICTS),
+    "desk_session_replay": (replay.desk_session_replay, None),
 }

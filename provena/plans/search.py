@@ -120,10 +120,10 @@ def total_of(df: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
 
 def search_text(spark: SparkSession, folder: str, q: str = "clinic") -> DataFrame:
     """Facilities whose name, city or state contains q, ignoring case."""
-    df = facilities(Tables(spark, folder).facility_directory)
+    df = Tables(spark, folder).facility_directory
     if q not in (None, ""):
-        df = df.filter(text_predicate(q))
-    return df.select("facility_id", "name", "address_city", "address_state")
+        df = df.filter(text_predicate(q))  # before dedup: copies are identical, so they pass together
+    return facilities(df.select("facility_id", "name", "address_city", "address_state"))
 
 
 def most_common_state(fac: DataFrame) -> DataFrame:
@@ -139,13 +139,13 @@ def most_common_state(fac: DataFrame) -> DataFrame:
 
 def search_state(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Facilities in one state matched exactly; defaults to the most common state."""
-    fac = facilities(Tables(spark, folder).facility_directory)
+    raw = Tables(spark, folder).facility_directory.select("facility_id", "name", "address_state")
     if state is None:
-        chosen = F.broadcast(most_common_state(fac))  # a single row
-        fac = fac.join(chosen, F.col("address_state") == F.col("_state"), "inner").drop("_state")
+        chosen = F.broadcast(most_common_state(facilities(raw)))  # a single row
+        raw = raw.join(chosen, F.col("address_state") == F.col("_state"), "inner").drop("_state")
     elif state not in NO_FILTER:
-        fac = fac.filter(F.col("address_state") == F.lit(state))
-    return fac.select("facility_id", "name", "address_state")
+        raw = raw.filter(F.col("address_state") == F.lit(state))  # pushed down to the Parquet scan
+    return facilities(raw)
 
 
 def search_specialty(spark: SparkSession, folder: str, specialty: str | None = "cardiology") -> DataFrame:
