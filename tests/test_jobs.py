@@ -1,6 +1,7 @@
 """Jobs that write tables: idempotent appends, snapshots, upserts and streams over out-of-order files."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,18 @@ from provena.sources.tables import SCHEMAS, read_table, table_path
 from provena.streaming import jobs as streams
 
 
+def _hashable(value):
+    return tuple(_hashable(v) for v in value) if isinstance(value, list) else value
+
+
+def same_rows(a, b) -> bool:
+    """Equal as multisets of rows."""
+    def rows(df):
+        return Counter(tuple(_hashable(v) for v in r) for r in df.collect())
+
+    return rows(a) == rows(b.select(*a.columns))
+
+
 def test_apply_notes_twice_appends_nothing_the_second_time(spark, sf001, scratch):
     log = os.path.join(scratch, "user_notes_log")
     first = submissions.apply_to_log(spark, sf001, "note", log).count()
@@ -35,12 +48,12 @@ def test_upsert_then_rescore_equals_scoring_the_new_snapshot(spark, sf001, scrat
         read_table(spark, out, "facility_equipment"), read_table(spark, out, "facility_specialties"),
     )
     fresh = intake.rescore_changed_facilities(spark, sf001)
-    assert card.exceptAll(fresh).count() == 0 and fresh.exceptAll(card).count() == 0
+    assert same_rows(card, fresh)
     # running twice gives the same snapshot
     out2 = os.path.join(scratch, "upserted_again")
     intake.write_upsert(spark, sf001, out2)
     a, b = read_table(spark, out, "facility_directory"), read_table(spark, out2, "facility_directory")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert same_rows(a, b)
 
 
 def _write_log_in_two_files(spark, source, scratch, table, time_col):
@@ -61,17 +74,17 @@ def test_streamed_latest_overrides_ignore_late_older_rows(spark, sf001, scratch)
     folder = _write_log_in_two_files(spark, sf001, scratch, "trust_score_overrides", "created_at")
     got = streams.stream_latest_overrides(spark, folder)
     expected = overrides.latest_override(spark, folder)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert same_rows(got, expected)
     eff = streams.stream_effective_scores(spark, folder)
     batch = overrides.effective_scores(spark, folder)
-    assert eff.exceptAll(batch).count() == 0 and batch.exceptAll(eff).count() == 0
+    assert same_rows(eff, batch)
 
 
 def test_streamed_verdicts_judge_late_adds_by_submission_time(spark, sf001, scratch):
     folder = _write_log_in_two_files(spark, sf001, scratch, "desk_submissions", "submitted_at")
     got = streams.stream_submission_verdicts(spark, folder)
     expected = submissions.submission_verdicts(spark, folder)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert same_rows(got, expected)
 
 
 def test_declared_schemas_cover_every_table(spark, sf001):
