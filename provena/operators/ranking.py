@@ -1,22 +1,26 @@
-"""Row numbers within groups that stay balanced when one group holds most rows.
+"""Row numbers within groups that stay balanced when one group holds a large share of the rows.
 
 ``row_number()`` over ``Window.partitionBy(group)`` sends every row of a group
-to one task; when one facility or user owns a third of a log, that task does
-a third of the work.  ``rank_within`` gets the same numbers from a global sort
-instead:
+to one task.  That is the right plan for ordinary groups, but when one
+facility or one user owns a third of a log, that task does a third of the
+work.  ``rank_within`` therefore splits the input:
 
-1. sort by (group, order): range partitioning splits even a single huge
-   group across many tasks, and ``monotonically_increasing_id`` then numbers
-   rows in global sort order (task id in the high bits);
-2. materialise that result once in the shared checkpoint folder, so every
-   later read sees the same ids even if tasks are recomputed;
-3. count rows per (group, task) -- a table with at most one row per group
-   and task -- and add up, per group, the counts of earlier tasks;
-4. a row's number is the count before its task plus its position inside the
-   task.
+* a grouped count finds the *hot* groups (more than ``hot_rows`` rows); that
+  list is small by construction (at most total rows / ``hot_rows``);
+* ordinary groups are numbered with the usual window;
+* hot groups are numbered from a global sort, which range-partitions even a
+  single group across many tasks:
 
-With no group columns the same steps give a global row number without a
-single-partition window.
+  1. sort by (group, order) and number rows with ``monotonically_increasing_id``
+     (task id in the high bits, position inside the task in the low bits);
+  2. write that result once to the shared checkpoint folder, so every later
+     read sees the same ids even if tasks are recomputed;
+  3. count rows per (group, task) -- at most one row per group and task --
+     and add up, per group, the counts of earlier tasks;
+  4. a row's number is the count before its task plus its position in it.
+
+With no group columns the whole input is one group and always takes the
+sorted path, so a global row number never runs in a single task.
 """
 
 from __future__ import annotations
@@ -30,6 +34,24 @@ from provena.operators.core import null_safe_join
 from provena.sources.sinks import cut_lineage
 
 _TASK_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
+HOT_ROWS = 2_000_000  # a group above this many rows is numbered by the sorted path
+
+
+def _sorted_numbering(df: DataFrame, group_cols: list[str], order: Sequence[Column], name: str) -> DataFrame:
+    sort_cols = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    numbered = cut_lineage(
+        df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id()), "rank"
+    ).withColumn("_task", F.shiftright(F.col("_mid"), _TASK_SHIFT))
+    blocks = numbered.groupBy(*group_cols, "_task").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    if group_cols:
+        joined = null_safe_join(numbered, blocks, group_cols + ["_task"])
+    else:
+        joined = numbered.join(blocks, "_task")
+    return joined.withColumn(
+        name, (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
+    ).drop("_mid", "_task", "_before", "_first")
 
 
 def rank_within(
@@ -37,6 +59,7 @@ def rank_within(
     group_cols: Sequence[str],
     order: Sequence[Column],
     name: str,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add ``name``: 1-based row number of each row inside its group under ``order``.
 
@@ -44,23 +67,13 @@ def rank_within(
     numbers to be deterministic.  NULL group values form one group.
     """
     group_cols = list(group_cols)
-    sort_cols = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    numbered = cut_lineage(
-        df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
-    ).withColumn("_task", F.shiftright(F.col("_mid"), _TASK_SHIFT))
-
-    blocks = numbered.groupBy(*group_cols, "_task").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-
-    if group_cols:
-        joined = null_safe_join(numbered, blocks.drop("_n"), group_cols + ["_task"])
-    else:
-        joined = numbered.join(blocks.drop("_n"), "_task")
-    return joined.withColumn(
-        name, (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
-    ).drop("_mid", "_task", "_before", "_first")
+    if not group_cols:
+        return _sorted_numbering(df, [], order, name)
+    hot = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
+    hot = hot.select(*group_cols)
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(window))
+    ordinary = null_safe_join(df, hot, group_cols, "left_anti").withColumn(name, F.row_number().over(window))
+    heavy = _sorted_numbering(null_safe_join(df, hot, group_cols, "left_semi"), group_cols, order, name)
+    return ordinary.unionByName(heavy)

@@ -43,15 +43,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: Callable[[], str]) -> s
         return spark.sparkContext.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a plan reading it.
-
-    Used where a result is consumed twice and must be identical both times
-    (for example partition ids after a range sort), and to keep iterative
-    plans short.
+def cut_lineage(df: DataFrame, label: str = "cut") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and return a plan reading it.
+
+    Used where a result is consumed more than once and must be identical each
+    time (for example ids numbered after a range sort), and to keep iterative
+    plans short.  Unlike ``Dataset.checkpoint``, which computes its input once
+    for the action and again for the checkpoint write, the plan runs once.
+    The table survives executor loss because it lives on shared storage.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

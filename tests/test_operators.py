@@ -11,7 +11,11 @@ from provena.operators.core import latest_per_key
 from provena.operators.ranking import rank_within
 
 
-def test_rank_within_matches_window_with_hot_and_null_groups(spark):
+import pytest
+
+
+@pytest.mark.parametrize("hot_rows", [100, 10_000_000])
+def test_rank_within_matches_window_with_hot_and_null_groups(spark, hot_rows):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -19,7 +23,7 @@ def test_rank_within_matches_window_with_hot_and_null_groups(spark):
         rows.append((group, rng.randint(0, 50), f"id{i:05d}"))
     df = spark.createDataFrame(rows, "g string, v int, id string").repartition(7)
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = {r.id: r.rn for r in rank_within(df, ["g"], order, "rn").collect()}
+    got = {r.id: r.rn for r in rank_within(df, ["g"], order, "rn", hot_rows=hot_rows).collect()}
     expected = {
         r.id: r.rn
         for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
