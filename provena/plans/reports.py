@@ -80,12 +80,16 @@ ORPHAN_SOURCES = [
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Child and log rows whose facility_id is NULL or not in the directory, counted per table and id."""
+    """Child and log rows whose facility_id is NULL or not in the directory, counted per table and id.
+
+    Rows are counted per facility_id first (a partial aggregate), so the anti
+    join against the directory sees one row per id, not every log row.
+    """
     t = Tables(spark, folder)
     ids = facilities(t.facility_directory).select("facility_id")
     parts = [
-        getattr(t, name).select("facility_id").join(ids, "facility_id", "left_anti")
-        .groupBy("facility_id").agg(F.count(F.lit(1)).alias("rows"))
+        getattr(t, name).groupBy("facility_id").agg(F.count(F.lit(1)).alias("rows"))
+        .join(ids, "facility_id", "left_anti")
         .select(F.lit(name).alias("source_table"), "facility_id", "rows")
         for name in ORPHAN_SOURCES
     ]
