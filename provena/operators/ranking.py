@@ -60,16 +60,20 @@ def rank_within(
     order: Sequence[Column],
     name: str,
     hot_rows: int = HOT_ROWS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: 1-based row number of each row inside its group under ``order``.
 
     ``order`` must make the order total (end with a unique column) for the
     numbers to be deterministic.  NULL group values form one group.
+    ``hot_source`` may name a cheaper frame holding at least the rows of each
+    group (for example the raw log before joins) to find hot groups from.
     """
     group_cols = list(group_cols)
     if not group_cols:
         return _sorted_numbering(df, [], order, name)
-    hot = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
+    source = df if hot_source is None else hot_source
+    hot = source.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
     hot = hot.select(*group_cols)
     window = Window.partitionBy(*group_cols).orderBy(*order)
     if hot.limit(1).count() == 0:

@@ -37,7 +37,8 @@ def notes_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     """Every directory facility's notes once each, ranked newest first."""
     t = Tables(spark, folder)
     notes = one_per_key(t.user_notes, "note_id").join(directory_ids(t), "facility_id", "left_semi")
-    ranked = rank_within(notes, ["facility_id"], [F.col("created_at").desc(), F.col("note_id").asc()], "note_rank")
+    ranked = rank_within(notes, ["facility_id"], [F.col("created_at").desc(), F.col("note_id").asc()], "note_rank",
+                         hot_source=t.user_notes)
     return ranked.select("facility_id", "note_rank", "note_id", "user_email", "note_text", "created_at", "updated_at")
 
 
@@ -65,7 +66,7 @@ def shortlist_facilities(spark: SparkSession, folder: str) -> DataFrame:
     fac = facilities(t.facility_directory).select("facility_id", "name", "address_city", "address_state")
     joined = items.join(fac, "facility_id", "inner")
     ranked = rank_within(joined, ["user_email", "shortlist_name"],
-                         [F.col("added_at").desc(), F.col("shortlist_id").asc()], "item_rank")
+                         [F.col("added_at").desc(), F.col("shortlist_id").asc()], "item_rank", hot_source=t.shortlists)
     return ranked.selectExpr(
         "shortlist_id", "user_email", "shortlist_name", "item_rank", "facility_id", "added_at",
         "notes AS list_notes", "name", "address_city", "address_state",
@@ -93,7 +94,7 @@ def shortlist_scored(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = items.join(eff, "facility_id", "inner")
     ranked = rank_within(joined, ["user_email", "shortlist_name"],
-                         [F.col("added_at").desc(), F.col("facility_id").asc()], "item_rank")
+                         [F.col("added_at").desc(), F.col("facility_id").asc()], "item_rank", hot_source=t.shortlists)
     return ranked.select(
         "user_email", "shortlist_name", "facility_id", "item_rank", "added_at", "list_notes", "name",
         "address_city", "address_state", "capacity_beds", "number_doctors", "effective_score", "effective_band",
@@ -271,9 +272,11 @@ def activity_events(t: Tables) -> DataFrame:
 
 def facility_activity_feed(spark: SparkSession, folder: str) -> DataFrame:
     """A per-facility audit trail of all curation events, newest first."""
-    events = activity_events(Tables(spark, folder))
+    t = Tables(spark, folder)
+    raw = t.user_notes.select("facility_id").unionByName(t.trust_score_overrides.select("facility_id")).unionByName(
+        t.shortlists.select("facility_id")).unionByName(t.review_decisions.select("facility_id"))
     ranked = rank_within(
-        events, ["facility_id"],
-        [F.col("event_at").desc(), F.col("event_type").asc(), F.col("event_id").asc()], "seq",
+        activity_events(t), ["facility_id"],
+        [F.col("event_at").desc(), F.col("event_type").asc(), F.col("event_id").asc()], "seq", hot_source=raw,
     )
     return ranked.select("facility_id", "seq", "event_type", "event_id", "event_at", "actor", "detail")

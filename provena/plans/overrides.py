@@ -92,8 +92,9 @@ def publish_effective_scores(spark: SparkSession, folder: str, out_path: str) ->
 
 def override_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every override once, ranked newest first per facility, with its change to the computed score."""
-    ovr = Tables(spark, folder).trust_score_overrides.dropDuplicates(["override_id"])
-    ranked = rank_within(ovr, ["facility_id"], newest_first(), "override_rank")
+    log = Tables(spark, folder).trust_score_overrides
+    ranked = rank_within(log.dropDuplicates(["override_id"]), ["facility_id"], newest_first(), "override_rank",
+                         hot_source=log)
     return ranked.selectExpr(
         "override_id", "facility_id", "override_rank", "override_rank = 1 AS in_force",
         f"{S.one_decimal('original_score')} AS original_score",
