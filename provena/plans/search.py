@@ -6,9 +6,10 @@ mean "no filter".  Filters on child rows are semi joins, so a facility with
 many matching specialties is still one row and nothing fans out.
 
 A page is a top-k: Spark keeps the best ``page * 20`` rows per task
-(``TakeOrderedAndProject``) instead of sorting every match, and only the 20
-rows of the page are then joined with their counts and overrides -- the page
-ids are broadcast, their size being bounded by the page size.
+(``TakeOrderedAndProject``) instead of sorting every match.  Only the 20 ids
+of the page come back to the driver, and they are pushed into the scans of
+the child tables and overrides as a filter, so counts and scores are computed
+for those 20 facilities only.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from provena.operators.core import count_per_key
 from provena.operators.ranking import rank_within
 from provena.plans.overrides import with_effective
 from provena.plans.scorecard import facilities, with_counts, with_score
-from provena.sources.sinks import cut_lineage
 from provena.sources.tables import Tables
 
 PAGE_SIZE = 20
@@ -90,18 +90,20 @@ def search_page_of(
 ) -> DataFrame:
     """One page of matches with counts and effective score; only the page's rows are scored.
 
-    The page keys (at most ``PAGE_SIZE`` rows) are materialised once in the
-    checkpoint folder and broadcast into the directory, child, and override
-    scans, so no table is aggregated beyond the facilities on the page.
+    The page itself (at most ``PAGE_SIZE`` ids, a top-k) is computed first; its
+    ids then become a literal ``IN`` filter that Parquet pushes down into the
+    directory, child and override scans, so nothing beyond the facilities on
+    the page is read into an aggregate.
     """
-    keys = cut_lineage(page_of(matching(t, q, state, specialty, has_equipment), page).select("facility_id", "row_pos"))
-    ids = F.broadcast(keys.select("facility_id"))  # at most PAGE_SIZE rows
-    rows = facilities(t.facility_directory.join(F.broadcast(keys), "facility_id", "inner"))
-    equipment = t.facility_equipment.join(ids, "facility_id", "left_semi")
-    specialties = t.facility_specialties.join(ids, "facility_id", "left_semi")
-    overrides = t.trust_score_overrides.join(ids, "facility_id", "left_semi")
-    scored_rows = with_score(with_counts(rows, equipment, specialties))
-    return with_effective(scored_rows, overrides).select(
+    spark = t.spark
+    keys = [(r.facility_id, r.row_pos) for r in
+            page_of(matching(t, q, state, specialty, has_equipment), page).select("facility_id", "row_pos").collect()]
+    ids = [k for k, _ in keys]
+    on_page = F.col("facility_id").isin(ids)
+    positions = spark.createDataFrame(keys, "facility_id string, row_pos int")
+    rows = facilities(t.facility_directory.filter(on_page)).join(F.broadcast(positions), "facility_id", "inner")
+    scored_rows = with_score(with_counts(rows, t.facility_equipment.filter(on_page), t.facility_specialties.filter(on_page)))
+    return with_effective(scored_rows, t.trust_score_overrides.filter(on_page)).select(
         "row_pos", "facility_id", "name", "address_city", "address_state", "capacity_beds",
         "number_doctors", "equipment_count", "specialty_count", "effective_score", "effective_band",
     )
