@@ -1,12 +1,14 @@
 """Streaming versions of the log-derived tables: overrides in force, effective scores, note counts,
 decision status and submission verdicts.
 
-Each job reads one append-only log as a stream and keeps a deduplicated state
-table current with ``provena.streaming.snapshots.maintain``.  The state is
-folded with the same operators the batch queries use, so once the whole log
-has been read the streaming result equals the batch result -- whatever order
-the files arrived in: late rows with older timestamps never displace newer
-ones because "latest" is decided by the row's own time, not by arrival.
+Each job reads one append-only log as a stream.  Overrides in force, note
+counts and decision status are stateful streaming aggregations (Spark's state
+store keeps one entry per key, redeliveries are dropped by a streaming
+``dropDuplicates`` on the row id), emitted in update mode so a micro-batch
+carries only the keys that changed; ``maintain_keyed`` replaces those keys in
+a versioned table.  "Latest" is the greatest (event time, id) seen for a key,
+so a late row with an older timestamp never displaces a newer one, and once
+the whole log has been read the result equals the batch query's.
 """
 
 from __future__ import annotations
@@ -16,15 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from provena.functions import scoring as S
-from provena.plans.curation import current_decisions
-from provena.plans.overrides import EFFECTIVE_COLUMNS, in_force, with_effective
+from provena.plans.overrides import EFFECTIVE_COLUMNS, with_effective
 from provena.plans.scorecard import scored
 from provena.plans.submissions import judged
 from provena.sources.sinks import scratch_path
 from provena.sources.tables import SCHEMAS, Tables, table_path
-from provena.streaming.snapshots import maintain, read_version, write_version
-
-NOTE_STATE = ["note_id", "facility_id", "user_email", "created_at"]
+from provena.streaming.snapshots import maintain, maintain_keyed, read_version, write_version
 
 
 def log_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,63 +37,69 @@ def log_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def _union(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return batch if previous is None else previous.unionByName(batch)
-
+# ---- per-key state kept by Spark's state store --------------------------------------------
 
-# ---- folds ---------------------------------------------------------------------------------
+OVERRIDE_FIELDS = ["created_at", "override_id", "original_score", "override_score", "reason", "user_email"]
 
 
-def fold_in_force(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Overrides in force after adding ``batch`` (newest created_at per facility, then override_id)."""
-    return in_force(_union(previous, batch))
+def in_force_updates(overrides: DataFrame) -> DataFrame:
+    """Streaming: the override in force per facility; the greatest (created_at, override_id) wins."""
+    from pyspark.sql import functions as F
 
+    latest = overrides.groupBy("facility_id").agg(F.max(F.struct(*OVERRIDE_FIELDS)).alias("_m"))
+    return latest.select("facility_id", *[F.col(f"_m.{c}").alias(c) for c in OVERRIDE_FIELDS])
 
-def fold_notes(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Distinct notes (by note_id) seen so far."""
-    return _union(previous, batch.select(*NOTE_STATE)).dropDuplicates(["note_id"])
 
+def note_count_updates(notes: DataFrame) -> DataFrame:
+    """Streaming: distinct notes, newest note time and distinct authors per facility."""
+    from pyspark.sql import functions as F
 
-def fold_by_id(key: str):
-    def fold(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return _union(previous, batch).dropDuplicates([key])
+    return notes.dropDuplicates(["note_id"]).groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("note_count"), F.max("created_at").alias("last_note_at"),
+        F.size(F.collect_set("user_email")).cast("long").alias("authors"),
+    )
 
-    return fold
 
+DECISION_FIELDS = ["created_at", "decision_id", "assigned_to", "due_date", "status"]
 
-# ---- outputs from state --------------------------------------------------------------------
 
+def decision_updates(decisions: DataFrame) -> DataFrame:
+    """Streaming: the newest row and the number of distinct updates per (facility, decision)."""
+    from pyspark.sql import functions as F
 
-def latest_override_rows(state: DataFrame) -> DataFrame:
-    return state.selectExpr(
-        "facility_id", "override_id", f"{S.one_decimal('original_score')} AS original_score",
-        f"{S.one_decimal('override_score')} AS override_score", "reason", "user_email", "created_at",
+    current = decisions.dropDuplicates(["decision_id"]).groupBy("facility_id", "decision").agg(
+        F.max(F.struct(*DECISION_FIELDS)).alias("_m"), F.count(F.lit(1)).alias("update_count")
     )
+    return current.select("facility_id", "decision", *[F.col(f"_m.{c}").alias(c) for c in DECISION_FIELDS],
+                          "update_count")
 
 
-def note_count_rows(state: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    return state.groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("note_count"), F.max("created_at").alias("last_note_at"),
-        F.countDistinct("user_email").alias("authors"),
-    )
+def _schema_of(spark: SparkSession, frame_fn, table: str):
+    return frame_fn(spark.createDataFrame([], SCHEMAS[table])).schema
 
 
-def _run(spark: SparkSession, folder: str, table: str, fold, state_schema, label: str, on_commit=None):
-    """Run one stream over the whole log into fresh folders; returns the state table path."""
+def _run_keyed(spark, folder, table, updates_fn, keys, label, on_commit=None):
+    """Run one keyed stream over the whole log into fresh folders; returns (base path, state schema)."""
+    schema = _schema_of(spark, updates_fn, table)
     base = scratch_path(spark, label)
-    query = maintain(
-        log_stream(spark, table_path(folder, table), table), fold, f"{base}/state", state_schema,
+    query = maintain_keyed(
+        updates_fn(log_stream(spark, table_path(folder, table), table)), keys, f"{base}/state", schema,
         f"{base}/checkpoint", on_commit=on_commit,
     )
     query.awaitTermination()
-    return base
+    return base, schema
 
 
-def _final(spark: SparkSession, base: str, schema, fallback: DataFrame) -> DataFrame:
+def _final(spark: SparkSession, base: str, schema) -> DataFrame:
     state = read_version(spark, f"{base}/state", schema)
-    return fallback if state is None else state
+    return spark.createDataFrame([], schema) if state is None else state
+
+
+def latest_override_rows(state: DataFrame) -> DataFrame:
+    return state.selectExpr(
+        "facility_id", "override_id", f"{S.one_decimal('original_score')} AS original_score",
+        f"{S.one_decimal('override_score')} AS override_score", "reason", "user_email", "created_at",
+    )
 
 
 # ---- queries -------------------------------------------------------------------------------
@@ -102,45 +107,74 @@ def _final(spark: SparkSession, base: str, schema, fallback: DataFrame) -> DataF
 
 def stream_latest_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """Override in force per facility, maintained while the override log streams in."""
-    schema = SCHEMAS["trust_score_overrides"]
-    base = _run(spark, folder, "trust_score_overrides", fold_in_force, schema, "stream-latest-overrides")
-    return latest_override_rows(_final(spark, base, schema, spark.createDataFrame([], schema)))
+    base, schema = _run_keyed(spark, folder, "trust_score_overrides", in_force_updates, ["facility_id"],
+                              "stream-latest-overrides")
+    return latest_override_rows(_final(spark, base, schema))
 
 
 def stream_effective_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Effective scores kept current while overrides stream in; the directory is static."""
-    schema = SCHEMAS["trust_score_overrides"]
+    """Effective scores kept current while overrides stream in; the directory is static.
+
+    Each micro-batch rescores only the facilities whose override in force
+    changed and replaces their rows in the effective score table.
+    """
     static = scored(Tables(spark, folder))
-    label = "stream-effective-scores"
-    effective_path = scratch_path(spark, label + "-table")
+    effective_path = scratch_path(spark, "stream-effective-table")
+    empty_overrides = spark.createDataFrame([], SCHEMAS["trust_score_overrides"])
+    computed_only = with_effective(static, empty_overrides).select(*EFFECTIVE_COLUMNS)
+    schema = computed_only.schema
 
-    def publish(state: DataFrame, epoch: int) -> None:
-        write_version(with_effective(static, state).select(*EFFECTIVE_COLUMNS), effective_path, epoch)
+    def publish(changed: DataFrame, _state: DataFrame, epoch: int) -> None:
+        previous = read_version(spark, effective_path, schema, before_epoch=epoch)
+        previous = computed_only if previous is None else previous
+        ids = changed.select("facility_id")
+        fresh = with_effective(static.join(ids, "facility_id", "left_semi"), changed).select(*EFFECTIVE_COLUMNS)
+        write_version(previous.join(ids, "facility_id", "left_anti").unionByName(fresh), effective_path, epoch)
 
-    base = _run(spark, folder, "trust_score_overrides", fold_in_force, schema, label, on_commit=publish)
-    state = _final(spark, base, schema, spark.createDataFrame([], schema))
-    return with_effective(static, state).select(*EFFECTIVE_COLUMNS)
+    _run_keyed(spark, folder, "trust_score_overrides", in_force_updates, ["facility_id"],
+               "stream-effective-scores", on_commit=publish)
+    table = read_version(spark, effective_path, schema)
+    return computed_only if table is None else table
 
 
 def stream_note_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct notes, newest note time and distinct authors per facility, kept current."""
-    schema = spark.createDataFrame([], SCHEMAS["user_notes"]).select(*NOTE_STATE).schema
-    base = _run(spark, folder, "user_notes", fold_notes, schema, "stream-note-counts")
-    return note_count_rows(_final(spark, base, schema, spark.createDataFrame([], schema)))
+    base, schema = _run_keyed(spark, folder, "user_notes", note_count_updates, ["facility_id"], "stream-note-counts")
+    return _final(spark, base, schema)
 
 
 def stream_decision_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of every review decision, kept current while status updates stream in."""
-    schema = SCHEMAS["review_decisions"]
-    base = _run(spark, folder, "review_decisions", fold_by_id("decision_id"), schema, "stream-decision-status")
-    return current_decisions(_final(spark, base, schema, spark.createDataFrame([], schema)))
+    from provena.plans.curation import status_norm
+
+    base, schema = _run_keyed(spark, folder, "review_decisions", decision_updates, ["facility_id", "decision"],
+                              "stream-decision-status")
+    return _final(spark, base, schema).selectExpr(
+        "facility_id", "decision", f"{status_norm()} AS status_norm", "assigned_to", "due_date",
+        "created_at AS last_update_at", "update_count",
+    )
+
+
+def _union(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return batch if previous is None else previous.unionByName(batch)
+
+
+def fold_submissions(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Distinct submissions (by submission_id) seen so far."""
+    return _union(previous, batch).dropDuplicates(["submission_id"])
 
 
 def stream_submission_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts of desk submissions, kept current as they arrive; rejected ones are quarantined."""
+    """Verdicts of desk submissions, kept current as they arrive; rejected ones are quarantined.
+
+    A late shortlist add with an earlier submission time can change the
+    verdict of an add judged before it, so verdicts are recomputed over all
+    distinct submissions seen so far (kept as the stream's state table).
+    """
     schema = SCHEMAS["desk_submissions"]
     t = Tables(spark, folder)
     label = "stream-submission-verdicts"
+    base = scratch_path(spark, label)
     verdict_path = scratch_path(spark, label + "-verdicts")
     quarantine_path = scratch_path(spark, label + "-quarantine")
 
@@ -149,6 +183,11 @@ def stream_submission_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         write_version(verdicts.select("submission_id", "kind", "verdict", "reason"), verdict_path, epoch)
         write_version(verdicts.filter("verdict = 'rejected'").drop("verdict"), quarantine_path, epoch)
 
-    base = _run(spark, folder, "desk_submissions", fold_by_id("submission_id"), schema, label, on_commit=publish)
-    state = _final(spark, base, schema, spark.createDataFrame([], schema))
+    query = maintain(
+        log_stream(spark, table_path(folder, "desk_submissions"), "desk_submissions"), fold_submissions,
+        f"{base}/state", schema, f"{base}/checkpoint", on_commit=publish,
+    )
+    query.awaitTermination()
+    state = read_version(spark, f"{base}/state", schema)
+    state = spark.createDataFrame([], schema) if state is None else state
     return judged(state, t.facility_directory, t.shortlists).select("submission_id", "kind", "verdict", "reason")

@@ -94,3 +94,38 @@ def maintain(
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def maintain_keyed(
+    updates: DataFrame,
+    keys: list[str],
+    state_path: str,
+    state_schema: T.StructType,
+    checkpoint_path: str,
+    on_commit: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    available_now: bool = True,
+):
+    """Start a stream of per-key updates (a stateful aggregation in update mode) kept in a keyed table.
+
+    Spark's state store holds the aggregation state, so each micro-batch only
+    carries the keys whose value changed; they replace their previous rows in
+    the table at ``state_path``.  ``on_commit(changed_rows, new_table, epoch)``
+    may update derived tables from the changed keys.
+    """
+
+    def fold(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        # The changed keys are written once, so the stateful micro-batch runs once however often they are read.
+        delta = write_version(batch.select(*[f.name for f in state_schema.fields]), f"{state_path}/_changes", epoch)
+        changed = spark.read.schema(state_schema).parquet(delta)
+        previous = read_version(spark, state_path, state_schema, before_epoch=epoch)
+        merged = changed
+        if previous is not None:
+            merged = previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+        written = write_version(merged, state_path, epoch)
+        if on_commit is not None:
+            on_commit(changed, spark.read.schema(state_schema).parquet(written), epoch)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

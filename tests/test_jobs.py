@@ -90,3 +90,18 @@ def test_streamed_verdicts_judge_late_adds_by_submission_time(spark, sf001, scra
 def test_declared_schemas_cover_every_table(spark, sf001):
     for name, schema in SCHEMAS.items():
         assert read_table(spark, sf001, name).schema == schema
+
+
+def test_streamed_decisions_and_note_counts_match_batch_with_late_files(spark, sf001, scratch):
+    from provena.plans import curation
+    from tests.oracle import duck
+
+    folder = _write_log_in_two_files(spark, sf001, scratch, "review_decisions", "created_at")
+    assert same_rows(streams.stream_decision_status(spark, folder), curation.decisions_current(spark, folder))
+    notes_folder = _write_log_in_two_files(spark, sf001, os.path.join(scratch, "n"), "user_notes", "created_at")
+    got = {r.facility_id: (r.note_count, r.last_note_at, r.authors) for r in streams.stream_note_counts(spark, notes_folder).collect()}
+    con = duck(sf001)
+    expected = {f: (n, at.replace(tzinfo=None), a) for f, n, at, a in con.sql(
+        "SELECT facility_id, count(DISTINCT note_id), timezone('UTC', max(created_at)), count(DISTINCT user_email) "
+        "FROM user_notes GROUP BY facility_id").fetchall()}
+    assert got == expected
