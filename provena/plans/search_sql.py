@@ -34,34 +34,55 @@ c AS (SELECT facility_id, count(*) AS equipment_count FROM facility_equipment WH
 SELECT f.facility_id, c.equipment_count FROM fac f JOIN c ON c.facility_id = f.facility_id
 """
 
-_MATCHES = """
-matches AS (
-  SELECT * FROM eff2
-  WHERE coalesce(contains(lower(name), 'clinic') OR contains(lower(address_city), 'clinic')
-    OR contains(lower(address_state), 'clinic'), false)
-)"""
-
-SEARCH_PAGE = EFFECTIVE + "," + _MATCHES + """,
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def matches_condition(q=None, state=None, specialty=None, has_equipment=False) -> str:
+    """SQL condition over eff2/fac rows for the search form; None, '' and 'All' mean no filter."""
+    parts = ["true"]
+    if q not in (None, "", "All"):
+        t = _sql_text(q.lower())
+        parts.append(f"coalesce(contains(lower(name), {t}) OR contains(lower(address_city), {t})"
+                     f" OR contains(lower(address_state), {t}), false)")
+    if state not in (None, "", "All"):
+        parts.append(f"address_state = {_sql_text(state)}")
+    if specialty not in (None, "", "All"):
+        parts.append("facility_id IN (SELECT facility_id FROM facility_specialties"
+                     f" WHERE contains(lower(specialty_name), {_sql_text(specialty.lower())}))")
+    if has_equipment:
+        parts.append("facility_id IN (SELECT facility_id FROM facility_equipment)")
+    return " AND ".join(parts)
+
+
+def search_page_sql(q="clinic", state=None, specialty=None, has_equipment=False, page=1) -> str:
+    """One 20-row page of the search form's matches with effective score and band."""
+    return EFFECTIVE + f""",
+matches AS (SELECT * FROM eff2 WHERE {matches_condition(q, state, specialty, has_equipment)}),
 ranked AS (
   SELECT *, CAST(row_number() OVER (ORDER BY name ASC NULLS FIRST, facility_id ASC) AS INTEGER) AS row_pos FROM matches
 )
 SELECT row_pos, facility_id, name, address_city, address_state, capacity_beds, number_doctors,
   equipment_count, specialty_count, effective_score, effective_band
-FROM ranked WHERE row_pos BETWEEN 1 AND 20
+FROM ranked WHERE row_pos BETWEEN {(page - 1) * 20 + 1} AND {page * 20}
 """
 
-SEARCH_TOTAL = """
+
+def search_total_sql(q="clinic", state=None, specialty=None, has_equipment=False, page=1) -> str:
+    """Matches of the search form, pages and next/previous flags."""
+    return f"""
 WITH fac AS (SELECT DISTINCT * FROM facility_directory),
-m AS (
-  SELECT count(*) AS total FROM fac
-  WHERE coalesce(contains(lower(name), 'clinic') OR contains(lower(address_city), 'clinic')
-    OR contains(lower(address_state), 'clinic'), false)
-)
+m AS (SELECT count(*) AS total FROM fac WHERE {matches_condition(q, state, specialty, has_equipment)})
 SELECT total, CAST(greatest(1, ceil(total / 20.0)) AS BIGINT) AS pages,
-  1 < greatest(1, ceil(total / 20.0)) AS has_next, false AS has_previous
+  {page} < greatest(1, ceil(total / 20.0)) AS has_next, {page} > 1 AS has_previous
 FROM m
 """
 
+
+SEARCH_PAGE = search_page_sql()
+
+SEARCH_TOTAL = search_total_sql()
+
 SEARCH_SCORE_RANGE = EFFECTIVE + """
 SELECT facility_id, effective_score, effective_band, score_source FROM eff2
 WHERE effective_score >= 5.0 AND effective_score <= 7.9
