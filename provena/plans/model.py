@@ -1,4 +1,4 @@
-"""Which facilities will reviewers override downward? A logistic model over scorecard features.
+"""Which facilities will the desk override downward? A logistic model over scorecard features.
 
 Training rows are the directory facilities that have an override in force;
 the label says whether that override is below the computed score.  Features
@@ -63,7 +63,7 @@ def scored_by(model, rows: DataFrame) -> DataFrame:
 
 
 def override_direction_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability that a reviewer overrides each facility downward, for the whole directory.
+    """Probability that the desk overrides each facility downward, for the whole directory.
 
     The model is fitted on every facility with an override in force.
     """

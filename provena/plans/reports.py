@@ -202,7 +202,7 @@ def update_age_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
 
 
 def review_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Facilities needing a reviewer, ranked: low score, conflict or much missing data, and no open decision."""
+    """Facilities needing review, ranked: low score, conflict or much missing data, and no open decision."""
     t = Tables(spark, folder)
     eff = with_missing(effective(t))
     open_ids = current_decisions(t.review_decisions).filter(IS_OPEN).select("facility_id")

@@ -6,6 +6,7 @@ from provena.plans import actions
 from provena.sources.tables import REVIEW_DECISIONS, SHORTLISTS, TRUST_SCORE_OVERRIDES, USER_NOTES
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+# Ids, emails and texts below are made up for the tests.
 
 
 def test_adding_notes_twice_equals_adding_once(spark):
