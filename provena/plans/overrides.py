@@ -122,3 +122,25 @@ def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return values.groupBy("tenths").agg(
         F.sum("computed").cast("long").alias("computed"), F.sum("effective").cast("long").alias("effective")
     ).selectExpr("tenths / 10.0D AS score", "computed", "effective")
+
+
+def stale_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """Overrides in force that were set against a computed score the facility no longer has.
+
+    When a record or its child lists change after an override was made, the
+    computed score moves but the override stays in force; these are the
+    overrides the desk should look at again.  One row per
+    directory facility whose in-force override's original_score (one decimal)
+    differs from today's computed score.
+    """
+    t = Tables(spark, folder)
+    latest = in_force(t.trust_score_overrides).selectExpr(
+        "facility_id", "override_id", f"{S.one_decimal('original_score')} AS original_score",
+        f"{S.one_decimal('override_score')} AS override_score", "created_at AS override_at",
+    )
+    return scored(t).select("facility_id", "trust_score").join(latest, "facility_id", "inner").filter(
+        "original_score <> trust_score"
+    ).selectExpr(
+        "facility_id", "override_id", "original_score", "trust_score", "override_score",
+        "round(trust_score - original_score, 1) AS score_drift", "override_at",
+    )

@@ -65,3 +65,15 @@ v AS (
 SELECT t / 10.0 AS score, CAST(sum(c) AS BIGINT) AS computed, CAST(sum(e) AS BIGINT) AS effective
 FROM v GROUP BY t
 """
+
+STALE_OVERRIDES = EFFECTIVE + """,
+l2 AS (
+  SELECT facility_id, override_id, round(CAST(original_score AS DOUBLE), 1) + 0.0 AS original_score,
+    round(CAST(override_score AS DOUBLE), 1) + 0.0 AS override_score, created_at AS override_at
+  FROM latest
+)
+SELECT s.facility_id, l2.override_id, l2.original_score, CAST(s.trust_score AS DOUBLE) AS trust_score, l2.override_score,
+  round(s.trust_score - l2.original_score, 1) AS score_drift, l2.override_at
+FROM scored2 s JOIN l2 ON l2.facility_id = s.facility_id
+WHERE l2.original_score <> s.trust_score
+"""

@@ -94,4 +94,5 @@ QUERIES = {
     "stream_decision_status": (streams.stream_decision_status, curation_sql.DECISIONS_CURRENT),
     "stream_submission_verdicts": (streams.stream_submission_verdicts, submissions_sql.SUBMISSION_VERDICTS),
     "desk_session_replay": (replay.desk_session_replay, None),
+    "stale_overrides": (overrides.stale_overrides, overrides_sql.STALE_OVERRIDES),
 }
