@@ -63,14 +63,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def _snapshot_state(spark: SparkSession, path: str) -> str:
+    """'absent', 'complete' (has _SUCCESS), 'uncommitted' (only hidden temporary files) or 'partial'."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return "absent"
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")):
+        return "complete"
+    visible = [st for st in fs.listStatus(jpath) if not st.getPath().getName().startswith(("_", "."))]
+    return "uncommitted" if not visible else "partial"
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new snapshot at ``path``.
+    """Write ``df`` as a new snapshot at ``path``; a snapshot is written once and then only read.
 
-    ``path`` must not exist yet: a snapshot is written once and then only read.
-    Writing with ``errorifexists`` makes an accidental in-place rewrite of a
-    table that is still being read fail instead of corrupting it.
+    Safe to rerun after a stop: a completed snapshot (``_SUCCESS`` present) is
+    left as it is, since the same inputs give the same snapshot; a run that
+    stopped before its commit left only hidden temporary files, and the write
+    simply runs again into the same folder.  A folder holding visible files
+    but no commit marker is refused rather than mixed with new files.
     """
-    df.write.mode("errorifexists").parquet(path)
+    state = _snapshot_state(df.sparkSession, path)
+    if state == "complete":
+        return path
+    if state == "partial":
+        raise RuntimeError(f"{path} holds files of an unfinished write; write the snapshot to a new path")
+    df.write.mode("append" if state == "uncommitted" else "errorifexists").parquet(path)
     return path
 
 

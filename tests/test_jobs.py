@@ -105,3 +105,17 @@ def test_streamed_decisions_and_note_counts_match_batch_with_late_files(spark, s
         "SELECT facility_id, count(DISTINCT note_id), timezone('UTC', max(created_at)), count(DISTINCT user_email) "
         "FROM user_notes GROUP BY facility_id").fetchall()}
     assert got == expected
+
+
+def test_snapshot_rerun_keeps_the_completed_table(spark, scratch):
+    out = os.path.join(scratch, "snap")
+    df = spark.range(5).withColumnRenamed("id", "n")
+    from provena.sources.sinks import write_snapshot
+
+    write_snapshot(df, out)
+    write_snapshot(df, out)  # a rerun after completion writes nothing new
+    assert spark.read.parquet(out).count() == 5
+    stopped = os.path.join(scratch, "stopped")
+    os.makedirs(os.path.join(stopped, "_temporary", "0"))  # what a run stopped before its commit leaves
+    write_snapshot(df, stopped)
+    assert spark.read.parquet(stopped).count() == 5
