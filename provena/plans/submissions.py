@@ -49,31 +49,49 @@ RULES = [
 ]
 
 
-def judged(submissions: DataFrame, directory: DataFrame, shortlists: DataFrame) -> DataFrame:
-    """Distinct submissions with ``verdict`` and ``reason`` (all submission columns kept)."""
-    subs = one_per_key(submissions, "submission_id")
+def rule_checked(submissions: DataFrame, directory: DataFrame) -> DataFrame:
+    """Submissions with ``_reason``: the first failed rule, NULL when every rule passes.
+
+    Row-local apart from the directory lookup, so it also runs on a stream
+    (a stream-static join against the directory ids).
+    """
     known = facilities(directory).select("facility_id", F.lit(True).alias("_known"))
-    subs = subs.join(known, "facility_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
+    subs = submissions.join(known, "facility_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
     reason = "CASE " + " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in RULES) + " END"
-    subs = subs.selectExpr("*", f"{reason} AS _reason")
+    return subs.selectExpr(*submissions.columns, f"{reason} AS _reason")
+
 
-    valid_adds = subs.filter("_reason IS NULL AND kind = 'shortlist_add'")
-    first_add = valid_adds.groupBy(*SHORTLIST_KEY).agg(
+def first_adds(checked: DataFrame) -> DataFrame:
+    """Per (facility, list, user): the earliest valid add, by submitted_at then submission_id."""
+    valid_adds = checked.filter("_reason IS NULL AND kind = 'shortlist_add'")
+    return valid_adds.groupBy(*SHORTLIST_KEY).agg(
         F.min(F.struct("submitted_at", "submission_id")).alias("_first")
     ).select(*SHORTLIST_KEY, F.col("_first.submission_id").alias("_first_id"))
+
+
+def with_verdicts(checked: DataFrame, first: DataFrame, shortlists: DataFrame, columns: list[str]) -> DataFrame:
+    """Verdict and reason from the rule check, the first valid add per key and the stored shortlist keys."""
     stored = shortlists.select(*SHORTLIST_KEY).distinct().withColumn("_stored", F.lit(True))
     adds = (
-        valid_adds.join(first_add, SHORTLIST_KEY, "left").join(stored, SHORTLIST_KEY, "left")
-        .select("submission_id", (F.col("_stored").isNotNull() | (F.col("_first_id") != F.col("submission_id"))).alias("_dup"))
+        checked.filter("_reason IS NULL AND kind = 'shortlist_add'").select("submission_id", *SHORTLIST_KEY)
+        .join(first, SHORTLIST_KEY, "left").join(stored, SHORTLIST_KEY, "left")
+        .select("submission_id",
+                (F.col("_stored").isNotNull() | (F.col("_first_id") != F.col("submission_id"))).alias("_dup"))
     )
-    out = subs.join(adds, "submission_id", "left")
+    out = checked.join(adds, "submission_id", "left")
     return out.selectExpr(
-        *[c for c in submissions.columns],
+        *columns,
         "CASE WHEN _reason IS NOT NULL THEN 'rejected' WHEN coalesce(_dup, false) THEN 'skipped' ELSE 'accepted' END AS verdict",
         "CASE WHEN _reason IS NOT NULL THEN _reason WHEN coalesce(_dup, false) THEN 'already_listed' END AS reason",
     )
 
 
+def judged(submissions: DataFrame, directory: DataFrame, shortlists: DataFrame) -> DataFrame:
+    """Distinct submissions with ``verdict`` and ``reason`` (all submission columns kept)."""
+    checked = rule_checked(one_per_key(submissions, "submission_id"), directory)
+    return with_verdicts(checked, first_adds(checked), shortlists, submissions.columns)
+
+
 def verdicts_of(t: Tables) -> DataFrame:
     return judged(t.desk_submissions, t.facility_directory, t.shortlists)
 

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from provena.functions import scoring as S
 from provena.plans.overrides import EFFECTIVE_COLUMNS, with_effective
 from provena.plans.scorecard import scored
-from provena.plans.submissions import judged
 from provena.sources.sinks import scratch_path
 from provena.sources.tables import SCHEMAS, Tables, table_path
-from provena.streaming.snapshots import maintain, maintain_keyed, read_version, write_version
+from provena.streaming.snapshots import maintain_keyed, read_version, write_version
 
 
 def log_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -155,39 +154,52 @@ def stream_decision_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _union(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return batch if previous is None else previous.unionByName(batch)
-
-
-def fold_submissions(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Distinct submissions (by submission_id) seen so far."""
-    return _union(previous, batch).dropDuplicates(["submission_id"])
-
-
 def stream_submission_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of desk submissions, kept current as they arrive; rejected ones are quarantined.
 
-    A late shortlist add with an earlier submission time can change the
-    verdict of an add judged before it, so verdicts are recomputed over all
-    distinct submissions seen so far (kept as the stream's state table).
+    Two streams in a chain:
+
+    1. raw submissions, redeliveries dropped (streaming ``dropDuplicates`` on
+       submission_id), rules checked against the static directory ids and
+       appended to a checked-submissions table by the exactly-once file sink.
+       A rejection depends on the row alone, so the quarantine is final as
+       soon as a row arrives;
+    2. that table read as a stream, aggregated to the first valid add per
+       (facility, list, user) -- a stateful ``min`` in update mode -- kept in a
+       keyed table.  A late add with an earlier submission time simply becomes
+       the key's first add.
+
+    The verdicts are the checked rows joined with the first adds and the
+    stored shortlist keys, so no micro-batch rereads all submissions.
     """
-    schema = SCHEMAS["desk_submissions"]
+    from provena.plans.submissions import first_adds, rule_checked, with_verdicts
+
     t = Tables(spark, folder)
-    label = "stream-submission-verdicts"
-    base = scratch_path(spark, label)
-    verdict_path = scratch_path(spark, label + "-verdicts")
-    quarantine_path = scratch_path(spark, label + "-quarantine")
+    base = scratch_path(spark, "stream-submission-verdicts")
+    raw = log_stream(spark, table_path(folder, "desk_submissions"), "desk_submissions")
+    checked_stream = rule_checked(raw.dropDuplicates(["submission_id"]), t.facility_directory)
+    checked_path = f"{base}/checked"
+    first = (
+        checked_stream.writeStream.format("parquet").option("path", checked_path)
+        .option("checkpointLocation", f"{base}/checkpoint-checked").outputMode("append")
+        .trigger(availableNow=True).start()
+    )
+    first.awaitTermination()
+    checked_schema = rule_checked(spark.createDataFrame([], SCHEMAS["desk_submissions"]), t.facility_directory).schema
+    first_schema = first_adds(spark.createDataFrame([], checked_schema)).schema
+    adds = maintain_keyed(
+        first_adds(spark.readStream.schema(checked_schema).parquet(checked_path)), ["facility_id", "shortlist_name",
+                                                                                   "user_email"],
+        f"{base}/first-adds", first_schema, f"{base}/checkpoint-first-adds",
+    )
+    adds.awaitTermination()
+    checked = spark.read.schema(checked_schema).parquet(checked_path)
+    first_rows = read_version(spark, f"{base}/first-adds", first_schema)
+    first_rows = spark.createDataFrame([], first_schema) if first_rows is None else first_rows
+    columns = list(SCHEMAS["desk_submissions"].fieldNames())
+    return with_verdicts(checked, first_rows, t.shortlists, columns).select("submission_id", "kind", "verdict", "reason")
 
-    def publish(state: DataFrame, epoch: int) -> None:
-        verdicts = judged(state, t.facility_directory, t.shortlists)
-        write_version(verdicts.select("submission_id", "kind", "verdict", "reason"), verdict_path, epoch)
-        write_version(verdicts.filter("verdict = 'rejected'").drop("verdict"), quarantine_path, epoch)
 
-    query = maintain(
-        log_stream(spark, table_path(folder, "desk_submissions"), "desk_submissions"), fold_submissions,
-        f"{base}/state", schema, f"{base}/checkpoint", on_commit=publish,
-    )
-    query.awaitTermination()
-    state = read_version(spark, f"{base}/state", schema)
-    state = spark.createDataFrame([], schema) if state is None else state
-    return judged(state, t.facility_directory, t.shortlists).select("submission_id", "kind", "verdict", "reason")
+def quarantined_submissions(spark: SparkSession, checked_path: str) -> DataFrame:
+    """Rejected submissions with their reason from a checked-submissions table."""
+    return spark.read.parquet(checked_path).filter("_reason IS NOT NULL").withColumnRenamed("_reason", "reason")
