@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from provena.functions import scoring as S
 from provena.plans.overrides import EFFECTIVE_COLUMNS, with_effective
 from provena.plans.scorecard import scored
-from provena.sources.sinks import scratch_path
+from provena.sources.sinks import cut_lineage, scratch_path
 from provena.sources.tables import SCHEMAS, Tables, table_path
 from provena.streaming.snapshots import maintain_keyed, read_version, write_version
 
@@ -114,10 +114,11 @@ def stream_latest_overrides(spark: SparkSession, folder: str) -> DataFrame:
 def stream_effective_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Effective scores kept current while overrides stream in; the directory is static.
 
-    Each micro-batch rescores only the facilities whose override in force
+    The computed scores are materialised once when the stream starts; each
+    micro-batch then joins only the facilities whose override in force
     changed and replaces their rows in the effective score table.
     """
-    static = scored(Tables(spark, folder))
+    static = cut_lineage(scored(Tables(spark, folder)).select("facility_id", "trust_score"), "scorecard")
     effective_path = scratch_path(spark, "stream-effective-table")
     empty_overrides = spark.createDataFrame([], SCHEMAS["trust_score_overrides"])
     computed_only = with_effective(static, empty_overrides).select(*EFFECTIVE_COLUMNS)
