@@ -88,3 +88,34 @@ def test_every_query_without_sql_runs(spark, sf0001):
     for name, (fn, sql) in QUERIES.items():
         if sql is None:
             assert fn(spark, sf0001).count() >= 0, name
+
+
+def test_replayed_shortlists_match_a_sequential_replay(spark, odd):
+    """Replays every key's events one by one in Python and compares the surviving rows."""
+    from provena.plans.submissions import verdicts_of
+    from provena.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    events = {}
+    for r in t.shortlists.collect():
+        key = (r.facility_id, r.shortlist_name, r.user_email)
+        events.setdefault(key, []).append((r.added_at, 0, r.shortlist_id, "stored"))
+    for r in verdicts_of(t).filter("verdict <> 'rejected' AND kind IN ('shortlist_add', 'shortlist_remove')").collect():
+        key = (r.facility_id, r.shortlist_name, r.user_email)
+        kind = "add" if r.kind == "shortlist_add" else "remove"
+        events.setdefault(key, []).append((r.submitted_at, 1 if kind == "add" else 2, r.submission_id, kind))
+    expected = []
+    for key, evs in events.items():
+        kept, present = [], False
+        for _, _, row_id, kind in sorted(evs):
+            if kind == "stored":
+                kept.append(row_id)
+                present = True
+            elif kind == "add" and not present:
+                kept.append(row_id)
+                present = True
+            elif kind == "remove":
+                kept, present = [], False
+        expected.extend(kept)
+    got = [r.shortlist_id for r in replay.replayed_shortlists(t).collect()]
+    assert Counter(got) == Counter(expected)
