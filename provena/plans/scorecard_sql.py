@@ -69,16 +69,16 @@ SELECT facility_id, filled_fields, 4.0 * filled_fields / 6.0 AS completeness_poi
 
 SCORE_VERIFICATION = SCORED + """
 SELECT facility_id, has_website, has_phone, has_update_date,
-  3.0 * (0.4 * has_website::INT + 0.3 * has_phone::INT + 0.3 * has_update_date::INT) AS verification_points
+  CAST(3.0 * (0.4 * has_website::INT + 0.3 * has_phone::INT + 0.3 * has_update_date::INT) AS DOUBLE) AS verification_points
 FROM scored2
 """
 
 SCORE_CONSISTENCY = SCORED + """
-SELECT facility_id, conflict, CASE WHEN conflict THEN 1.4 ELSE 2.0 END AS consistency_points FROM scored2
+SELECT facility_id, conflict, CAST(CASE WHEN conflict THEN 1.4 ELSE 2.0 END AS DOUBLE) AS consistency_points FROM scored2
 """
 
 SCORE_DIGITAL = SCORED + """
-SELECT facility_id, has_followers, has_posts, 0.5 * has_followers::INT + 0.5 * has_posts::INT AS digital_points
+SELECT facility_id, has_followers, has_posts, CAST(0.5 * has_followers::INT + 0.5 * has_posts::INT AS DOUBLE) AS digital_points
 FROM scored2
 """
 
@@ -114,9 +114,9 @@ FROM s
 SCORE_BREAKDOWN = SCORED + """
 SELECT facility_id,
   10.0 * filled_fields / 6.0 AS completeness_10,
-  10.0 * (0.4 * has_website::INT + 0.3 * has_phone::INT + 0.3 * has_update_date::INT) AS verification_10,
-  CASE WHEN conflict THEN 7.0 ELSE 10.0 END AS consistency_10,
-  5.0 * has_followers::INT + 5.0 * has_posts::INT AS digital_10,
+  CAST(10.0 * (0.4 * has_website::INT + 0.3 * has_phone::INT + 0.3 * has_update_date::INT) AS DOUBLE) AS verification_10,
+  CAST(CASE WHEN conflict THEN 7.0 ELSE 10.0 END AS DOUBLE) AS consistency_10,
+  CAST(5.0 * has_followers::INT + 5.0 * has_posts::INT AS DOUBLE) AS digital_10,
   40 AS completeness_weight, 30 AS verification_weight, 20 AS consistency_weight, 10 AS digital_weight,
   trust_score
 FROM scored2
