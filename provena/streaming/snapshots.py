@@ -1,9 +1,10 @@
 """Versioned snapshot tables maintained by Structured Streaming ``foreachBatch`` jobs.
 
-A streaming job reads an append-only log with ``readStream`` and, for every
-micro-batch, merges the new rows into the previous snapshot of its state and
-writes the result as a new version folder ``v=<epoch>-<id>`` under the table
-path.  A version counts once its ``_SUCCESS`` marker exists.
+A streaming job reads an append-only log with ``readStream``, keeps per-key
+state in Spark's state store, and for every micro-batch replaces the changed
+keys in the previous version of its table, written as a new version folder
+``v=<epoch>-<id>`` under the table path.  A version counts once its
+``_SUCCESS`` marker exists.
 
 Exactly-once without a transactional table format:
 
@@ -68,34 +69,6 @@ def write_version(df: DataFrame, path: str, epoch: int) -> str:
     return target
 
 
-def maintain(
-    stream: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    state_path: str,
-    state_schema: T.StructType,
-    checkpoint_path: str,
-    on_commit: Callable[[DataFrame, int], None] | None = None,
-    available_now: bool = True,
-):
-    """Start a stream that folds each micro-batch into the versioned state table at ``state_path``.
-
-    ``merge(previous_state_or_None, batch)`` returns the new state; ``on_commit``
-    may write derived tables from the new state.  With ``available_now`` the
-    stream processes what is there and stops (``awaitTermination`` returns).
-    """
-
-    def fold(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        previous = read_version(spark, state_path, state_schema, before_epoch=epoch)
-        written = write_version(merge(previous, batch), state_path, epoch)
-        if on_commit is not None:
-            on_commit(spark.read.schema(state_schema).parquet(written), epoch)
-
-    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 def maintain_keyed(
     updates: DataFrame,
     keys: list[str],
