@@ -59,16 +59,19 @@ def rank_within(
     group_cols: Sequence[str],
     order: Sequence[Column],
     name: str,
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: 1-based row number of each row inside its group under ``order``.
 
     ``order`` must make the order total (end with a unique column) for the
     numbers to be deterministic.  NULL group values form one group.
-    ``hot_source`` may name a cheaper frame holding at least the rows of each
-    group (for example the raw log before joins) to find hot groups from.
+    ``hot_rows`` (default ``HOT_ROWS``) is the group size above which the
+    sorted path is taken; ``hot_source`` may name a cheaper frame holding at
+    least the rows of each group (for example the raw log before joins) to
+    find hot groups from.
     """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     group_cols = list(group_cols)
     if not group_cols:
         return _sorted_numbering(df, [], order, name)

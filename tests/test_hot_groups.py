@@ -1,0 +1,17 @@
+"""Ranked queries give the same rows when their groups take the path for hot groups."""
+
+import pytest
+
+from provena.operators import ranking
+from provena.plans.registry import QUERIES
+from tests.oracle import assert_same
+
+RANKED = ["notes_by_facility", "override_history", "shortlist_facilities", "shortlist_scored",
+          "shortlist_names", "facility_activity_feed"]
+
+
+@pytest.mark.parametrize("name", RANKED)
+def test_ranks_match_sql_when_every_large_group_is_hot(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(ranking, "HOT_ROWS", 5)
+    fn, sql = QUERIES[name]
+    assert_same(fn(spark, sf001), sql, sf001)
