@@ -119,3 +119,40 @@ def test_snapshot_rerun_keeps_the_completed_table(spark, scratch):
     os.makedirs(os.path.join(stopped, "_temporary", "0"))  # what a run stopped before its commit leaves
     write_snapshot(df, stopped)
     assert spark.read.parquet(stopped).count() == 5
+
+
+def test_scorecard_publish_then_merge_equals_rescoring(spark, sf001, scratch):
+    card_path = os.path.join(scratch, "scorecard")
+    merged_path = os.path.join(scratch, "scorecard_after_intake")
+    scorecard.publish_scorecard(spark, sf001, card_path)
+    intake.merge_scorecard(spark, sf001, card_path, merged_path)
+    assert same_rows(spark.read.parquet(merged_path), intake.rescore_changed_facilities(spark, sf001))
+    intake.merge_scorecard(spark, sf001, card_path, merged_path)  # rerun keeps the same scorecard
+    assert spark.read.parquet(merged_path).count() == intake.rescore_changed_facilities(spark, sf001).count()
+
+
+def test_normalised_tables_and_quarantines_are_written(spark, sf001, scratch):
+    out = os.path.join(scratch, "normalised")
+    intake.write_normalized(spark, sf001, out)
+    assert same_rows(read_table(spark, out, "facility_directory"), intake.normalize_intake(spark, sf001))
+    kids = intake.normalize_children(spark, sf001)
+    assert read_table(spark, out, "facility_equipment").count() == kids.filter("kind = 'equipment'").count()
+    quarantine = os.path.join(scratch, "intake_quarantine")
+    intake.write_intake_quarantine(spark, sf001, quarantine)
+    flagged = intake.intake_quality_flags(spark, sf001).select("unique_id", "ingested_at").distinct()
+    stored = spark.read.parquet(quarantine)
+    assert stored.select("unique_id", "ingested_at").distinct().count() == flagged.count()
+    rejected = os.path.join(scratch, "submission_quarantine")
+    submissions.write_quarantine(spark, sf001, rejected)
+    expected = submissions.submission_verdicts(spark, sf001).filter("verdict = 'rejected'").count()
+    assert spark.read.parquet(rejected).count() == expected
+
+
+def test_replay_writes_all_four_tables(spark, sf001, scratch):
+    from provena.plans import replay
+
+    out = os.path.join(scratch, "replayed")
+    replay.write_replay(spark, sf001, out)
+    summary = {r.table_name: r.rows_after for r in replay.desk_session_replay(spark, sf001).collect()}
+    for name, rows in summary.items():
+        assert spark.read.parquet(table_path(out, name)).count() == rows
