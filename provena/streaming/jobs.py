@@ -72,6 +72,30 @@ def _schema_of(spark: SparkSession, frame_fn, table: str):
     return frame_fn(spark.createDataFrame([], SCHEMAS[table])).schema
 
 
+# Long-running jobs: which log feeds which keyed table.
+KEYED_STREAMS = {
+    "latest_overrides": ("trust_score_overrides", in_force_updates, ["facility_id"]),
+    "note_counts": ("user_notes", note_count_updates, ["facility_id"]),
+    "decision_status": ("review_decisions", decision_updates, ["facility_id", "decision"]),
+}
+
+
+def start(spark: SparkSession, job: str, log_path: str, out_path: str, checkpoint_path: str,
+          every: str | None = "1 minute"):
+    """Start a long-running keyed stream and return its ``StreamingQuery``.
+
+    ``job`` is one of ``KEYED_STREAMS``; ``log_path`` is the append-only log
+    (a folder of Parquet files), ``out_path`` the versioned keyed table and
+    ``checkpoint_path`` the stream's progress on shared storage.  Restarting
+    with the same paths resumes where the stream stopped.  ``every=None``
+    processes what is there and stops.
+    """
+    table, updates_fn, keys = KEYED_STREAMS[job]
+    updates = updates_fn(log_stream(spark, log_path, table))
+    return maintain_keyed(updates, keys, out_path, _schema_of(spark, updates_fn, table), checkpoint_path,
+                          available_now=every is None, every=every or "1 minute")
+
+
 def _run_keyed(spark, folder, table, updates_fn, keys, label, on_commit=None):
     """Run one keyed stream over the whole log into fresh folders; returns (base path, state schema)."""
     schema = _schema_of(spark, updates_fn, table)

@@ -77,6 +77,7 @@ def maintain_keyed(
     checkpoint_path: str,
     on_commit: Callable[[DataFrame, DataFrame, int], None] | None = None,
     available_now: bool = True,
+    every: str = "1 minute",
 ):
     """Start a stream of per-key updates (a stateful aggregation in update mode) kept in a keyed table.
 
@@ -100,5 +101,5 @@ def maintain_keyed(
             on_commit(changed, spark.read.schema(state_schema).parquet(written), epoch)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()

@@ -156,3 +156,23 @@ def test_replay_writes_all_four_tables(spark, sf001, scratch):
     summary = {r.table_name: r.rows_after for r in replay.desk_session_replay(spark, sf001).collect()}
     for name, rows in summary.items():
         assert spark.read.parquet(table_path(out, name)).count() == rows
+
+
+def test_a_restarted_stream_resumes_without_repeating_rows(spark, sf001, scratch):
+    from provena.plans import overrides as ov
+
+    folder = os.path.join(scratch, "log")
+    log = table_path(folder, "trust_score_overrides")
+    rows = read_table(spark, sf001, "trust_score_overrides")
+    cut = rows.agg(F.percentile_approx("created_at", 0.5)).first()[0]
+    rows.filter(F.col("created_at") > cut).coalesce(1).write.parquet(log)
+    out, ckpt = os.path.join(scratch, "latest"), os.path.join(scratch, "ckpt")
+    streams.start(spark, "latest_overrides", log, out, ckpt, every=None).awaitTermination()
+    rows.filter(F.col("created_at") <= cut).coalesce(1).write.mode("append").parquet(log)  # older rows arrive late
+    streams.start(spark, "latest_overrides", log, out, ckpt, every=None).awaitTermination()  # restart, same paths
+    from provena.streaming.snapshots import read_version
+
+    got = streams.latest_override_rows(read_version(spark, out, streams._schema_of(
+        spark, streams.in_force_updates, "trust_score_overrides")))
+    expected = ov.latest_override(spark, sf001)
+    assert same_rows(got, expected)
