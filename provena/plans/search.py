@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from provena.operators.core import count_per_key
 from provena.operators.ranking import rank_within
-from provena.plans.overrides import with_effective
+from provena.plans.overrides import effective, with_effective
 from provena.plans.scorecard import facilities, with_counts, with_score
 from provena.sources.tables import Tables
 
@@ -182,8 +182,6 @@ def search_total(spark: SparkSession, folder: str, q: str | None = "clinic", sta
 def search_score_range(spark: SparkSession, folder: str, lo: float = 5.0, hi: float = 7.9,
                        band: str | None = None) -> DataFrame:
     """Facilities whose effective score lies in [lo, hi], optionally in one band."""
-    from provena.plans.overrides import effective
-
     eff = effective(Tables(spark, folder)).filter(
         (F.col("effective_score") >= F.lit(lo)) & (F.col("effective_score") <= F.lit(hi))
     )
@@ -249,8 +247,6 @@ def page_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def facility_card(spark: SparkSession, folder: str) -> DataFrame:
     """Display text of the search card for every facility, N/A for missing numbers."""
-    from provena.plans.overrides import effective
-
     return effective(Tables(spark, folder)).selectExpr(
         "facility_id", "name",
         "concat(coalesce(address_city, ''), ', ', coalesce(address_state, '')) AS location",
