@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from provena.sources.sinks import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def min_label_components(edges: DataFrame, item: str = "item", key: str = "key") -> DataFrame:
     """(item, component) where component is the smallest item of its connected component.
@@ -34,7 +32,7 @@ def min_label_components(edges: DataFrame, item: str = "item", key: str = "key")
     edges = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct()
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("item").distinct().withColumn("label", F.col("item")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_min = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("via_key"))
         step = labels.join(proposed, "item", "left").select(
@@ -51,4 +49,3 @@ def min_label_components(edges: DataFrame, item: str = "item", key: str = "key")
         labels = new_labels
         if changed == 0:
             return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
