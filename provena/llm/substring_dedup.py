@@ -135,7 +135,8 @@ def _suspect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _pairs(rows.column("doc_id").to_pylist(), own, "window")
 
 
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remaining_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int], list[list[bytes]]]]:
+    """Slices of rows, how many words each text has, and those that stay."""
     for rows, texts in slices(batches):
         repeats = rows.column("windows")
         marked = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
@@ -151,24 +152,28 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 edge[WINDOW : WINDOW + len(hit)] -= hit
                 stays = np.cumsum(edge[:-1]) == 0
                 kept[i] = [w for w, stay in zip(kept[i], stays) if stay]
-        joined = [b" ".join(k) for k in kept]
-        yield pa.RecordBatch.from_arrays(
-            [
-                rows.column("doc_id"),
-                pa.array(n_words, pa.int64()),
-                pa.array([n - len(k) for n, k in zip(n_words, kept)], pa.int64()),
-                pa.array(joined, pa.binary()),
-            ],
-            ["doc_id", "n_words", "n_removed", "kept_text"],
-        )
+        yield rows, n_words, kept
+
+
+def _counted(rows: pa.RecordBatch, n_words: list[int], kept: list[list[bytes]], last: pa.Array, name: str) -> pa.RecordBatch:
+    removed = [n - len(k) for n, k in zip(n_words, kept)]
+    return pa.RecordBatch.from_arrays(
+        [rows.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), last],
+        ["doc_id", "n_words", "n_removed", name],
+    )
+
+
+def _kept_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, n_words, kept in _remaining_words(batches):
+        before = rows.column("text").to_pylist()
+        texts = [t if len(k) == n else b" ".join(k) for t, n, k in zip(before, n_words, kept)]
+        yield _counted(rows, n_words, kept, pa.array(texts, pa.binary()), "kept_text")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _without_repeats(batches):
-        digests = [hashlib.sha256(t.as_buffer()).hexdigest() for t in batch.column("kept_text")]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"]
-        )
+    for rows, n_words, kept in _remaining_words(batches):
+        digests = [hashlib.sha256(b" ".join(k)).hexdigest() for k in kept]
+        yield _counted(rows, n_words, kept, pa.array(digests, pa.string()), "kept_sha256")
 
 
 def _with_repeated_windows(docs: DataFrame) -> DataFrame:
@@ -205,13 +210,14 @@ def _ids_and_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text``.
 
-    ``kept_text`` holds the remaining words joined by one space.  A null text
-    has no words.  Rows that share an id do not count as each other's earlier
+    ``kept_text`` is the text itself where nothing is removed, else the
+    remaining words joined by one space.  A null text has no words and stays
+    null.  Rows that share an id do not count as each other's earlier
     document; rows without an id keep all their words and take none from
     others.  Other columns of ``docs`` are not read.
     """
     found = _with_repeated_windows(_ids_and_texts(docs, doc_id, text))
-    out = found.mapInArrow(_without_repeats, "doc_id long, n_words long, n_removed long, kept_text binary")
+    out = found.mapInArrow(_kept_texts, "doc_id long, n_words long, n_removed long, kept_text binary")
     return out.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 

@@ -90,12 +90,13 @@ def test_repeated_passages(docs, rows):
             window = tuple(words[k : k + 50])
             first[window] = min(i, first.get(window, i))
     expected = Counter()
-    for i, words in split:
+    for (i, words), (_, text, *_) in zip(split, rows):
         gone = set()
         for k in range(len(words) - 49) if i is not None else ():
             if first[tuple(words[k : k + 50])] < i:
                 gone.update(range(k, k + 50))
-        expected[i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)] += 1
+        left = " ".join(w for k, w in enumerate(words) if k not in gone) if gone else text
+        expected[i, len(words), len(gone), left] += 1
     got = remove_repeated_passages(docs).collect()
     assert Counter(map(tuple, got)) == expected
     assert any(r.n_removed for r in got)
