@@ -73,13 +73,9 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     return path
 
 
-def candidate_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every stretch between two version lines: ``file``, ``start``, ``bytes``, ``next`` and its ``content``.
-
-    ``start`` is its offset in the (uncompressed) file, ``next`` where its header
-    says that the following record starts; null without a whole header.
-    """
-    cuts = (
+def _cuts(spark: SparkSession, path: str) -> DataFrame:
+    """Every stretch between two version lines: ``file``, ``block``, its order ``n`` and its ``content``."""
+    return (
         spark.read.option("lineSep", VERSION)
         .text(path)
         .select(
@@ -89,23 +85,49 @@ def candidate_records(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("content"),
         )
     )
-    cuts = cut_lineage(cuts, "archive-cuts").withColumn("bytes", F.octet_length("content").cast("long"))
+
+
+def _parsed(content: str = "content") -> dict[str, Column]:
+    """``header`` and ``payload`` of a stretch that holds a record and its end."""
+    header = F.substring_index(content, END, 1)
+    start = F.length(header) + len(END) + 1
+    return {"header": header, "payload": F.col(content).substr(start, F.length(content) - start + 1 - len(END))}
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with size and digest of ``payload`` in its place."""
+    return rows.withColumns(
+        {"payload_bytes": F.octet_length("payload").cast("long"), "payload_sha256": F.sha2("payload", 256)}
+    ).drop("payload")
+
+
+def candidate_records(spark: SparkSession, path: str) -> DataFrame:
+    """All stretches with ``start``, ``end`` and ``next``, measured as if each were a whole record.
+
+    ``start`` is the offset in the (uncompressed) file, ``next`` where the header
+    says that the following record starts; null without a whole header.  The
+    contents stay behind, so what follows moves a few numbers per record.
+    """
+    cuts = _cuts(spark, path).withColumns(_parsed()).withColumn("bytes", F.octet_length("content").cast("long"))
+    length = F.regexp_extract("header", r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("long")
+    whole = F.octet_length("header") < F.col("bytes")
+    record = F.when(whole, F.octet_length("header") + len(END) + length + len(END))
+    cuts = cut_lineage(_measured(cuts.withColumn("record", record)).drop("content"), "archive-cuts")
     # offsets are running sums: within a block of a file, then over its blocks
-    sizes = cuts.select("file", "block", "n", "bytes")
+    size = F.col("bytes") + len(VERSION)
     within = Window.partitionBy("file", "block").orderBy("n")
-    sizes = sizes.withColumn("inner", F.sum(F.col("bytes") + len(VERSION)).over(within) - F.col("bytes") - len(VERSION))
-    blocks = sizes.groupBy("file", "block").agg(F.sum(F.col("bytes") + len(VERSION)).alias("size"))
+    blocks = cuts.groupBy("file", "block").agg(F.sum(size).alias("size"))
     before = blocks.withColumn(
         "before", F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size")
     ).drop("size")
-    starts = sizes.join(before, ["file", "block"]).select(
-        "n", (F.col("inner") + F.col("before") - len(VERSION)).alias("start")
+    return (
+        cuts.withColumn("inner", F.sum(size).over(within) - size)
+        .join(before, ["file", "block"])
+        .withColumn("start", F.col("inner") + F.col("before") - len(VERSION))
+        .withColumn("end", F.col("start") + size)
+        .withColumn("next", F.col("start") + len(VERSION) + F.col("record"))
+        .drop("block", "inner", "before", "bytes", "record")
     )
-    header = F.substring_index("content", END, 1)
-    length = F.regexp_extract(header, r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1)
-    whole = F.octet_length(header) < F.col("bytes")
-    after = F.col("start") + len(VERSION) + F.octet_length(header) + len(END) + length.try_cast("long") + len(END)
-    return cuts.join(starts, "n").withColumn("next", F.when(whole, after)).drop("block", "n")
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -126,57 +148,67 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per true record of the archives in ``path``: its header fields and ``payload``.
+    """One row per true record of the archives in ``path``.
 
-    ``page_id``, ``record_type``, ``refers_to``, ``digest`` and ``payload``; a revisit's payload is empty.
+    ``page_id``, ``record_type``, ``refers_to``, ``digest`` (as its header has
+    it), ``payload_bytes`` and ``payload_sha256`` of what is stored (nothing for a
+    revisit), and ``file`` and ``start``, by which ``payloads`` finds the content.
     """
-    cuts = candidate_records(spark, path).where("start >= 0")
-    true = reachable(cuts)
-    records = cuts.join(true, ["file", "start"])
-    end = F.col("start") + len(VERSION) + F.col("bytes")
-    split = records.where(F.col("next") > end).select("file", F.col("start").alias("record"), F.col("next").alias("until"))
-    inner = cuts.join(true, ["file", "start"], "left_anti").join(split, "file").where("start > record and start < until")
-    rest = inner.groupBy("file", F.col("record").alias("start")).agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("start", "content"))), lambda c: F.concat(F.lit(VERSION), c.content)),
-            "",
-        ).alias("rest")
-    )
-    content = F.concat("content", F.coalesce("rest", F.lit("")))
-    whole = records.join(rest, ["file", "start"], "left").withColumn("content", content)
-    header = F.substring_index("content", END, 1)
-    page = lambda name: F.regexp_extract(header, rf"(?:^|\r\n){name}: <urn:page:(-?\d+)>", 1).try_cast("long")
-    body = F.expr(f"substring(content, length(substring_index(content, '\\r\\n\\r\\n', 1)) + {len(END) + 1})")
-    return whole.withColumn("body", body).select(
+    cuts = cut_lineage(candidate_records(spark, path).where("start >= 0"), "candidates")
+    records = cuts.join(reachable(cuts), ["file", "start"])
+    split = records.where("next > end")
+    columns = ["file", "start", "header", "payload_bytes", "payload_sha256"]
+    found = records.where("next <= end").select(columns)
+    if not split.isEmpty():
+        found = found.union(_measured(_joined(spark, path, cuts, split)).select(columns))
+    page = lambda name: F.regexp_extract("header", rf"(?:^|\r\n){name}: <urn:page:(-?\d+)>", 1).try_cast("long")
+    return found.select(
         page("WARC-Record-ID").alias("page_id"),
-        F.regexp_extract(header, r"(?:^|\r\n)WARC-Type: (\w+)", 1).alias("record_type"),
+        F.regexp_extract("header", r"(?:^|\r\n)WARC-Type: (\w+)", 1).alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"),
-        F.regexp_extract(header, r"(?:^|\r\n)WARC-Payload-Digest: sha256:(\w+)", 1).alias("digest"),
-        F.expr(f"substring(body, 1, length(body) - {len(END)})").alias("payload"),
+        F.regexp_extract("header", r"(?:^|\r\n)WARC-Payload-Digest: sha256:(\w+)", 1).alias("digest"),
+        "payload_bytes",
+        "payload_sha256",
+        "file",
+        "start",
     )
 
 
+def _joined(spark: SparkSession, path: str, cuts: DataFrame, records: DataFrame) -> DataFrame:
+    """``file``, ``start``, ``header`` and ``payload`` of ``records``, put together from all their stretches."""
+    owners = records.select("file", F.col("start").alias("record"), F.col("next").alias("until"))
+    parts = cuts.select("file", "start", "n").join(owners, "file").where("start >= record and start < until")
+    pieces = F.sort_array(F.collect_list(F.struct("start", "content")))
+    return (
+        parts.join(_cuts(spark, path).select("n", "content"), "n")
+        .groupBy("file", F.col("record").alias("start"))
+        .agg(F.array_join(F.transform(pieces, lambda p: p.content), VERSION).alias("content"))
+        .withColumns(_parsed())
+        .drop("content")
+    )
+
+
+def payloads(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``start`` and stored ``payload`` of every true record of the archives in ``path``."""
+    cuts = cut_lineage(candidate_records(spark, path).where("start >= 0"), "candidates")
+    records = cuts.join(reachable(cuts), ["file", "start"])
+    return _joined(spark, path, cuts, records).select("file", "start", "payload")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the whole ``pages`` table of ``folder``, read it back and describe each page's full payload."""
     path = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), scratch_path(spark, "archives"))
-    records = cut_lineage(
-        read_archives(spark, path).select(
-            "page_id",
-            "record_type",
-            "refers_to",
-            F.octet_length("payload").cast("long").alias("bytes"),
-            F.sha2("payload", 256).alias("sha256"),
-        ),
-        "records",
-    )
-    stored = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("bytes").alias("first_bytes"), F.max("sha256").alias("first_sha256")
+    records = cut_lineage(read_archives(spark, path), "records")
+    stored = (
+        records.where("record_type = 'response'")
+        .groupBy(F.col("page_id").alias("refers_to"), F.col("payload_sha256").alias("digest"))
+        .agg(F.max("payload_bytes").alias("first_bytes"))
     )
     revisit = F.col("record_type") == "revisit"
-    return records.join(stored, "refers_to", "left").select(
+    return records.join(stored, ["refers_to", "digest"], "left").select(
         "page_id",
-        F.when(revisit, F.col("first_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("first_sha256")).otherwise(F.col("sha256")).alias("payload_digest"),
+        F.when(revisit, F.col("first_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("digest")).otherwise(F.col("payload_sha256")).alias("payload_digest"),
         "record_type",
         "refers_to",
     )
