@@ -5,7 +5,7 @@ similarity of 0.75 or more; a document's group is everything it reaches
 through links.
 
 1. *Sets.*  A task turns each text into its shingle set, a fingerprint of that
-   set and 64 minwise tokens.  Equal sets are one vertex from here on.
+   set and its minwise tokens.  Equal sets are one vertex from here on.
 2. *Chosen paths.*  Each of ``TREES`` independent trees sends a set down by one
    of its minwise tokens, so two sets stay together with a probability equal to
    their similarity.  Small nodes are compared exhaustively.  In a large node
@@ -24,7 +24,7 @@ members, unless its members are loosely similar.  Nothing is capped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,20 +36,21 @@ from provena.operators.components import min_label_components
 from provena.sources.sinks import cut_lineage
 
 SHINGLE = 5
-TOKENS = 64
 TREES = 12
+#: Minwise tokens that paths choose from, and tokens of which a sketch keeps one byte each.
+TOKENS, SKETCH = 32, 128
 #: Nodes up to this many sets are compared exhaustively.
-NODE = 64
-#: Sets of one block in the exhaustive comparison of full sets.
+NODE = 4096
+#: Sets of one part in the exhaustive comparison of full sets.
 BLOCK = 64
 
-#: Shares of equal minwise tokens: candidates within a node, ties to a pivot, and close enough to leave with it.
-CANDIDATE, TIED, CLOSE = 0.5, 0.3, 0.8
+#: Shares of equal sketch bytes: candidates within a node, ties to a pivot, and close enough to leave with it.
+CANDIDATE, TIED, CLOSE = 0.6, 0.4, 0.72
 
 _rng = np.random.default_rng(5)
 _ORDER = _rng.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
-_XOR = _rng.integers(0, 1 << 63, TOKENS, dtype=np.uint64)
-_ODD = _rng.integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_XOR = _rng.integers(0, 1 << 63, SKETCH, dtype=np.uint64)
+_ODD = _rng.integers(0, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -72,37 +73,47 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """For each of 64 orders of all shingles, the first one of this set."""
-    first = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
+    """For each of 128 orders of all shingles, 32 bits of the first one of this set."""
+    first = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 4096):
         np.minimum(first, ((shingles[i : i + 4096, None] ^ _XOR) * _ODD).min(0), out=first)
-    return (first >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (first >> np.uint64(32)).astype(np.uint32)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
         sets = list(shingle_sets(texts))
+        tokens = [minwise_tokens(s) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([minwise_tokens(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
+                pa.array([None if t is None else t[:TOKENS].view(np.int32) for t in tokens], pa.list_(pa.int32())),
+                pa.array([None if t is None else t.astype(np.uint8).tobytes() for t in tokens], pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_id", "tokens"],
+            ["doc_id", "n_shingles", "set_id", "tokens", "sketch"],
         )
 
 
-def _stars(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
-    """(member, hub) rows that connect what ``linked`` connects: one row per member that has a partner."""
-    label = np.arange(len(ids))
-    while True:
-        low = np.where(linked, label, len(ids)).min(1)
-        low = np.minimum(low, label)[np.minimum(low, label)]
-        if (low == label).all():
-            break
-        label = low
-    return [(int(ids[i]), int(ids[label[i]])) for i in np.flatnonzero(linked.sum(1) > 1)]
+def _stars(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """(member, hub) rows that connect what ``linked`` connects: one row per member that has a partner.
+
+    ``linked(i, others)`` flags the ``others`` that ``i`` is linked with.  It is
+    asked only about members that no group holds yet.
+    """
+    rows, rest = [], np.arange(len(ids))
+    while len(rest):
+        group, rest = [rest[0]], rest[1:]
+        for i in group:
+            if not len(rest):
+                break
+            near = linked(i, rest)
+            group.extend(rest[near])
+            rest = rest[~near]
+        if len(group) > 1:
+            rows += [(int(ids[i]), int(ids[group[0]])) for i in group]
+    return rows
 
 
 def _hub_rows(rows: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -111,18 +122,30 @@ def _hub_rows(rows: list[tuple[int, int]]) -> pa.RecordBatch:
     )
 
 
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
+
+
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for node in batch.column("members"):
-            ids, tokens = node.values.flatten()
-            ids = ids.to_numpy()
-            tokens = tokens.flatten().to_numpy().reshape(len(ids), TOKENS)
-            same = (tokens[:, None, :] == tokens[None, :, :]).sum(2)
-            out += _stars(ids, same >= CANDIDATE * TOKENS)
+            ids, sketches = node.values.flatten()
+            sketches = _sketches(sketches)
+            out += _stars(
+                ids.to_numpy(),
+                lambda i, others: np.count_nonzero(sketches[others] == sketches[i], axis=1) >= CANDIDATE * SKETCH,
+            )
         yield _hub_rows(out)
 
 
+def _nearness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        same = _sketches(batch.column("sketch")) == _sketches(batch.column("pivot_sketch"))
+        near = pa.array(np.count_nonzero(same, axis=1) / SKETCH)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], near], ["path", "set_id", "pivot", "tokens", "near"])
+
+
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of ``sets`` share."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -146,7 +169,9 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             sets = [s.values.to_numpy() for s in shingles]
             sizes = np.array([len(s) for s in sets])
             both = _intersections(sets)
-            out += _stars(ids.to_numpy(), 100 * both >= 75 * (sizes[:, None] + sizes - both))
+            linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
+            linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
+            out += _stars(ids.to_numpy(), lambda i, others: linked[i, others])
         yield _hub_rows(out)
 
 
@@ -162,7 +187,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         small = members.where(F.col("n") <= NODE).join(sets, "set_id")
         found.append(
             small.groupBy("path")
-            .agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
+            .agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
             .select("members")
             .mapInArrow(_compare_nodes, "set_id long, hub long")
         )
@@ -170,26 +195,24 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             return cut_lineage(_union(found).distinct(), "candidates")
         pivots = large.select("pivot").distinct().join(
-            sets.select(F.col("set_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot"
+            sets.select(F.col("set_id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot"
         )
-        equal = F.zip_with("tokens", "pivot_tokens", lambda a, b: (a == b).cast("int"))
         large = cut_lineage(
             large.join(sets, "set_id")
             .join(pivots, "pivot")
-            .withColumn("near", F.aggregate(equal, F.lit(0), lambda s, x: s + x) / TOKENS)
-            .drop("pivot_tokens"),
+            .select("path", "set_id", "pivot", "tokens", "sketch", "pivot_sketch")
+            .mapInArrow(_nearness, "path long, set_id long, pivot long, tokens array<int>, near double"),
             "large-nodes",
         )
         found.append(large.where(F.col("near") >= TIED).select("set_id", F.col("pivot").alias("hub")))
-        # the path itself chooses the next two tokens
+        # The path itself chooses the next tokens: four for every three nodes, so that nodes whose sets are
+        # less similar than 3/4 shrink, while similar pairs keep their chance to stay together.
+        branches = F.when(F.pmod(F.xxhash64("path"), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1)))
         nodes = (
             large.where(F.col("near") < CLOSE)
-            .withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("branch", F.explode(F.coalesce(branches, F.array(F.lit(0)))))
             .withColumn("position", F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int"))
-            .select(
-                F.xxhash64("path", "position", F.expr("tokens[position]")).alias("path"),
-                "set_id",
-            )
+            .select(F.xxhash64("path", "position", F.expr("tokens[position]")).alias("path"), "set_id")
         )
 
 
@@ -230,15 +253,21 @@ def confirmed_links(full: DataFrame) -> DataFrame:
         .withColumn("distance", F.expr("1 - both / all")),
         "pivot-links",
     )
-    # a linked member may have a partner outside only if an unlinked one is near enough
+    # A linked member can have a partner outside only if an unlinked one is near enough.  Parts of unlinked
+    # members (a) meet parts of all such members (b).
     loose = star.where("not linked").groupBy("component").agg(F.min("distance").alias("nearest"))
     open_ = star.join(loose, "component").where("not linked or nearest <= distance + 0.25 + 1e-9")
-    parts = open_.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = open_.groupBy("component").agg(
+        F.ceil(F.count_if(~F.col("linked")) / BLOCK).alias("parts_a"), F.ceil(F.count("*") / BLOCK).alias("parts_b")
+    )
+    open_ = open_.join(parts, "component").withColumn("hash", F.xxhash64("set_id"))
+    one_a = open_.where("not linked").selectExpr(
+        "set_id", "component", "pmod(hash, parts_a) a", "explode(sequence(0, parts_b - 1)) b"
+    )
+    one_b = open_.selectExpr("set_id", "component", "explode(sequence(0, parts_a - 1)) a", "pmod(hash, parts_b) b")
     blocks = (
-        open_.join(parts, "component")
-        .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("set_id", "component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+        one_a.union(one_b)
+        .distinct()
         .join(full.select("set_id", "shingles"), "set_id")
         .groupBy("component", "a", "b")
         .agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
@@ -261,15 +290,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     records = cut_lineage(
-        docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, tokens array<int>"), "sets"
+        docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, tokens array<int>, sketch binary"), "sets"
     )
     sets = cut_lineage(
         records.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")),
         "distinct-sets",
     )
-    groups = min_label_components(candidate_links(sets.select("set_id", "tokens")), "set_id", "hub")
+    groups = min_label_components(candidate_links(sets.drop("doc_id")), "set_id", "hub")
     wanted = groups.join(sets.select("set_id", "doc_id"), "set_id")
     full = cut_lineage(
         docs.join(wanted, "doc_id").mapInArrow(_full_sets, "set_id long, component long, shingles array<long>"),
@@ -282,7 +311,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(names, "component").select("set_id", "component_id")
     return (
-        records.drop("tokens")
+        records.drop("tokens", "sketch")
         .join(named, "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

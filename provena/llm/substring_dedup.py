@@ -13,13 +13,15 @@ the rounds at least 26 words in the middle of any 50-word window are cut into
 the same symbols wherever the window occurs.  The smallest name that starts
 there is the window's anchor.
 
-*Revealing.*  Spark groups the anchors of all documents.  A window can only
-repeat if its anchor occurs in two documents.
-
-*Verifying.*  Windows with such an anchor are hashed in full and grouped again
-to find the first document that has each.  Only these two groupings are global;
-both combine on the map side, so a passage that a third of all documents share
-costs one row per task.
+*Revealing.*  Consecutive windows with one anchor form a stretch.  Spark groups
+equal stretches of all documents: each but the first document's is repeated as
+a whole, which settles nearly all copies.
+
+*Verifying.*  Where different stretches have the same anchor, single windows
+may still be equal.  The first document of each such stretch hashes them one by
+one, and a second grouping finds the first document that has each.  Both
+groupings combine on the map side, so a passage that a third of all documents
+share costs one row per task.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provena.llm.words import Words, mix, slices, words_of
+from provena.llm.words import Ranges, Words, mix, slices, words_of
+from provena.sources.sinks import cut_lineage
 
 WINDOW = 50
 #: Most words a symbol may span after each round.
@@ -43,7 +46,6 @@ BORDER = 2 * sum(SPANS)
 REACH = WINDOW - 2 * BORDER - SPANS[-1] + 1
 
 _rng = np.random.default_rng(3)
-_ORDER = _rng.integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
 _RUN, _LEFT, _RIGHT, _SIDE = _rng.integers(1, 1 << 63, 4, dtype=np.uint64) | np.uint64(1)
 _NONE = np.iinfo(np.uint64).max
 
@@ -93,65 +95,78 @@ def window_anchors(words: Words) -> np.ndarray:
     return low[BORDER : BORDER + len(words.hashes)]
 
 
-def window_hashes(words: Words) -> np.ndarray:
-    """A hash of the 50 words that start at each word."""
-    padded = np.concatenate((words.hashes, np.zeros(WINDOW, np.uint64)))
-    total = np.zeros(len(words.hashes), np.uint64)
-    for k in range(WINDOW):
-        total += padded[k : k + len(total)] * _ORDER[k]
-    return mix(total)
-
-
-def _full_windows(words: Words, i: int) -> slice:
-    """The starts of whole windows in text ``i``."""
-    a, b = words.bounds[i], words.bounds[i + 1]
-    return slice(a, max(a, b - WINDOW + 1))
+class Windows:
+    """The whole windows of a slice of texts: for each its start, text, own hash and its stretch's hash and anchor."""
 
-
-def _pairs(ids: list, values: list[np.ndarray], name: str) -> pa.RecordBatch:
-    sizes = [len(v) for v in values]
-    owner = np.repeat(np.array(ids, np.int64), sizes)
-    value = np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(owner), pa.array(value)], ["doc_id", name])
+    def __init__(self, texts: list[bytes]):
+        words = words_of(texts)
+        sizes = np.maximum(np.diff(words.bounds) - WINDOW + 1, 0)
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.bounds = np.cumsum([0, *sizes])
+        self.start = np.arange(self.bounds[-1]) + (words.bounds[:-1] - self.bounds[:-1])[self.text]
+        self.anchor = window_anchors(words)[self.start]
+        ranges = Ranges(words.hashes)
+        self.hash = ranges.hashes(self.start, self.start + WINDOW)
+        head = np.ones(len(self.start), bool)
+        head[1:] = (self.anchor[1:] != self.anchor[:-1]) | (self.text[1:] != self.text[:-1])
+        self.first = np.flatnonzero(head)
+        self.sizes = np.diff(np.append(self.first, len(head)))
+        begins = self.start[self.first]
+        self.stretch = ranges.hashes(begins, begins + self.sizes + WINDOW - 1)
+
+    def within(self, stretches: np.ndarray) -> np.ndarray:
+        """Which windows lie in one of ``stretches``, given as flags."""
+        return np.repeat(stretches, self.sizes)
+
+
+def _listed(column: pa.Array, text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is in the list that ``column`` holds for its text; ``text`` ascends."""
+    found = np.zeros(len(values), bool)
+    for i in np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)):
+        a, b = np.searchsorted(text, (i, i + 1))
+        found[a:b] = np.isin(values[a:b], column[i].values.to_numpy().view(np.uint64))
+    return found
+
+
+def _rows(rows: pa.RecordBatch, text: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    ids = rows.column("doc_id").to_numpy()[text]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()), *(pa.array(c.view(np.int64)) for c in columns.values())], ["doc_id", *columns]
+    )
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
-        words = words_of(texts)
-        anchors = window_anchors(words)
-        own = [np.unique(anchors[_full_windows(words, i)]) for i in range(len(texts))]
-        yield _pairs(rows.column("doc_id").to_pylist(), own, "anchor")
+        w = Windows(texts)
+        yield _rows(rows, w.text[w.first], anchor=w.anchor[w.first], stretch=w.stretch)
 
 
-def _suspect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in slices(b.filter(b.column("anchors").is_valid()) for b in batches):
-        words = words_of(texts)
-        anchors, hashes = window_anchors(words), window_hashes(words)
-        own = []
-        for i, shared in enumerate(rows.column("anchors")):
-            at = _full_windows(words, i)
-            shared = shared.values.to_numpy().view(np.uint64)
-            own.append(np.unique(hashes[at][np.isin(anchors[at], shared)]))
-        yield _pairs(rows.column("doc_id").to_pylist(), own, "window")
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in slices(b.filter(b.column("unclear").is_valid()) for b in batches):
+        w = Windows(texts)
+        asked = w.within(_listed(rows.column("unclear"), w.text[w.first], w.stretch))
+        yield _rows(rows, w.text[asked], window=w.hash[asked])
 
 
 def _remaining_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int], list[list[bytes]]]]:
     """Slices of rows, how many words each text has, and those that stay."""
     for rows, texts in slices(batches):
-        repeats = rows.column("windows")
-        marked = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
+        marked = [rows.column(c).is_valid().to_numpy(zero_copy_only=False) for c in ("stretches", "windows")]
+        marked = np.flatnonzero(marked[0] | marked[1])
         kept = [t.split() for t in texts]
         n_words = [len(k) for k in kept]
         if len(marked):
-            words = words_of([texts[i] for i in marked])
-            hashes = window_hashes(words)
+            some = rows.take(pa.array(marked))
+            w = Windows([texts[i] for i in marked])
+            hits = w.within(_listed(some.column("stretches"), w.text[w.first], w.stretch))
+            hits |= _listed(some.column("windows"), w.text, w.hash)
             for k, i in enumerate(marked):
-                hit = np.isin(hashes[_full_windows(words, k)], repeats[i].values.to_numpy().view(np.uint64))
+                hit = hits[w.bounds[k] : w.bounds[k + 1]]
                 edge = np.zeros(n_words[i] + 1, np.int64)
                 edge[: len(hit)] += hit
                 edge[WINDOW : WINDOW + len(hit)] -= hit
                 stays = np.cumsum(edge[:-1]) == 0
-                kept[i] = [w for w, stay in zip(kept[i], stays) if stay]
+                kept[i] = [word for word, stay in zip(kept[i], stays) if stay]
         yield rows, n_words, kept
 
 
@@ -177,29 +192,33 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the hashes of the windows that start in a document with a smaller id."""
-    known = docs.where("doc_id is not null")
-    anchors = known.mapInArrow(_anchors, "doc_id long, anchor long")
-    shared = (
-        anchors.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("anchor")
+    """``doc_id``, ``text`` and hashes of the stretches and windows that a document with a smaller id has too."""
+    seen = docs.where("doc_id is not null").mapInArrow(_stretches, "doc_id long, anchor long, stretch long")
+    first_last = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    distinct = cut_lineage(seen.groupBy("anchor", "stretch").agg(*first_last), "stretches")
+    whole = (
+        seen.select("doc_id", "stretch")
+        .join(distinct.where("first < last").select("stretch", "first"), "stretch")
+        .where("first < doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set("stretch").alias("stretches"))
+    )
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    unclear = (
+        distinct.join(several, "anchor")
+        .groupBy(F.col("first").alias("doc_id"))
+        .agg(F.collect_set("stretch").alias("unclear"))
     )
-    own = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = docs.join(own, "doc_id", "left").mapInArrow(_suspect_windows, "doc_id long, window long")
-    first = (
-        windows.groupBy("window")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("window", "first")
+    windows = cut_lineage(
+        docs.join(unclear, "doc_id", "left").mapInArrow(_single_windows, "doc_id long, window long"), "windows"
     )
-    repeats = (
-        windows.join(first, "window")
+    single = (
+        windows.join(windows.groupBy("window").agg(*first_last).where("first < last"), "window")
         .where("first < doc_id")
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
+    repeats = whole.join(single, "doc_id", "full")
     return docs.join(repeats, "doc_id", "left")
 
 

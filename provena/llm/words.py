@@ -72,6 +72,18 @@ def words_of(texts: list[bytes]) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+class Ranges:
+    """Hashes of any ranges of a sequence of hashes, each in constant time."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.total = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * _UP.upto(len(hashes)), out=self.total[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        shift = _DOWN.upto(len(self.total))[starts]
+        return mix((self.total[ends] - self.total[starts]) * shift + (ends - starts).astype(np.uint64))
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into runs of rows with about ``SLICE_BYTES`` of text each; a null text counts as empty."""
     for batch in batches:
