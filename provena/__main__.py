@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from provena.plans.registry import QUERIES
 from provena.session import build_session
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     df = QUERIES[args.name][0](spark, args.folder)
     if args.out:
-        write_snapshot(df, args.out)
+        write_snapshot(df, args.out, uuid.uuid4().hex)
     if args.show:
         df.show(args.show, truncate=False)
 

@@ -49,11 +49,13 @@ CHILD_LISTS = [("equipment", "equipment"), ("specialties", "specialty")]
 
 
 def newest_records(intake: DataFrame) -> DataFrame:
-    """The newest raw record per unique_id: latest ingested_at, then greatest name, then description."""
-    return latest_per_key(
-        intake, "unique_id",
-        [F.col("ingested_at").desc(), F.col("name").desc_nulls_last(), F.col("description").desc_nulls_last()],
-    )
+    """The newest raw record per unique_id: latest ingested_at, then greatest name, description and other columns.
+
+    The order is total but for equal rows, so every plan and every run picks the same record.
+    """
+    first = ["ingested_at", "name", "description"]
+    others = sorted(c for c in intake.columns if c not in {*first, "unique_id"})
+    return latest_per_key(intake, "unique_id", [F.col(c).desc_nulls_last() for c in first + others])
 
 
 def as_directory_rows(records: DataFrame) -> DataFrame:
@@ -196,41 +198,41 @@ def intake_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------------------------
 
 
-def write_upsert(spark: SparkSession, folder: str, out_folder: str) -> str:
+def write_upsert(spark: SparkSession, folder: str, out_folder: str, run_id: str) -> str:
     """Job: write the new directory and child tables under ``out_folder`` (must not exist yet)."""
     directory, equipment, specialties = upserted(Tables(spark, folder))
-    write_snapshot(directory, f"{out_folder}/facility_directory.parquet")
-    write_snapshot(equipment, f"{out_folder}/facility_equipment.parquet")
-    write_snapshot(specialties, f"{out_folder}/facility_specialties.parquet")
+    write_snapshot(directory, f"{out_folder}/facility_directory.parquet", run_id)
+    write_snapshot(equipment, f"{out_folder}/facility_equipment.parquet", run_id)
+    write_snapshot(specialties, f"{out_folder}/facility_specialties.parquet", run_id)
     return out_folder
 
 
-def write_normalized(spark: SparkSession, folder: str, out_folder: str) -> str:
+def write_normalized(spark: SparkSession, folder: str, out_folder: str, run_id: str) -> str:
     """Job: write clean directory rows and the two child tables of the intake under ``out_folder``."""
     newest = newest_records(Tables(spark, folder).facility_intake)
     children = child_rows(newest)
-    write_snapshot(as_directory_rows(newest), f"{out_folder}/facility_directory.parquet")
+    write_snapshot(as_directory_rows(newest), f"{out_folder}/facility_directory.parquet", run_id)
     write_snapshot(children.filter("kind = 'equipment'").selectExpr("facility_id", "child_name AS equipment_name"),
-                   f"{out_folder}/facility_equipment.parquet")
+                   f"{out_folder}/facility_equipment.parquet", run_id)
     write_snapshot(children.filter("kind = 'specialty'").selectExpr("facility_id", "child_name AS specialty_name"),
-                   f"{out_folder}/facility_specialties.parquet")
+                   f"{out_folder}/facility_specialties.parquet", run_id)
     return out_folder
 
 
-def merge_scorecard(spark: SparkSession, folder: str, scorecard_path: str, out_path: str) -> str:
+def merge_scorecard(spark: SparkSession, folder: str, scorecard_path: str, out_path: str, run_id: str) -> str:
     """Job: merge fresh scores of intake facilities into the scorecard at ``scorecard_path``.
 
     Writes a new scorecard snapshot at ``out_path``; rerunning on the same
     inputs writes the same rows.
     """
     previous = spark.read.parquet(scorecard_path)
-    return write_snapshot(rescored(previous, Tables(spark, folder).facility_intake), out_path)
+    return write_snapshot(rescored(previous, Tables(spark, folder).facility_intake), out_path, run_id)
 
 
-def write_intake_quarantine(spark: SparkSession, folder: str, out_path: str) -> str:
+def write_intake_quarantine(spark: SparkSession, folder: str, out_path: str, run_id: str) -> str:
     """Job: write intake rows that raise a flag, with their flags, to a new quarantine table."""
     intake = Tables(spark, folder).facility_intake
     flags = quality_flags(intake).groupBy("unique_id", "ingested_at").agg(
         F.array_sort(F.collect_set("flag")).alias("flags")
     )
-    return write_snapshot(intake.join(flags, ["unique_id", "ingested_at"], "inner"), out_path)
+    return write_snapshot(intake.join(flags, ["unique_id", "ingested_at"], "inner"), out_path, run_id)

@@ -84,9 +84,9 @@ def effective_scores(spark: SparkSession, folder: str) -> DataFrame:
     return effective(Tables(spark, folder)).select(*EFFECTIVE_COLUMNS)
 
 
-def publish_effective_scores(spark: SparkSession, folder: str, out_path: str) -> str:
+def publish_effective_scores(spark: SparkSession, folder: str, out_path: str, run_id: str) -> str:
     """Job: write the effective score table as a new snapshot."""
-    return write_snapshot(effective_scores(spark, folder), out_path)
+    return write_snapshot(effective_scores(spark, folder), out_path, run_id)
 
 
 def override_history(spark: SparkSession, folder: str) -> DataFrame:

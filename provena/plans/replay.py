@@ -81,8 +81,8 @@ def desk_session_replay(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_replay(spark: SparkSession, folder: str, out_folder: str) -> str:
+def write_replay(spark: SparkSession, folder: str, out_folder: str, run_id: str) -> str:
     """Job: write the four replayed curation tables as new snapshots under ``out_folder``."""
     for name, df in replayed_tables(Tables(spark, folder)).items():
-        write_snapshot(df, f"{out_folder}/{name}.parquet")
+        write_snapshot(df, f"{out_folder}/{name}.parquet", run_id)
     return out_folder

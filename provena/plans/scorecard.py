@@ -189,6 +189,6 @@ def score_directory(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard_of(facilities(t.facility_directory), t.facility_equipment, t.facility_specialties)
 
 
-def publish_scorecard(spark: SparkSession, folder: str, out_path: str) -> str:
+def publish_scorecard(spark: SparkSession, folder: str, out_path: str, run_id: str) -> str:
     """Job: write the scorecard of ``folder`` as a new table at ``out_path``."""
-    return write_snapshot(score_directory(spark, folder), out_path)
+    return write_snapshot(score_directory(spark, folder), out_path, run_id)

@@ -139,10 +139,14 @@ def most_common_state(fac: DataFrame) -> DataFrame:
     )
 
 
-def search_state(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Facilities in one state matched exactly; defaults to the most common state."""
+#: Asks ``search_state`` for the state with the most facilities.
+MOST_COMMON = object()
+
+
+def search_state(spark: SparkSession, folder: str, state: str | None | object = MOST_COMMON) -> DataFrame:
+    """Facilities in one state matched exactly; None, '' and 'All' stand for every facility."""
     raw = Tables(spark, folder).facility_directory.select("facility_id", "name", "address_state")
-    if state is None:
+    if state is MOST_COMMON:
         chosen = F.broadcast(most_common_state(facilities(raw)))  # a single row
         raw = raw.join(chosen, F.col("address_state") == F.col("_state"), "inner").drop("_state")
     elif state not in NO_FILTER:

@@ -194,10 +194,10 @@ _NEW_ROWS = {
 }
 
 
-def write_quarantine(spark: SparkSession, folder: str, quarantine_path: str) -> str:
+def write_quarantine(spark: SparkSession, folder: str, quarantine_path: str, run_id: str) -> str:
     """Job: write every rejected submission with its reason to a new quarantine table."""
     rejected = verdicts_of(Tables(spark, folder)).filter(F.col("verdict") == "rejected").drop("verdict")
-    return write_snapshot(rejected, quarantine_path)
+    return write_snapshot(rejected, quarantine_path, run_id)
 
 
 def apply_to_log(spark: SparkSession, folder: str, kind: str, log_path: str) -> DataFrame:
@@ -211,6 +211,6 @@ def apply_to_log(spark: SparkSession, folder: str, kind: str, log_path: str) ->
     return append_new_rows(spark, build(Tables(spark, folder)), log_path, key)
 
 
-def write_shortlists_snapshot(spark: SparkSession, folder: str, out_path: str) -> str:
+def write_shortlists_snapshot(spark: SparkSession, folder: str, out_path: str, run_id: str) -> str:
     """Job: write the shortlists after removals as a new snapshot (the input table is never overwritten)."""
-    return write_snapshot(shortlists_after_removals(Tables(spark, folder)), out_path)
+    return write_snapshot(shortlists_after_removals(Tables(spark, folder)), out_path, run_id)

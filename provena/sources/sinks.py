@@ -63,34 +63,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def _snapshot_state(spark: SparkSession, path: str) -> str:
-    """'absent', 'complete' (has _SUCCESS), 'uncommitted' (only hidden temporary files) or 'partial'."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return "absent"
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")):
-        return "complete"
-    visible = [st for st in fs.listStatus(jpath) if not st.getPath().getName().startswith(("_", "."))]
-    return "uncommitted" if not visible else "partial"
-
-
-def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new snapshot at ``path``; a snapshot is written once and then only read.
-
-    Safe to rerun after a stop: a completed snapshot (``_SUCCESS`` present) is
-    left as it is, since the same inputs give the same snapshot; a run that
-    stopped before its commit left only hidden temporary files, and the write
-    simply runs again into the same folder.  A folder holding visible files
-    but no commit marker is refused rather than mixed with new files.
+def _hadoop(spark: SparkSession, path: str):
+    """(file system, Path class, path) of ``path`` as Hadoop objects."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at, at(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; storage and permission errors are raised."""
+    fs, _, at = _hadoop(spark, path)
+    return fs.exists(at)
+
+
+def write_snapshot(df: DataFrame, path: str, run_id: str) -> str:
+    """Write ``df`` as the snapshot of run ``run_id`` at ``path``; a snapshot is written once and then only read.
+
+    A rerun with the same id leaves a finished snapshot as it is, and finishes
+    one that stopped before its commit.  A path that holds the snapshot of
+    another run, or visible files of an unfinished one, is refused: changed
+    data needs a new path.
     """
-    state = _snapshot_state(df.sparkSession, path)
-    if state == "complete":
+    fs, at, folder = _hadoop(df.sparkSession, path)
+    mark = at(folder, f"_run-{run_id}")
+    if fs.exists(folder) and not fs.exists(mark):
+        raise RuntimeError(f"{path} already holds something other than run {run_id}; write to a new path")
+    if fs.exists(at(folder, "_SUCCESS")):
         return path
-    if state == "partial":
+    if fs.exists(folder) and any(
+        not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder)
+    ):
         raise RuntimeError(f"{path} holds files of an unfinished write; write the snapshot to a new path")
-    df.write.mode("append" if state == "uncommitted" else "errorifexists").parquet(path)
+    fs.mkdirs(folder)
+    fs.create(mark, True).close()
+    df.write.mode("append").parquet(path)
     return path
 
 
@@ -99,15 +104,13 @@ def append_new_rows(spark: SparkSession, new_rows: DataFrame, log_path: str, key
 
     The log is a folder of Parquet files; every call adds one file set under a
     unique name, so a rerun after a stop finds the rows it already wrote and
-    appends nothing twice.  Returns the rows that were appended.
+    appends nothing twice.  Only a log that does not exist counts as empty; an
+    unreadable one raises.  Returns the rows that this call appended.
     """
-    existing = None
-    try:
-        existing = spark.read.schema(new_rows.schema).parquet(log_path)
-    except Exception:  # the log does not exist yet
-        existing = None
-    fresh = new_rows if existing is None else new_rows.join(existing.select(key), key, "left_anti")
+    fresh = new_rows
+    if exists(spark, log_path):
+        stored = spark.read.schema(new_rows.schema).parquet(log_path)
+        fresh = new_rows.join(stored.select(key), key, "left_anti").select(*new_rows.columns)
+    fresh = cut_lineage(fresh, "appended")
     fresh.write.mode("append").parquet(log_path)
-    return spark.read.schema(new_rows.schema).parquet(log_path).join(
-        new_rows.select(key), key, "left_semi"
-    )
+    return fresh

@@ -28,9 +28,11 @@ from provena.sources.tables import SCHEMAS, Tables, table_path
 from provena.streaming.snapshots import maintain_keyed, read_version, write_version
 
 
-def log_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the log at ``path`` (a folder of Parquet files or a single file), declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

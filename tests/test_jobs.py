@@ -3,9 +3,11 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from provena.plans import intake, overrides, scorecard, submissions
+from provena.sources.sinks import append_new_rows, write_snapshot
 from provena.sources.tables import SCHEMAS, read_table, table_path
 from provena.streaming import jobs as streams
 
@@ -28,21 +30,21 @@ def test_apply_notes_twice_appends_nothing_the_second_time(spark, sf001, scratch
     second = submissions.apply_to_log(spark, sf001, "note", log).count()
     stored = spark.read.parquet(log)
     assert first == submissions.apply_note_submissions(spark, sf001).count()
-    assert second == first  # same rows reported, none written again
+    assert second == 0  # every accepted note is stored already
     assert stored.count() == first
     assert stored.select("note_id").distinct().count() == first
 
 
 def test_shortlist_snapshot_is_written_beside_the_input(spark, sf001, scratch):
     out = os.path.join(scratch, "shortlists_v2")
-    submissions.write_shortlists_snapshot(spark, sf001, out)
+    submissions.write_shortlists_snapshot(spark, sf001, out, "run-1")
     assert spark.read.parquet(out).count() == submissions.apply_shortlist_removals(spark, sf001).count()
     assert read_table(spark, sf001, "shortlists").count() > 0  # input untouched
 
 
 def test_upsert_then_rescore_equals_scoring_the_new_snapshot(spark, sf001, scratch):
     out = os.path.join(scratch, "upserted")
-    intake.write_upsert(spark, sf001, out)
+    intake.write_upsert(spark, sf001, out, "run-1")
     card = scorecard.scorecard_of(
         scorecard.facilities(read_table(spark, out, "facility_directory")),
         read_table(spark, out, "facility_equipment"), read_table(spark, out, "facility_specialties"),
@@ -51,7 +53,7 @@ def test_upsert_then_rescore_equals_scoring_the_new_snapshot(spark, sf001, scrat
     assert same_rows(card, fresh)
     # running twice gives the same snapshot
     out2 = os.path.join(scratch, "upserted_again")
-    intake.write_upsert(spark, sf001, out2)
+    intake.write_upsert(spark, sf001, out2, "run-1")
     a, b = read_table(spark, out, "facility_directory"), read_table(spark, out2, "facility_directory")
     assert same_rows(a, b)
 
@@ -107,43 +109,60 @@ def test_streamed_decisions_and_note_counts_match_batch_with_late_files(spark, s
     assert got == expected
 
 
-def test_snapshot_rerun_keeps_the_completed_table(spark, scratch):
+def test_a_snapshot_is_written_once_per_run(spark, scratch):
     out = os.path.join(scratch, "snap")
-    df = spark.range(5).withColumnRenamed("id", "n")
-    from provena.sources.sinks import write_snapshot
-
-    write_snapshot(df, out)
-    write_snapshot(df, out)  # a rerun after completion writes nothing new
+    write_snapshot(spark.range(5), out, "monday")
+    write_snapshot(spark.range(5), out, "monday")  # a rerun after completion writes nothing new
     assert spark.read.parquet(out).count() == 5
+    with pytest.raises(RuntimeError, match="already holds"):  # changed data at a finished path
+        write_snapshot(spark.range(7), out, "tuesday")
     stopped = os.path.join(scratch, "stopped")
-    os.makedirs(os.path.join(stopped, "_temporary", "0"))  # what a run stopped before its commit leaves
-    write_snapshot(df, stopped)
+    write_snapshot(spark.range(5), stopped, "monday")
+    for name in os.listdir(stopped):  # what a run stopped before its commit leaves
+        if name.startswith(("part-", ".part-", "_SUCCESS", "._SUCCESS")):
+            os.remove(os.path.join(stopped, name))
+    write_snapshot(spark.range(5), stopped, "monday")
     assert spark.read.parquet(stopped).count() == 5
 
 
+def test_only_new_rows_are_appended_and_an_unreadable_log_is_an_error(spark, scratch):
+    log = os.path.join(scratch, "log")
+    first, second = spark.range(5), spark.range(3, 8)
+    assert append_new_rows(spark, first, log, "id").count() == 5
+    assert sorted(r.id for r in append_new_rows(spark, second, log, "id").collect()) == [5, 6, 7]
+    assert append_new_rows(spark, second, log, "id").count() == 0
+    assert spark.read.parquet(log).count() == 8
+    broken = os.path.join(scratch, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as file:
+        file.write("not a Parquet file")
+    with pytest.raises(Exception):
+        append_new_rows(spark, first, broken, "id")
+
+
 def test_scorecard_publish_then_merge_equals_rescoring(spark, sf001, scratch):
     card_path = os.path.join(scratch, "scorecard")
     merged_path = os.path.join(scratch, "scorecard_after_intake")
-    scorecard.publish_scorecard(spark, sf001, card_path)
-    intake.merge_scorecard(spark, sf001, card_path, merged_path)
+    scorecard.publish_scorecard(spark, sf001, card_path, "run-1")
+    intake.merge_scorecard(spark, sf001, card_path, merged_path, "run-1")
     assert same_rows(spark.read.parquet(merged_path), intake.rescore_changed_facilities(spark, sf001))
-    intake.merge_scorecard(spark, sf001, card_path, merged_path)  # rerun keeps the same scorecard
+    intake.merge_scorecard(spark, sf001, card_path, merged_path, "run-1")  # rerun keeps the same scorecard
     assert spark.read.parquet(merged_path).count() == intake.rescore_changed_facilities(spark, sf001).count()
 
 
 def test_normalised_tables_and_quarantines_are_written(spark, sf001, scratch):
     out = os.path.join(scratch, "normalised")
-    intake.write_normalized(spark, sf001, out)
+    intake.write_normalized(spark, sf001, out, "run-1")
     assert same_rows(read_table(spark, out, "facility_directory"), intake.normalize_intake(spark, sf001))
     kids = intake.normalize_children(spark, sf001)
     assert read_table(spark, out, "facility_equipment").count() == kids.filter("kind = 'equipment'").count()
     quarantine = os.path.join(scratch, "intake_quarantine")
-    intake.write_intake_quarantine(spark, sf001, quarantine)
+    intake.write_intake_quarantine(spark, sf001, quarantine, "run-1")
     flagged = intake.intake_quality_flags(spark, sf001).select("unique_id", "ingested_at").distinct()
     stored = spark.read.parquet(quarantine)
     assert stored.select("unique_id", "ingested_at").distinct().count() == flagged.count()
     rejected = os.path.join(scratch, "submission_quarantine")
-    submissions.write_quarantine(spark, sf001, rejected)
+    submissions.write_quarantine(spark, sf001, rejected, "run-1")
     expected = submissions.submission_verdicts(spark, sf001).filter("verdict = 'rejected'").count()
     assert spark.read.parquet(rejected).count() == expected
 
@@ -152,7 +171,7 @@ def test_replay_writes_all_four_tables(spark, sf001, scratch):
     from provena.plans import replay
 
     out = os.path.join(scratch, "replayed")
-    replay.write_replay(spark, sf001, out)
+    replay.write_replay(spark, sf001, out, "run-1")
     summary = {r.table_name: r.rows_after for r in replay.desk_session_replay(spark, sf001).collect()}
     for name, rows in summary.items():
         assert spark.read.parquet(table_path(out, name)).count() == rows

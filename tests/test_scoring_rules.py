@@ -16,21 +16,22 @@ def _facility(fid, beds, doctors, phones, email, website, updated, followers, po
             website, updated, followers, posts, description, LOADED)
 
 
-# Made-up facilities: three complete examples and edge rows for every presence rule.
+# Made-up facilities: four whose scores are worked out below, and edge rows for every presence rule.
 FACILITIES = [
-    _facility("A1", 220, 45, ["+1 555 0100"], "desk@a1.example", "a1.example", "2025-01-10", 7800, 260,
-              "A large general hospital"),
-    _facility("A2", 30, 8, ["+1 555 0101"], None, None, None, 300, 12, "Community Clinic for the valley"),
-    _facility("A3", 120, 32, [], "desk@a3.example", "a3.example", "2025-02-01", 4200, 120, "Regional hospital"),
+    _facility("known", 64, 11, ["030 11", "030 12"], "info@known.example", "known.example", "2022-12-31", 5, None,
+              "Day surgery"),
+    _facility("silent", 12, 3, None, None, "silent.example", "2023-07-09", None, None, "Clinic on the pier"),
+    _facility("doubtful", 450, None, ["040 7"], "x@doubtful.example", None, "", 0, 7, "Small rural site"),
+    _facility("bare", None, None, [], "null", "", None, 0, 0, "clinic"),
     _facility("E_null_beds", None, 0, None, "", "null", "", 0, None, None),
     _facility("E_email_null_text", 0, None, [""], "null", "", "unknown", None, 0, "clinical centre"),
     _facility("E_email_none", 201, 5, ["1"], "None", "x", "2024-13-01", 1, 1, "A SMALLER place, clinical"),
     _facility("E_200_beds", 200, 5, ["1"], "NONE", "x", "2024-01-01", 1, 1, "small clinic"),
     _facility("E_201_beds", 201, 5, ["1"], "a@b", "x", "2024-01-01", 1, 1, "Clinical"),
 ]
-EQUIPMENT = [("A1", f"eq{i}") for i in range(5)] + [("A2", "x"), ("A2", "y"), ("A3", "a"), ("A3", "b"), ("A3", "c"),
-                                                     ("E_null_beds", None), ("E_null_beds", None), ("ZZ", "orphan")]
-SPECIALTIES = [("A1", f"sp{i}") for i in range(4)] + [("A2", "s"), ("A2", "t"), ("A3", "p"), ("A3", "q"), ("A3", "r")]
+EQUIPMENT = [("known", "scanner"), ("known", "scanner"), ("known", None), ("E_null_beds", None), ("E_null_beds", None),
+             ("nowhere", "orphan")]
+SPECIALTIES = [("known", "surgery"), ("doubtful", "geriatrics")]
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +51,19 @@ def _by_id(df):
 
 def test_worked_examples(spark, folder):
     rows = _by_id(scorecard.score_directory(spark, folder))
-    assert len(rows) == len(FACILITIES)  # the repeated load of A1 counts once
-    assert (rows["A1"].trust_score, rows["A1"].trust_band) == (10.0, "HIGH")
-    assert (rows["A2"].trust_score, rows["A2"].trust_band) == (7.2, "MODERATE")
-    assert (rows["A3"].trust_score, rows["A3"].trust_band) == (8.4, "HIGH")
-    assert (rows["A1"].equipment_count, rows["A1"].specialty_count) == (5, 4)
+    assert len(rows) == len(FACILITIES)  # the repeated first row counts once
+    worked_out = {
+        # thirtieths: 20 per filled field, website, phone, date, consistency, followers, posts
+        "known": 6 * 20 + 36 + 27 + 27 + 60 + 15,  # 285 -> 9.5
+        "silent": 4 * 20 + 36 + 27 + 60,  # 203 -> 6.77
+        "doubtful": 5 * 20 + 27 + 42 + 15,  # 184 -> 6.13
+        "bare": 2 * 20 + 60,  # 100 -> 3.33
+    }
+    scores = {"known": (9.5, "HIGH"), "silent": (6.8, "MODERATE"), "doubtful": (6.1, "MODERATE"), "bare": (3.3, "LOW")}
+    for name, thirtieths in worked_out.items():
+        assert (rows[name].trust_score, rows[name].trust_band) == scores[name]
+        assert abs(thirtieths / 30 - rows[name].trust_score) <= 0.05
+    assert (rows["known"].equipment_count, rows["known"].specialty_count) == (3, 1)
 
 
 def test_presence_rules(spark, folder):
@@ -77,7 +86,7 @@ def test_consistency_and_verification(spark, folder):
     assert cons["E_201_beds"].conflict and cons["E_email_none"].conflict
     assert not cons["E_200_beds"].conflict  # 200 beds never conflict
     assert not cons["E_null_beds"].conflict  # NULL beds and NULL description never conflict
-    assert cons["A2"].conflict is False  # clinic, but only 30 beds
+    assert cons["silent"].conflict is False  # clinic, but only 12 beds
     ver = _by_id(scorecard.score_verification(spark, folder))
     assert ver["E_null_beds"].has_website  # the text 'null' is a website
     assert not ver["E_email_null_text"].has_website

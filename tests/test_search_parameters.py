@@ -42,3 +42,10 @@ def test_compare_refuses_bad_id_lists(spark, sf001):
     rows = detail.compare_facilities(spark, sf001, ids=[ids[2], ids[0]]).orderBy("metric_pos").collect()
     assert [r.metric_pos for r in rows] == list(range(1, 10))
     assert all(r.f3 is None and r.f1 is not None and r.f2 is not None for r in rows)
+
+
+def test_no_state_means_every_facility(spark, sf0001):
+    everything = search.search_state(spark, sf0001, state="All").count()
+    assert search.search_state(spark, sf0001, state=None).count() == everything
+    assert search.search_state(spark, sf0001, state="").count() == everything
+    assert 0 < search.search_state(spark, sf0001).count() < everything
