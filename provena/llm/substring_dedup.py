@@ -11,7 +11,7 @@ their own names, so only symbols at the border of a substring depend on what
 surrounds it.  A cap on the words a symbol may span bounds that border: after
 the rounds at least 26 words in the middle of any 50-word window are cut into
 the same symbols wherever the window occurs.  The smallest name that starts
-there is the window's anchor.
+there, with the words around it, is the window's anchor.
 
 *Revealing.*  Consecutive windows with one anchor form a stretch.  Spark groups
 equal stretches of all documents: each but the first document's is repeated as
@@ -44,7 +44,10 @@ SPANS = (2, 4)
 BORDER = 2 * sum(SPANS)
 #: Starts within which every window has its anchor.
 REACH = WINDOW - 2 * BORDER - SPANS[-1] + 1
+#: Words from an anchor's start on that every window with this anchor holds; before it there are ``BORDER``.
+AFTER = WINDOW - BORDER - REACH + 1
 
+_LOW = np.uint64(0xFFFFFFFF)
 _rng = np.random.default_rng(3)
 _RUN, _LEFT, _RIGHT, _SIDE = _rng.integers(1, 1 << 63, 4, dtype=np.uint64) | np.uint64(1)
 _NONE = np.iinfo(np.uint64).max
@@ -85,6 +88,10 @@ def recompress(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def window_anchors(words: Words) -> np.ndarray:
     """The anchor of the window that starts at each word (of no meaning where a text ends sooner)."""
     name, start = recompress(words)
+    # the name decides; the words around it, all within the window, tell equal names apart
+    n = len(words.hashes)
+    around = Ranges(words.hashes).hashes(np.maximum(start - BORDER, 0), np.minimum(start + AFTER, n))
+    name = (name & ~_LOW) | (around >> np.uint64(32))
     low = np.full(len(words.hashes) + WINDOW, _NONE, np.uint64)
     low[start] = name
     width = 1
