@@ -1,13 +1,15 @@
 """Exact duplicates by progressive refinement: length, then a hash of the beginning, then the full hash.
 
 Texts are compared without their ASCII white space.  Most texts already differ
-from all others in length or in their first characters, so the costly step,
-hashing full content to compare it, runs only for rows whose length and
-beginning occur elsewhere.  Everything is DataFrame expressions.
-
-The joins are on computed keys that are unique on one side, so repeated rows
-and repeated ids stay as they are, and a key that a third of all rows share is
-split by adaptive execution.  Counts are combined before each shuffle.
+from all others in length or in their first characters; only rows whose length
+and beginning occur elsewhere are grouped by their full hash.  Everything is
+DataFrame expressions.
+
+The result has a digest of every text, so each text is hashed where it is read.
+From there on rows hold a few numbers and the digest: texts are never shuffled,
+and a text that a third of all rows share costs no more than any other.  The
+joins are on keys that are unique on one side, so repeated rows and repeated ids
+stay as they are; counts are combined before each shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provena.sources.sinks import cut_lineage
+
 #: Characters of the normalised text that the second step hashes.
 BEGINNING = 256
 
@@ -32,21 +36,10 @@ def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").select(*keys)
 
 
-def with_content_hash(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` plus ``_hash``: SHA-256 of the normalised text where another row may equal it, else null."""
-    keyed = docs.withColumn("_plain", without_space(F.col(text))).withColumns(
-        {
-            "_length": F.octet_length("_plain"),
-            "_begins": F.xxhash64(F.substring("_plain", 1, BEGINNING)),
-        }
-    )
-    keys = keyed.select("_length", "_begins")
-    same_length = _repeated(keys, "_length")
-    same_beginning = _repeated(keys.join(same_length, "_length", "left_semi"), "_length", "_begins")
-    suspects = same_beginning.withColumn("_suspect", F.lit(True))
-    return keyed.join(suspects, ["_length", "_begins"], "left").withColumn(
-        "_hash", F.when(F.col("_suspect"), F.sha2("_plain", 256))
-    )
+def surviving(rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose length, and then also whose beginning, another row has."""
+    rows = rows.join(_repeated(rows, "length"), "length", "left_semi")
+    return rows.join(_repeated(rows, "length", "begins"), ["length", "begins"], "left_semi")
 
 
 def exact_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -56,29 +49,32 @@ def exact_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str =
     stays, then the one with the smallest id (a null id comes last).  A null
     text equals an empty one.  Rows that repeat an id are rows of their own:
     they count in ``group_size`` and, if the id stays, are all marked ``kept``.
-    ``text_sha256`` is the digest of every normalised text; rows that the
-    refinement told apart are hashed only for this column, so a caller that
-    does not select it does not pay for it.  Other columns are not read.
+    ``text_sha256`` is the digest of the normalised text.  Other columns are not
+    read.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    hashed = with_content_hash(docs).select(
-        "doc_id",
-        "_hash",
-        F.length(F.coalesce("text", F.lit(""))).alias("_chars"),
-        F.coalesce("_hash", F.sha2("_plain", 256)).alias("text_sha256"),
+    plain = without_space(F.col(text))
+    rows = cut_lineage(
+        docs.select(
+            F.col(doc_id).alias("doc_id"),
+            F.length(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("chars"),
+            F.octet_length(plain).alias("length"),
+            F.xxhash64(F.substring(plain, 1, BEGINNING)).alias("begins"),
+            F.sha2(plain, 256).alias("text_sha256"),
+        ),
+        "text-hashes",
     )
-    first = F.struct(-F.col("_chars"), F.col("doc_id").isNull(), F.col("doc_id"))
+    first = F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id"))
     groups = (
-        hashed.where("_hash is not null")
-        .groupBy("_hash")
-        .agg(F.min(first).alias("_first"), F.count("*").alias("_size"))
-        .select("_hash", F.col("_first.doc_id").alias("_keep"), "_size")
+        surviving(rows)
+        .groupBy("text_sha256")
+        .agg(F.min(first).alias("first"), F.count("*").alias("size"))
+        .select("text_sha256", F.col("first.doc_id").alias("keep"), "size")
     )
-    keep = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_keep"))
-    return hashed.join(groups, "_hash", "left").select(
+    keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("keep"))
+    return rows.join(groups, "text_sha256", "left").select(
         "doc_id",
         keep.alias("keep_id"),
-        F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep).alias("kept"),
         "text_sha256",
     )
