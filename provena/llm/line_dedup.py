@@ -39,17 +39,16 @@ def _key(line: Column, length: Column, i: int, start: Column, size: Column) -> C
     return F.xxhash64(length, F.lit(i), line.substr(start.cast("int"), size.cast("int")))
 
 
-def index_keys(line: Column) -> Column:
-    """A key for each segment."""
-    length = F.length(line)
+def index_keys(line: Column, length: Column) -> Column:
+    """A key for each segment of ``line``, which has ``length`` characters."""
     return F.array(*(_key(line, length, i, *_segment(length, i)) for i in range(EDITS + 1)))
 
 
-def probe_keys(line: Column) -> Column:
-    """Keys of the segments that a line of equal or smaller length may share with ``line``."""
+def probe_keys(line: Column, full: Column) -> Column:
+    """Keys of the segments that a line of equal or smaller length may share with ``line`` of ``full`` characters."""
     keys = []
     for shorter in range(EDITS + 1):
-        length = F.length(line) - shorter
+        length = full - shorter
         for i in range(EDITS + 1):
             start, size = _segment(length, i)
             # at most i edits before the segment, and at most EDITS - i after it
@@ -60,11 +59,15 @@ def probe_keys(line: Column) -> Column:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """(line_key, other_key), both ways, of distinct lines (``line_key``, ``line``) within two edits."""
-    lines = lines.where(F.length("line") >= SHORTEST - EDITS)
-    index = lines.select(F.explode(index_keys(F.col("line"))).alias("key"), F.col("line_key").alias("other_key"))
-    probes = lines.select(F.explode(probe_keys(F.col("line"))).alias("key"), "line_key")
-    pairs = probes.join(index, "key").where("line_key <> other_key").select("line_key", "other_key").distinct()
+    """(line_key, other_key), both ways, of distinct lines (``line_key``, ``line``, ``length``) within two edits."""
+    lines = lines.where(F.col("length") >= SHORTEST - EDITS)
+    line = F.col("line"), F.col("length")
+    index = lines.select(F.explode(index_keys(*line)).alias("key"), F.col("line_key").alias("other_key"))
+    probes = lines.select(F.explode(probe_keys(*line)).alias("key"), "line_key")
+    # stored, so that Spark knows their size before it decides whether the texts have to move
+    pairs = cut_lineage(
+        probes.join(index, "key").where("line_key <> other_key").select("line_key", "other_key").distinct(), "line-pairs"
+    )
     text = lines.select("line_key", "line")
     close = (
         pairs.join(text, "line_key")
@@ -89,7 +92,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     lines = lines_of(docs.where("doc_id is not null"))
     place = F.struct("doc_id", "line_no")
     first = cut_lineage(
-        lines.groupBy("line_key").agg(F.min(place).alias("first"), F.min("line").alias("line")), "distinct-lines"
+        lines.groupBy("line_key")
+        .agg(F.min(place).alias("first"), F.first("line").alias("line"))
+        .withColumn("length", F.length("line")),
+        "distinct-lines",
     )
     near = (
         similar_lines(first)
