@@ -170,7 +170,6 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             sizes = np.array([len(s) for s in sets])
             both = _intersections(sets)
             linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
-            linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
             out += _stars(ids.to_numpy(), lambda i, others: linked[i, others])
         yield _hub_rows(out)
 
