@@ -132,7 +132,7 @@ def _best_fit(left: np.ndarray) -> list[tuple[int, list[int]]]:
             while not rooms[room]:
                 room += 1
             times, held = rooms[room].pop()
-            each = room // length if room < capacity else 1
+            each = room // length
             used = min(times, max(1, count // each))
             each = min(each, count)
             if used < times:

@@ -60,6 +60,23 @@ def test_plan_holds_every_piece_in_few_sequences(n):
     assert sum(times for times, _ in plan) <= 1.02 * least + 1
 
 
+@pytest.mark.parametrize(
+    "pieces, least",
+    [
+        ({40: 1000}, 40),
+        ({40: 1001}, 41),
+        ({300: 1000, 730: 900, 1000: 1100}, 2000 + 334),
+        ({511: 100, 513: 150, 5: 10}, 150),
+    ],
+)
+def test_common_lengths_share_sequences(pieces, least):
+    counts = np.zeros(1025, np.int64)
+    counts[list(pieces)] = list(pieces.values())
+    plan = packing.plan_sequences(counts)
+    assert sum(times for times, _ in plan) == least
+    assert sum(times * sum(lengths) for times, lengths in plan) == counts @ np.arange(1025)
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "CELL", 60)  # several cells and blocks on few rows
     monkeypatch.setattr(vector_dedup, "BLOCK", 25)
