@@ -4,11 +4,12 @@
    documents longer than a sequence are cut; all their pieces but the first
    fill a sequence.
 2. *Plan.*  Only the histogram of piece lengths, at most one number per length,
-   reaches the driver.  The plan is a linear program over configurations
-   (multisets of lengths that fit a sequence).  Multiplicative weights price
-   each length by how much of it is still unpacked, a knapsack dynamic program
-   finds the best configuration for those prices, and the fractional solution
-   is rounded down; what is left goes where it fits best.
+   reaches the driver.  The plan takes configurations (multisets of lengths
+   that fit a sequence) greedily.  Each step prices the lengths by their size
+   and by how much of them is still unpacked, and a knapsack dynamic program
+   finds the best configurations for those prices.  Those that leave one token
+   free at most are taken many times at once; what is left goes, longest
+   first, where it fits best.
 3. *Places.*  Pieces of one length are interchangeable, so each takes the place
    its number among equals gives it.  Numbers come from per-task counts and
    their running sums; no length, however common, is sorted in one task.
@@ -31,7 +32,7 @@ from provena.sources.sinks import cut_lineage
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-#: Steps of the multiplicative-weights solver; each adds one configuration per length at most.
+#: Most steps with new prices; each adds one configuration per length at most.
 STEPS = 60
 #: Longer pieces are worth more per token, since fewer sequences have room for them.
 LENGTH_POWER = 1.1
