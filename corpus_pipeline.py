@@ -3,8 +3,9 @@
 Toxic documents go first, then exact copies, near copies and passages that an
 earlier document has already; what is left is packed into sequences.  Every
 stage takes ``(spark, docs, sf_dir)``, sees all that its predecessor kept, and
-all but the last return the columns of ``documents``.  Documents without an id
-pass the dedup stages unchanged; rows that repeat an id share its fate.
+all but the last return the columns of ``documents``.  The dedup stages decide
+on each row by itself, also where ids are missing or shared: such rows count as
+later documents than those with an id of their own.
 """
 
 from __future__ import annotations
@@ -28,27 +29,49 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_toxicity(docs, train(docs, labels)).where("toxicity < 0.5").drop("toxicity")
 
 
-def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``: the id if only this row has it, else a large number made from id and text."""
+    shared = cut_lineage(
+        docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+        .select("doc_id", F.lit(True).alias("shared")),
+        "shared-ids",
+    )
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    return (
+        docs.join(shared, "doc_id", "left")
+        .withColumn("row_id", F.when(F.col("doc_id").isNull() | F.col("shared"), made).otherwise(F.col("doc_id")))
+        .drop("shared")
+    )
+
+
+def _kept(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(dropped, "row_id", "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each set of equal texts."""
-    return _kept(docs, exact_duplicate_groups(docs))
+    rows = _with_row_ids(docs)
+    kept = _kept(rows, exact_duplicate_groups(rows, "row_id"))
+    # rows with equal id and text have one row_id, so they are kept together
+    repeated = kept.where("not row_id <=> doc_id").dropDuplicates(["doc_id", "text"])
+    return kept.where("row_id <=> doc_id").unionByName(repeated).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _kept(docs, near_duplicate_groups(docs))
+    rows = _with_row_ids(docs)
+    return _kept(rows, near_duplicate_groups(rows, "row_id")).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those of which nothing is left go."""
-    found = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
+    rows = _with_row_ids(docs)
+    found = remove_repeated_passages(rows, "row_id").where("n_removed = 0 or n_removed < n_words")
+    others = rows.drop("text", "n_chars").dropDuplicates(["row_id"])
     return (
-        found.select("doc_id", F.col("kept_text").alias("text"))
-        .join(others, "doc_id", "left")
+        found.select(F.col("doc_id").alias("row_id"), F.col("kept_text").alias("text"))
+        .join(others, "row_id", "left")
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(docs.columns)
     )

@@ -239,6 +239,25 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, sf0001):
     assert re.fullmatch("near dedup", corpus_pipeline.STAGES[2][0])
 
 
+def test_pipeline_decides_on_rows_that_share_an_id_one_by_one(spark):
+    """Made-up texts: each letter is a document of 60 words of its own."""
+    text = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abcde"}
+    near = text["a"] + " end"
+    rows = [(1, "a"), (1, "a"), (1, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "d"), (5, "e"), (None, "d"), (None, "e")]
+    rows = [(i, text[c], "en", c, len(text[c])) for i, c in rows] + [(5, near, "en", "near", len(near))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    expected = [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
+    for stage, more in (
+        (corpus_pipeline.drop_copies, [(5, "near")]),
+        (corpus_pipeline.drop_near_copies, []),
+        (corpus_pipeline.drop_repeated_passages, []),
+    ):
+        out = stage(spark, docs, "").collect()
+        assert sorted((r.doc_id, r.source) for r in out) == sorted(expected + more)
+        assert all(r.text == (near if r.source == "near" else text[r.source]) for r in out)
+        docs = spark.createDataFrame(out, docs.schema)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert packing.pack(docs, BPE).count() == 0
