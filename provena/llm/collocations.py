@@ -1,16 +1,17 @@
 """Frequent phrases of two to four words whose words belong together, mined in shards.
 
-A phrase that is frequent in the whole corpus is frequent in one of its shards at least, if the support is lowered in
-proportion to the shard's share of the words.  So the work is done in passes over the texts:
+A phrase that is frequent in the whole corpus reaches its share of the support in one of the corpus's shards at least.
+So the work is done in passes over the texts:
 
 1. Words are counted.  A phrase can only be frequent if all its words are.
-2. Every task mines its shard completely: it counts all phrases of frequent words and keeps those that reach its lowered
-   support.  The phrases kept are joined over all shards.
-3. The phrases in that union are counted exactly, over all texts.
-
-Sets of words and phrases that tasks need are bit maps of a fixed size, indexed by hashes: what is broadcast, and what a
-task holds, is the same for every corpus.  Two phrases that share a bit only add a candidate, which its exact count then
-drops.  Beyond a few dozen shards the lowered support nears one and the second pass drops little; results stay the same.
+2. Each shard is mined completely: all its phrases of frequent words are counted, and those that reach the lowered
+   support are kept.  A shard is a fixed part of the input's partitions, so the whole cluster mines it, and the lowered
+   support doesn't fall as the corpus grows.  Counts are kept by hash in tables of a fixed size, which tasks add up.
+3. The union of what the shards kept is counted exactly, over all texts.
+
+What is broadcast, and what a task holds, is the same for every corpus.  Phrases that share a place in a table only add
+candidates, which their exact counts then drop; in a very large corpus there are many, and the last pass does most of the
+work, as one grouped count.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +32,12 @@ from provena.sources.sinks import cut_lineage
 
 #: Occurrences that make a phrase a candidate, and words of the longest phrase.
 SUPPORT, LONGEST = 30, 4
+#: Parts of the corpus that are mined by themselves.
+SHARDS = 4
 #: Phrases listed for each language.
 LISTED = 2000
-#: Bits of the maps of words and phrases: 8 MB each.
-BITS = 1 << 26
+#: Places in a table of counts (a byte each) or a map of kept phrases (a bit each), and those that travel in one row.
+PLACES, BLOCK = 1 << 26, 1 << 14
 #: Bytes of text of one language handled at once.
 SLICE_BYTES = 4 << 20
 
@@ -41,7 +45,8 @@ BLANK = bytes_in((0x20, 0x20), (0x09, 0x09))
 STOP = bytes_in(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
-_BLOCKS = pa.schema([("block", pa.int32()), ("bits", pa.int64())])
+_TABLE = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("counts", pa.binary())])
+_MAP = pa.schema([("block", pa.int32()), ("bits", pa.binary())])
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -65,9 +70,13 @@ def _hashes(words: pa.Array, lang: str) -> np.ndarray:
     return mix(np.asarray(values, np.uint64) + pd.util.hash_array(np.array([lang], object))[0])
 
 
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+
+
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = (hashes % np.uint64(BITS)).astype(np.int64)
-    return bits[at >> 3] >> (at & 7) & 1 == 1
+    at = _place(hashes)
+    return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
 
 
 class Phrases:
@@ -119,38 +128,61 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                        counts.field("counts").to_numpy())
 
 
-def _blocks_of(bits: np.ndarray) -> pa.RecordBatch:
-    """The parts of a bit map that aren't empty."""
-    parts = np.packbits(bits, bitorder="little").view(np.int64)
-    used = np.flatnonzero(parts)
-    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(parts[used])], schema=_BLOCKS)
+class Table:
+    """Counts by hash, 255 at most; never less than those of any one phrase."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros(PLACES, np.uint8)
+
+    def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        at, which = np.unique(_place(hashes), return_inverse=True)
+        self.counts[at] = np.minimum(self.counts[at] + np.bincount(which, counts, len(at)), 255)
+
+    def rows(self, shard: int) -> Iterator[pa.RecordBatch]:
+        """The parts of the table that hold counts."""
+        for block, part in enumerate(self.counts.reshape(-1, BLOCK)):
+            if part.any():
+                packed = pa.compress(part.tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "block": block, "counts": packed}], _TABLE)
 
 
 def _mark_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(BITS, bool)
+    table = Table()
     for batch in batches:
         langs, words = batch.column("lang"), batch.column("phrase").cast(pa.binary())
         for lang in langs.unique().to_pylist():
-            at = _hashes(words.filter(pc.equal(langs, lang)), lang) % np.uint64(BITS)
-            bits[at.astype(np.int64)] = True
-    yield _blocks_of(bits)
+            hashes = _hashes(words.filter(pc.equal(langs, lang)), lang)
+            table.add(hashes, np.ones(len(hashes)))
+    yield from table.rows(0)
 
 
-def _mine(frequent, support: int, total: int) -> Callable:
-    """A task's work in the second pass: all phrases that reach the shard's share of the support."""
+def _mine(frequent) -> Callable:
+    """A task's work in the second pass: it counts all phrases of frequent words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BITS, np.min_scalar_type(support))
-        words = 0
+        table = Table()
         for lang, texts in _by_language(batches):
-            phrases = Phrases(lang, texts)
-            words += len(phrases.word)
-            for _, _, found, keys in phrases.of_size(frequent.value):
-                at, which = np.unique((keys % np.uint64(BITS)).astype(np.int64), return_inverse=True)
-                more = np.bincount(which, found, len(at))
-                counts[at] = np.minimum(counts[at] + more, support)
-        lowered = max(1, -(-support * words // max(total, 1)))
-        yield _blocks_of(counts >= lowered)
+            for _, _, counts, hashes in Phrases(lang, texts).of_size(frequent.value):
+                table.add(hashes, counts)
+        yield from table.rows(TaskContext.get().partitionId() % SHARDS)
+
+    return run
+
+
+def _kept(support: int) -> Callable:
+    """Adds up the tables of each shard; a place is kept if ``support`` is reached in one of them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, dict[int, np.ndarray]] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                part = np.frombuffer(pa.decompress(row["counts"], BLOCK, "zstd"), np.uint8)
+                shards = sums.setdefault(row["block"], {})
+                before = shards.get(row["shard"])
+                shards[row["shard"]] = part if before is None else part + np.minimum(before, 255 - part)
+        for block, shards in sums.items():
+            bits = np.packbits(np.any([s >= support for s in shards.values()], axis=0), bitorder="little")
+            yield pa.RecordBatch.from_pylist([{"block": block, "bits": bits.tobytes()}], _MAP)
 
     return run
 
@@ -168,16 +200,16 @@ def _count(frequent, candidates) -> Callable:
     return run
 
 
-def _shared_map(blocks: DataFrame):
-    """The union of the tasks' bit maps, broadcast: ``BITS`` bits, whatever the corpus."""
-    rows = blocks.groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
-    parts = np.zeros(BITS // 64, np.int64)
-    parts[rows["block"].to_numpy()] = rows["bits"].to_numpy()
-    return blocks.sparkSession.sparkContext.broadcast(parts.view(np.uint8))
+def _shared_map(tables: DataFrame, support: int):
+    """The places that reach ``support`` in some shard as a broadcast bit map."""
+    bits = np.zeros((PLACES // BLOCK, BLOCK // 8), np.uint8)
+    for block, part in tables.repartition("block").mapInArrow(_kept(support), "block int, bits binary").collect():
+        bits[block] = np.frombuffer(part, np.uint8)
+    return tables.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
 _COUNT_COLUMNS = "lang string, phrase string, size int, f long"
-_BLOCK_COLUMNS = "block int, bits long"
+_TABLE_COLUMNS = "shard int, block int, counts binary"
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -195,9 +227,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
     all_words = cut_lineage(summed(texts.mapInArrow(_word_counts, _COUNT_COLUMNS)), "word-counts")
     totals = cut_lineage(all_words.groupBy("lang").agg(F.sum("f").alias("n")), "language-words")
     words = all_words.where(F.col("f") >= support)
-    total = totals.agg(F.sum("n")).first()[0] or 0
-    frequent = _shared_map(words.mapInArrow(_mark_words, _BLOCK_COLUMNS))
-    candidates = _shared_map(texts.mapInArrow(_mine(frequent, support, total), _BLOCK_COLUMNS))
+    frequent = _shared_map(words.mapInArrow(_mark_words, _TABLE_COLUMNS), 1)
+    lowered = min(-(-support // SHARDS), 255)
+    candidates = _shared_map(texts.mapInArrow(_mine(frequent), _TABLE_COLUMNS), lowered)
     phrases = summed(texts.mapInArrow(_count(frequent, candidates), _COUNT_COLUMNS)).where(F.col("f") >= support)
     return cut_lineage(words.unionByName(phrases), "phrase-counts"), totals
 
