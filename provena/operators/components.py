@@ -49,3 +49,19 @@ def min_label_components(edges: DataFrame, item: str = "item", key: str = "key")
         labels = new_labels
         if changed == 0:
             return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+
+
+def chain_ends(links: DataFrame, item: str, target: str) -> DataFrame:
+    """Replace each item's ``target`` by the end of the chain of targets that starts there.
+
+    Every item has one target and chains have no cycles.  Each round follows twice as many links as the one before
+    (pointer jumping), so a chain of a million items takes twenty rounds.
+    """
+    links = cut_lineage(links.select(item, target))
+    while True:
+        onward = links.select(F.col(item).alias(target), F.col(target).alias("_next"))
+        step = cut_lineage(links.join(onward, target, "left").select(
+            item, F.coalesce("_next", target).alias(target), F.col("_next").isNotNull().alias("_moved")))
+        links = step.select(item, target)
+        if step.filter("_moved").limit(1).count() == 0:
+            return links

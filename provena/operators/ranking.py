@@ -1,26 +1,17 @@
-"""Row numbers within groups that stay balanced when one group holds a large share of the rows.
-
-``row_number()`` over ``Window.partitionBy(group)`` sends every row of a group
-to one task.  That is the right plan for ordinary groups, but when one
-facility or one user owns a third of a log, that task does a third of the
-work.  ``rank_within`` therefore splits the input:
-
-* a grouped count finds the *hot* groups (more than ``hot_rows`` rows); that
-  list is small by construction (at most total rows / ``hot_rows``);
-* ordinary groups are numbered with the usual window;
-* hot groups are numbered from a global sort, which range-partitions even a
-  single group across many tasks:
-
-  1. sort by (group, order) and number rows with ``monotonically_increasing_id``
-     (task id in the high bits, position inside the task in the low bits);
-  2. write that result once to the shared checkpoint folder, so every later
-     read sees the same ids even if tasks are recomputed;
-  3. count rows per (group, task) -- at most one row per group and task --
-     and add up, per group, the counts of earlier tasks;
-  4. a row's number is the count before its task plus its position in it.
-
-With no group columns the whole input is one group and always takes the
-sorted path, so a global row number never runs in a single task.
+"""Row numbers and running values within groups that stay balanced when one group holds a large share of the rows.
+
+A window partitioned by the group sends every row of a group to one task.  When one facility or one user owns a third
+of a log, that task does a third of the work.  Here the rows are sorted by group and order instead, which
+range-partitions even a single group across many tasks:
+
+1. sort and number rows with ``monotonically_increasing_id`` (task id in the high bits, position in the task in the low
+   bits);
+2. write that result once to the shared checkpoint folder, so every later read sees the same ids even if tasks are
+   recomputed;
+3. sum up each group's rows per task -- at most one row per group and task -- and add up the sums of earlier tasks;
+4. a row's value is that of the tasks before its own, joined with what comes before it within its task.
+
+With no group columns the whole input is one group.
 """
 
 from __future__ import annotations
@@ -34,53 +25,63 @@ from provena.operators.core import null_safe_join
 from provena.sources.sinks import cut_lineage
 
 _TASK_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
-HOT_ROWS = 2_000_000  # a group above this many rows is numbered by the sorted path
 
 
-def _sorted_numbering(df: DataFrame, group_cols: list[str], order: Sequence[Column], name: str) -> DataFrame:
+def _laid_out(df: DataFrame, group_cols: list[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted across tasks and written down, with each row's place (``_mid``) and task (``_task``)."""
     sort_cols = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    numbered = cut_lineage(
-        df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id()), "rank"
-    ).withColumn("_task", F.shiftright(F.col("_mid"), _TASK_SHIFT))
-    blocks = numbered.groupBy(*group_cols, "_task").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    numbered = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+    return cut_lineage(numbered, "rank").withColumn("_task", F.shiftright(F.col("_mid"), _TASK_SHIFT))
+
+
+def _join_blocks(rows: DataFrame, blocks: DataFrame, group_cols: list[str]) -> DataFrame:
+    return null_safe_join(rows, blocks, group_cols + ["_task"]) if group_cols else rows.join(blocks, "_task")
+
+
+def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: 1-based row number of each row inside its group under ``order``.
+
+    ``order`` must make the order total (end with a unique column) for the
+    numbers to be deterministic.  NULL group values form one group.
+    """
+    group_cols = list(group_cols)
+    rows = _laid_out(df, group_cols, order)
+    blocks = rows.groupBy(*group_cols, "_task").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    if group_cols:
-        joined = null_safe_join(numbered, blocks, group_cols + ["_task"])
-    else:
-        joined = numbered.join(blocks, "_task")
-    return joined.withColumn(
+    return _join_blocks(rows, blocks, group_cols).withColumn(
         name, (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
     ).drop("_mid", "_task", "_before", "_first")
 
 
-def rank_within(
+def before_each(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
-    name: str,
-    hot_rows: int | None = None,
-    hot_source: DataFrame | None = None,
+    sums: dict[str, Column] | None = None,
+    greatest: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``name``: 1-based row number of each row inside its group under ``order``.
+    """Add running values of the rows that come before each row of its group under ``order``.
 
-    ``order`` must make the order total (end with a unique column) for the
-    numbers to be deterministic.  NULL group values form one group.
-    ``hot_rows`` (default ``HOT_ROWS``) is the group size above which the
-    sorted path is taken; ``hot_source`` may name a cheaper frame holding at
-    least the rows of each group (for example the raw log before joins) to
-    find hot groups from.
+    ``sums`` maps new column names to what is added up (0 before the first row), ``greatest`` to what the greatest value
+    is taken of (NULL before the first).  With a struct that starts with the order, the greatest is the latest.
     """
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    group_cols = list(group_cols)
-    if not group_cols:
-        return _sorted_numbering(df, [], order, name)
-    source = df if hot_source is None else hot_source
-    hot = source.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
-    hot = hot.select(*group_cols)
-    window = Window.partitionBy(*group_cols).orderBy(*order)
-    if hot.limit(1).count() == 0:
-        return df.withColumn(name, F.row_number().over(window))
-    ordinary = null_safe_join(df, hot, group_cols, "left_anti").withColumn(name, F.row_number().over(window))
-    heavy = _sorted_numbering(null_safe_join(df, hot, group_cols, "left_semi"), group_cols, order, name)
-    return ordinary.unionByName(heavy)
+    sums, greatest, group_cols = sums or {}, greatest or {}, list(group_cols)
+    values = {f"_v_{name}": value for name, value in {**sums, **greatest}.items()}
+    rows = _laid_out(df.withColumns(values), group_cols, order)
+    blocks = rows.groupBy(*group_cols, "_task").agg(
+        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums], *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in greatest])
+    so_far = (Window.unboundedPreceding, -1)
+    tasks = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(*so_far)
+    blocks = blocks.select(
+        *group_cols, "_task", *[F.sum(f"_t_{n}").over(tasks).alias(f"_b_{n}") for n in sums],
+        *[F.max(f"_t_{n}").over(tasks).alias(f"_b_{n}") for n in greatest])
+    inside = Window.partitionBy(*group_cols, "_task").orderBy("_mid").rowsBetween(*so_far)
+    rows = rows.select(
+        "*", *[F.sum(f"_v_{n}").over(inside).alias(f"_i_{n}") for n in sums],
+        *[F.max(f"_v_{n}").over(inside).alias(f"_i_{n}") for n in greatest])
+    zero = F.lit(0)
+    return _join_blocks(rows, blocks, group_cols).select(
+        *df.columns,
+        *[(F.coalesce(f"_b_{n}", zero) + F.coalesce(f"_i_{n}", zero)).alias(n) for n in sums],
+        *[F.greatest(f"_b_{n}", f"_i_{n}").alias(n) for n in greatest])

@@ -20,21 +20,21 @@ from provena.sources.tables import Tables
 EMAIL_PLACEHOLDERS = ("", "null", "none")  # lower-cased texts that mean "no email"
 
 
-def contact_edges(fac: DataFrame) -> DataFrame:
-    """(facility_id, contact) for every usable phone and email, keys prefixed by their kind."""
-    phones = fac.select("facility_id", F.explode("phone_numbers").alias("_p")).selectExpr(
-        "facility_id", f"{P.strip('_p')} AS _v"
-    ).filter("_v IS NOT NULL AND _v <> ''").selectExpr("facility_id", "concat('phone:', _v) AS contact")
+def contact_edges(fac: DataFrame, *keys: str) -> DataFrame:
+    """(``keys``, contact) for every usable phone and email of a record, contacts prefixed by their kind."""
+    phones = fac.select(*keys, F.explode("phone_numbers").alias("_p")).selectExpr(
+        *keys, f"{P.strip('_p')} AS _v"
+    ).filter("_v IS NOT NULL AND _v <> ''").selectExpr(*keys, "concat('phone:', _v) AS contact")
     placeholders = ", ".join(f"'{p}'" for p in EMAIL_PLACEHOLDERS)
-    emails = fac.selectExpr("facility_id", f"lower({P.strip('email')}) AS _v").filter(
+    emails = fac.selectExpr(*keys, f"lower({P.strip('email')}) AS _v").filter(
         f"_v IS NOT NULL AND _v NOT IN ({placeholders})"
-    ).selectExpr("facility_id", "concat('email:', _v) AS contact")
+    ).selectExpr(*keys, "concat('email:', _v) AS contact")
     return phones.unionByName(emails).distinct()
 
 
 def contact_clusters(fac: DataFrame) -> DataFrame:
     """(facility_id, cluster_id, cluster_size) for facilities sharing a contact with another."""
-    edges = contact_edges(fac)
+    edges = contact_edges(fac, "facility_id")
     shared = edges.groupBy("contact").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("contact")
     edges = edges.join(shared, "contact", "left_semi")
     comp = min_label_components(edges, item="facility_id", key="contact")

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provena.functions import presence as P
+from provena.functions import scoring as S
 from provena.operators.core import latest_per_key, one_per_key
 from provena.operators.ranking import rank_within
 from provena.plans.detail import note_stats
-from provena.plans.overrides import effective
+from provena.plans.overrides import effective, effective_of, in_force
 from provena.plans.scorecard import facilities
 from provena.sources.tables import Tables
 
@@ -37,11 +38,34 @@ def notes_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     """Every directory facility's notes once each, ranked newest first."""
     t = Tables(spark, folder)
     notes = one_per_key(t.user_notes, "note_id").join(directory_ids(t), "facility_id", "left_semi")
-    ranked = rank_within(notes, ["facility_id"], [F.col("created_at").desc(), F.col("note_id").asc()], "note_rank",
-                         hot_source=t.user_notes)
+    ranked = rank_within(notes, ["facility_id"], [F.col("created_at").desc(), F.col("note_id").asc()], "note_rank")
     return ranked.select("facility_id", "note_rank", "note_id", "user_email", "note_text", "created_at", "updated_at")
 
 
+def lookup_desk_entries(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
+    """Notes and the override in force of chosen facilities, by default of all that are on a list.
+
+    Given ids reach the scans of both logs as a filter.
+    """
+    t = Tables(spark, folder)
+    notes, overrides = t.user_notes, t.trust_score_overrides
+    if ids is None:
+        wanted = t.shortlists.select("facility_id").distinct()
+        notes, overrides = (log.join(wanted, "facility_id", "left_semi") for log in (notes, overrides))
+    else:
+        notes, overrides = (log.filter(F.col("facility_id").isin(list(set(ids)))) for log in (notes, overrides))
+    ranked = rank_within(one_per_key(notes, "note_id"), ["facility_id"],
+                         [F.col("created_at").desc(), F.col("note_id").asc()], "entry_rank")
+    none = "CAST(NULL AS DOUBLE)"
+    return ranked.selectExpr(
+        "facility_id", "'note' AS entry_type", "entry_rank", "note_id AS entry_id", "user_email", "created_at",
+        "note_text AS text", f"{none} AS original_score", f"{none} AS override_score",
+    ).unionByName(in_force(overrides).selectExpr(
+        "facility_id", "'override' AS entry_type", "1 AS entry_rank", "override_id AS entry_id", "user_email",
+        "created_at", "reason AS text", f"{S.one_decimal('original_score')} AS original_score",
+        f"{S.one_decimal('override_score')} AS override_score"))
+
+
 def note_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct notes on every directory facility, 0 when none."""
     t = Tables(spark, folder)
@@ -52,21 +76,22 @@ def note_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- shortlists ------------------------------------------------------------------------------
 
 
-def shortlist_names(spark: SparkSession, folder: str) -> DataFrame:
+def shortlist_names(spark: SparkSession, folder: str, user: str | None = None) -> DataFrame:
     """Each user's distinct list names (exact spelling), numbered in ascending order."""
-    names = Tables(spark, folder).shortlists.select("user_email", "shortlist_name").distinct()
+    names = chosen_lists(Tables(spark, folder).shortlists, user, None).select("user_email", "shortlist_name").distinct()
     ranked = rank_within(names, ["user_email"], [F.col("shortlist_name").asc()], "name_pos")
     return ranked.select("user_email", "name_pos", "shortlist_name")
 
 
-def shortlist_facilities(spark: SparkSession, folder: str) -> DataFrame:
+def shortlist_facilities(spark: SparkSession, folder: str, user: str | None = None,
+                         list_name: str | None = None) -> DataFrame:
     """Stored list items of directory facilities with facility details, newest first per list."""
     t = Tables(spark, folder)
-    items = one_per_key(t.shortlists, "shortlist_id")
+    items = one_per_key(chosen_lists(t.shortlists, user, list_name), "shortlist_id")
     fac = facilities(t.facility_directory).select("facility_id", "name", "address_city", "address_state")
     joined = items.join(fac, "facility_id", "inner")
     ranked = rank_within(joined, ["user_email", "shortlist_name"],
-                         [F.col("added_at").desc(), F.col("shortlist_id").asc()], "item_rank", hot_source=t.shortlists)
+                         [F.col("added_at").desc(), F.col("shortlist_id").asc()], "item_rank")
     return ranked.selectExpr(
         "shortlist_id", "user_email", "shortlist_name", "item_rank", "facility_id", "added_at",
         "notes AS list_notes", "name", "address_city", "address_state",
@@ -81,24 +106,58 @@ def first_listing(shortlists: DataFrame) -> DataFrame:
     )
 
 
-def shortlist_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's lists with card fields and effective score of each listed facility."""
-    t = Tables(spark, folder)
-    items = first_listing(t.shortlists).selectExpr(
+def listed_facilities(t: Tables, items: DataFrame) -> DataFrame:
+    """The directory facilities of ``items`` with their effective scores; nothing else is counted or scored."""
+    return effective_of(t, items.select("facility_id").distinct())
+
+
+CARD = ["name", "address_city", "address_state", "capacity_beds", "number_doctors", "effective_score", "effective_band"]
+
+
+def listed_cards(t: Tables, shortlists: DataFrame) -> DataFrame:
+    """The facilities on the lists of ``shortlists``, newest addition first, with card fields and effective score."""
+    items = first_listing(shortlists).selectExpr(
         "user_email", "shortlist_name", "facility_id", "added_at",
         "CASE WHEN notes IS NULL OR notes = '' THEN NULL ELSE notes END AS list_notes",
     )
-    eff = effective(t).select(
-        "facility_id", "name", "address_city", "address_state", "capacity_beds", "number_doctors",
-        "effective_score", "effective_band",
-    )
-    joined = items.join(eff, "facility_id", "inner")
+    joined = items.join(listed_facilities(t, items).select("facility_id", *CARD), "facility_id", "inner")
     ranked = rank_within(joined, ["user_email", "shortlist_name"],
-                         [F.col("added_at").desc(), F.col("facility_id").asc()], "item_rank", hot_source=t.shortlists)
-    return ranked.select(
-        "user_email", "shortlist_name", "facility_id", "item_rank", "added_at", "list_notes", "name",
-        "address_city", "address_state", "capacity_beds", "number_doctors", "effective_score", "effective_band",
+                         [F.col("added_at").desc(), F.col("facility_id").asc()], "item_rank")
+    return ranked.select("user_email", "shortlist_name", "facility_id", "item_rank", "added_at", "list_notes", *CARD)
+
+
+def shortlist_scored(spark: SparkSession, folder: str, user: str | None = None, list_name: str | None = None) -> DataFrame:
+    """Lists with card fields and effective score of each listed facility: all, or those of a user or name."""
+    t = Tables(spark, folder)
+    return listed_cards(t, chosen_lists(t.shortlists, user, list_name))
+
+
+def chosen_lists(shortlists: DataFrame, user: str | None, list_name: str | None) -> DataFrame:
+    """The rows of one user's lists, of one list name, or of both; compared exactly, and filtered in the scan."""
+    if user is not None:
+        shortlists = shortlists.filter(F.col("user_email") == F.lit(user))
+    if list_name is not None:
+        shortlists = shortlists.filter(F.col("shortlist_name") == F.lit(list_name))
+    return shortlists
+
+
+def largest_list(shortlists: DataFrame) -> tuple[str, str] | None:
+    """(user, list name) of the list with most facilities, ties to the smallest user, then name."""
+    row = (
+        shortlists.select("user_email", "shortlist_name", "facility_id").distinct()
+        .groupBy("user_email", "shortlist_name").count()
+        .orderBy(F.col("count").desc(), "user_email", "shortlist_name").first()
     )
+    return row and (row.user_email, row.shortlist_name)
+
+
+def open_shortlist(spark: SparkSession, folder: str, user: str | None = None, list_name: str | None = None) -> DataFrame:
+    """One list of one user, newest additions first; by default the one with most facilities."""
+    t = Tables(spark, folder)
+    if user is None or list_name is None:
+        user, list_name = largest_list(chosen_lists(t.shortlists, user, list_name)) or ("", "")
+    cards = listed_cards(t, chosen_lists(t.shortlists, user, list_name))
+    return cards.select("item_rank", "facility_id", "added_at", "list_notes", *CARD)
 
 
 def busiest_user(shortlists: DataFrame) -> DataFrame:
@@ -273,10 +332,8 @@ def activity_events(t: Tables) -> DataFrame:
 def facility_activity_feed(spark: SparkSession, folder: str) -> DataFrame:
     """A per-facility audit trail of all curation events, newest first."""
     t = Tables(spark, folder)
-    raw = t.user_notes.select("facility_id").unionByName(t.trust_score_overrides.select("facility_id")).unionByName(
-        t.shortlists.select("facility_id")).unionByName(t.review_decisions.select("facility_id"))
     ranked = rank_within(
         activity_events(t), ["facility_id"],
-        [F.col("event_at").desc(), F.col("event_type").asc(), F.col("event_id").asc()], "seq", hot_source=raw,
+        [F.col("event_at").desc(), F.col("event_type").asc(), F.col("event_id").asc()], "seq",
     )
     return ranked.select("facility_id", "seq", "event_type", "event_id", "event_at", "actor", "detail")

@@ -140,3 +140,25 @@ SELECT facility_id, count(DISTINCT note_id) AS note_count, max(created_at) AS la
   count(DISTINCT user_email) AS authors
 FROM user_notes GROUP BY facility_id
 """
+
+OPEN_SHORTLIST = "WITH scored AS (" + SHORTLIST_SCORED + """),
+top AS (SELECT user_email, shortlist_name FROM shortlists GROUP BY ALL ORDER BY count(DISTINCT facility_id) DESC, user_email, shortlist_name LIMIT 1)
+SELECT item_rank, facility_id, added_at, list_notes, name, address_city, address_state, capacity_beds, number_doctors,
+  effective_score, effective_band
+FROM scored SEMI JOIN top USING (user_email, shortlist_name)
+"""
+
+LOOKUP_DESK_ENTRIES = """
+WITH ids AS (SELECT DISTINCT facility_id FROM shortlists),
+n AS (SELECT DISTINCT * FROM user_notes SEMI JOIN ids USING (facility_id)),
+o AS (
+  SELECT * FROM trust_score_overrides SEMI JOIN ids USING (facility_id)
+  QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY created_at DESC, override_id DESC) = 1
+)
+SELECT facility_id, 'note' AS entry_type,
+  CAST(row_number() OVER (PARTITION BY facility_id ORDER BY created_at DESC, note_id) AS INTEGER) AS entry_rank,
+  note_id AS entry_id, user_email, created_at, note_text AS text, CAST(NULL AS DOUBLE) AS original_score,
+  CAST(NULL AS DOUBLE) AS override_score FROM n
+UNION ALL SELECT facility_id, 'override', 1, override_id, user_email, created_at, reason,
+  round(CAST(original_score AS DOUBLE), 1), round(CAST(override_score AS DOUBLE), 1) FROM o
+"""

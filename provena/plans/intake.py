@@ -54,7 +54,7 @@ def newest_records(intake: DataFrame) -> DataFrame:
     The order is total but for equal rows, so every plan and every run picks the same record.
     """
     first = ["ingested_at", "name", "description"]
-    others = sorted(c for c in intake.columns if c not in {*first, "unique_id"})
+    others = [c for c in intake.columns if c not in {*first, "unique_id"}]  # in the table's column order
     return latest_per_key(intake, "unique_id", [F.col(c).desc_nulls_last() for c in first + others])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from provena.functions import scoring as S
 from provena.operators.core import latest_per_key
 from provena.operators.ranking import rank_within
-from provena.plans.scorecard import scored
+from provena.plans.scorecard import scored, signalled, with_counts, with_score
 from provena.sources.sinks import write_snapshot
 from provena.sources.tables import Tables
 
@@ -60,6 +60,16 @@ def effective(t: Tables) -> DataFrame:
     return with_effective(scored(t), t.trust_score_overrides)
 
 
+def effective_of(t: Tables, ids: DataFrame) -> DataFrame:
+    """As :func:`effective`, for the facilities of ``ids`` only: all tables are cut down before anything is counted."""
+    def wanted(df: DataFrame) -> DataFrame:
+        return df.join(ids, "facility_id", "left_semi")
+
+    counted = with_counts(signalled(wanted(t.facility_directory)), wanted(t.facility_equipment),
+                          wanted(t.facility_specialties))
+    return with_effective(with_score(counted), wanted(t.trust_score_overrides))
+
+
 EFFECTIVE_COLUMNS = [
     "facility_id", "trust_score", "effective_score", "effective_band", "score_source",
     "override_reason", "override_by", "override_at",
@@ -92,8 +102,7 @@ def publish_effective_scores(spark: SparkSession, folder: str, out_path: str, ru
 def override_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every override once, ranked newest first per facility, with its change to the computed score."""
     log = Tables(spark, folder).trust_score_overrides
-    ranked = rank_within(log.dropDuplicates(["override_id"]), ["facility_id"], newest_first(), "override_rank",
-                         hot_source=log)
+    ranked = rank_within(log.dropDuplicates(["override_id"]), ["facility_id"], newest_first(), "override_rank")
     return ranked.selectExpr(
         "override_id", "facility_id", "override_rank", "override_rank = 1 AS in_force",
         f"{S.one_decimal('original_score')} AS original_score",

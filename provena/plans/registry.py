@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from provena.streaming import jobs as streams
 
-from provena.plans import clusters, model, replay, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import clusters, evidence, history, history_sql, merging, merging_sql, model, replay, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -94,5 +94,14 @@ QUERIES = {
     "stream_decision_status": (streams.stream_decision_status, curation_sql.DECISIONS_CURRENT),
     "stream_submission_verdicts": (streams.stream_submission_verdicts, submissions_sql.SUBMISSION_VERDICTS),
     "desk_session_replay": (replay.desk_session_replay, None),
+    "facility_merge_candidates": (merging.facility_merge_candidates, merging_sql.FACILITY_MERGE_CANDIDATES),
+    "merge_facilities": (merging.merge_facilities, merging_sql.MERGE_FACILITIES),
+    "shortlist_score_changes": (history.shortlist_score_changes, history_sql.SHORTLIST_SCORE_CHANGES),
+    "shortlist_changes_by_day": (history.shortlist_changes_by_day, history_sql.SHORTLIST_CHANGES_BY_DAY),
+    "override_user_agreement": (history.override_user_agreement, history_sql.OVERRIDE_USER_AGREEMENT),
+    "open_shortlist": (curation.open_shortlist, curation_sql.OPEN_SHORTLIST),
+    "lookup_desk_entries": (curation.lookup_desk_entries, curation_sql.LOOKUP_DESK_ENTRIES),
+    "bed_claim_checks": (evidence.bed_claim_checks, None),
+    "claim_note_evidence": (evidence.claim_note_evidence, None),
     "stale_overrides": (overrides.stale_overrides, overrides_sql.STALE_OVERRIDES),
 }

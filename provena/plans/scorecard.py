@@ -58,10 +58,21 @@ SIGNALS = {
 
 
 def with_signals(df: DataFrame) -> DataFrame:
-    """Add the score's input flags that need only the directory columns."""
+    """Add the score's input flags that need only the directory columns, unless the frame has them."""
+    if "conflict" in df.columns:
+        return df
     return df.selectExpr("*", *[f"{sql} AS {name}" for name, sql in SIGNALS.items()])
 
 
+def signalled(directory: DataFrame) -> DataFrame:
+    """One row per facility with the score's input flags instead of its description.
+
+    The flags are computed where the directory is read, so long descriptions never pass through the shuffle that removes
+    repeated rows.
+    """
+    return facilities(with_signals(directory).drop("description"))
+
+
 def with_score(df: DataFrame, policy: str = "filled") -> DataFrame:
     """Add filled_fields, score_tenths, trust_score and trust_band to a frame with counts.
 
@@ -81,7 +92,7 @@ def with_score(df: DataFrame, policy: str = "filled") -> DataFrame:
 
 def scored(t: Tables, policy: str = "filled") -> DataFrame:
     """Every facility with its counts, score inputs, score and band."""
-    fac = facilities(t.facility_directory)
+    fac = signalled(t.facility_directory)
     return with_score(with_counts(fac, t.facility_equipment, t.facility_specialties), policy)
 
 
@@ -126,21 +137,21 @@ def score_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_verification(spark: SparkSession, folder: str) -> DataFrame:
     """Website, phone and update-date signals and verification points."""
-    df = with_signals(facilities(Tables(spark, folder).facility_directory))
+    df = signalled(Tables(spark, folder).facility_directory)
     return df.selectExpr("facility_id", "has_website", "has_phone", "has_update_date",
                          f"3.0D * ({VERIFICATION_SHARE}) AS verification_points")
 
 
 def score_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Description conflict flag and consistency points (2.0, or 1.4 with a conflict)."""
-    df = with_signals(facilities(Tables(spark, folder).facility_directory))
+    df = signalled(Tables(spark, folder).facility_directory)
     return df.selectExpr("facility_id", "conflict",
                          "CASE WHEN conflict THEN 1.4D ELSE 2.0D END AS consistency_points")
 
 
 def score_digital(spark: SparkSession, folder: str) -> DataFrame:
     """Follower and post signals and digital-presence points."""
-    df = with_signals(facilities(Tables(spark, folder).facility_directory))
+    df = signalled(Tables(spark, folder).facility_directory)
     return df.selectExpr("facility_id", "has_followers", "has_posts",
                          f"0.5D * {P.flag('has_followers')} + 0.5D * {P.flag('has_posts')} AS digital_points")
 
@@ -186,7 +197,7 @@ def scorecard_of(fac: DataFrame, equipment: DataFrame, specialties: DataFrame) -
 def score_directory(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard: every facility with counts, conflict flag, filled fields, score, band."""
     t = Tables(spark, folder)
-    return scorecard_of(facilities(t.facility_directory), t.facility_equipment, t.facility_specialties)
+    return scorecard_of(signalled(t.facility_directory), t.facility_equipment, t.facility_specialties)
 
 
 def publish_scorecard(spark: SparkSession, folder: str, out_path: str, run_id: str) -> str:

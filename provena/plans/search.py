@@ -25,6 +25,8 @@ from provena.sources.tables import Tables
 
 PAGE_SIZE = 20
 NO_FILTER = (None, "", "All")
+#: Rows before a page that a task may keep to find it; ranges of names that further pages are looked up in.
+AT_HAND, RANGES = 10_000, 16
 
 
 def _contains_ci(column: str, text: str) -> Column:
@@ -70,14 +72,50 @@ def matching(
     return df
 
 
-def page_of(df: DataFrame, page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """Rows ``(page-1)*size+1 .. page*size`` by name then facility_id, with row_pos."""
+def _at_or_after(name: str | None, facility_id: str) -> Column:
+    """Whether a row is the given one or comes after it, by name (NULL first) and id."""
+    if name is None:
+        return F.col("name").isNotNull() | (F.col("facility_id") >= F.lit(facility_id))
+    same = (F.col("name") == F.lit(name)) & (F.col("facility_id") >= F.lit(facility_id))
+    return F.coalesce((F.col("name") > F.lit(name)) | same, F.lit(False))
+
+
+def rows_near(df: DataFrame, offset: int, at_hand: int) -> tuple[DataFrame, int]:
+    """The rows from a little before ``offset`` on, and how many of them come before it (``at_hand`` at most).
+
+    Rows are counted by range of names; the range that holds the offset is counted again in smaller ranges until few
+    rows are left before it.  The ranges start at the rows with the smallest hashes, so they are about even.
+    """
+    part, near = df, df
+    while offset > at_hand:
+        some = part.orderBy(F.xxhash64("facility_id"), "facility_id").limit(16 * RANGES).collect()
+        starts = sorted(((r.name, r.facility_id) for r in some), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+        starts = starts[16::16] or starts[-1:]
+        before = part.agg(*[
+            (F.count(F.lit(1)) - F.count_if(_at_or_after(*start))).alias(str(i)) for i, start in enumerate(starts)]).first()
+        passed = [start for start, n in zip(starts, before) if n <= offset]
+        if passed:
+            offset -= before[len(passed) - 1]
+            near = df.filter(_at_or_after(*passed[-1]))
+            part = part.filter(_at_or_after(*passed[-1]))
+        if len(passed) < len(starts):
+            part = part.filter(~_at_or_after(*starts[len(passed)]))
+    return near, offset
+
+
+def page_of(df: DataFrame, page: int, size: int = PAGE_SIZE, at_hand: int = AT_HAND) -> DataFrame:
+    """Rows ``(page-1)*size+1 .. page*size`` by name then facility_id, with row_pos.
+
+    A page is a top-k, for which every task keeps the rows before it.  Those are ``at_hand`` at most: a page further on
+    is looked up by counting first.
+    """
     if page < 1:
         raise ValueError("page numbers start at 1")
     offset = (page - 1) * size
-    top = df.orderBy(F.col("name").asc_nulls_first(), F.col("facility_id").asc()).offset(offset).limit(size)
-    pos = Window.orderBy(F.col("name").asc_nulls_first(), F.col("facility_id").asc())
-    return top.withColumn("row_pos", (F.row_number().over(pos) + F.lit(offset)).cast("int"))
+    order = [F.col("name").asc_nulls_first(), F.col("facility_id").asc()]
+    near, inside = rows_near(df, offset, at_hand)
+    top = near.orderBy(*order).offset(inside).limit(size)
+    return top.withColumn("row_pos", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))
 
 
 def search_page_of(

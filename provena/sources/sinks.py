@@ -75,27 +75,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(at)
 
 
+def _data_files(fs, folder) -> list:
+    """Paths of the files in ``folder`` that readers see."""
+    if not fs.exists(folder):
+        return []
+    return [f.getPath() for f in fs.listStatus(folder) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+
+
 def write_snapshot(df: DataFrame, path: str, run_id: str) -> str:
     """Write ``df`` as the snapshot of run ``run_id`` at ``path``; a snapshot is written once and then only read.
 
-    A rerun with the same id leaves a finished snapshot as it is, and finishes
-    one that stopped before its commit.  A path that holds the snapshot of
-    another run, or visible files of an unfinished one, is refused: changed
-    data needs a new path.
+    The rows first go to a folder of their own.  Once it is complete, its name is noted in the run's marker and its
+    files move to ``path``.  A rerun with the same id leaves a finished snapshot as it is and completes one that stopped
+    anywhere before: files that had become visible stay, the others follow.  A path that holds the snapshot of another
+    run is refused: changed data needs a new path.
     """
     fs, at, folder = _hadoop(df.sparkSession, path)
-    mark = at(folder, f"_run-{run_id}")
+    mark, done = at(folder, f"_run-{run_id}"), at(folder, "_SUCCESS")
     if fs.exists(folder) and not fs.exists(mark):
         raise RuntimeError(f"{path} already holds something other than run {run_id}; write to a new path")
-    if fs.exists(at(folder, "_SUCCESS")):
+    if fs.exists(done):
         return path
-    if fs.exists(folder) and any(
-        not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder)
-    ):
-        raise RuntimeError(f"{path} holds files of an unfinished write; write the snapshot to a new path")
-    fs.mkdirs(folder)
-    fs.create(mark, True).close()
-    df.write.mode("append").parquet(path)
+    complete = None
+    if fs.exists(mark) and fs.getFileStatus(mark).getLen() > 0:
+        note = fs.open(mark)
+        complete = at(folder, note.readUTF())
+        note.close()
+    if complete is None or not _data_files(fs, complete) + _data_files(fs, folder):
+        fs.mkdirs(folder)
+        fs.create(mark, True).close()
+        complete = at(folder, f"_rows-{uuid.uuid4().hex}")
+        df.write.parquet(complete.toString())
+        note = fs.create(mark, True)
+        note.writeUTF(complete.getName())
+        note.close()
+    for file in _data_files(fs, complete):
+        fs.rename(file, at(folder, file.getName()))
+    fs.create(done, True).close()
     return path
 
 

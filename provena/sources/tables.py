@@ -125,6 +125,21 @@ DESK_SUBMISSIONS = _schema(
     ("submitted_at", _TS),
 )
 
+FACILITY_LISTINGS = _schema(
+    ("listing_id", _S),
+    ("name", _S),
+    ("address_city", _S),
+    ("address_state", _S),
+    ("address_country", _S),
+    ("facility_type", _S),
+    ("capacity_beds", _I),
+    ("number_doctors", _I),
+    ("phone_numbers", _ARR),
+    ("email", _S),
+    ("official_website", _S),
+    ("listed_at", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "facility_directory": FACILITY_DIRECTORY,
     "facility_equipment": FACILITY_EQUIPMENT,
@@ -135,6 +150,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "shortlists": SHORTLISTS,
     "review_decisions": REVIEW_DECISIONS,
     "desk_submissions": DESK_SUBMISSIONS,
+    "facility_listings": FACILITY_LISTINGS,
 }
 
 

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provena.functions import scoring as S
+from provena.operators.core import latest_per_key
 from provena.plans.curation import status_norm
 from provena.plans.overrides import EFFECTIVE_COLUMNS, with_effective
 from provena.plans.scorecard import scored
-from provena.plans.submissions import first_adds, rule_checked, with_verdicts
-from provena.sources.sinks import cut_lineage, scratch_path
+from provena.plans.submissions import SHORTLIST_KEY, rule_checked, with_verdicts
+from provena.sources.sinks import scratch_path, write_snapshot
 from provena.sources.tables import SCHEMAS, Tables, table_path
-from provena.streaming.snapshots import maintain_keyed, read_version, write_version
+from provena.streaming.snapshots import committed_versions, maintain_keyed, read_version, write_version
 
 
 def log_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +50,9 @@ OVERRIDE_FIELDS = ["created_at", "override_id", "original_score", "override_scor
 def in_force_updates(overrides: DataFrame) -> DataFrame:
     """Streaming: the override in force per facility; the greatest (created_at, override_id) wins."""
     latest = overrides.groupBy("facility_id").agg(F.max(F.struct(*OVERRIDE_FIELDS)).alias("_m"))
-    return latest.select("facility_id", *[F.col(f"_m.{c}").alias(c) for c in OVERRIDE_FIELDS])
+    return latest.selectExpr(
+        "facility_id", "_m.override_id", f"{S.one_decimal('_m.original_score')} AS original_score",
+        f"{S.one_decimal('_m.override_score')} AS override_score", "_m.reason", "_m.user_email", "_m.created_at")
 
 
 def note_count_updates(notes: DataFrame) -> DataFrame:
@@ -68,8 +71,9 @@ def decision_updates(decisions: DataFrame) -> DataFrame:
     current = decisions.dropDuplicates(["decision_id"]).groupBy("facility_id", "decision").agg(
         F.max(F.struct(*DECISION_FIELDS)).alias("_m"), F.count(F.lit(1)).alias("update_count")
     )
-    return current.select("facility_id", "decision", *[F.col(f"_m.{c}").alias(c) for c in DECISION_FIELDS],
-                          "update_count")
+    return current.selectExpr(
+        "facility_id", "decision", f"{status_norm('_m.status')} AS status_norm", "_m.assigned_to", "_m.due_date",
+        "_m.created_at AS last_update_at", "update_count")
 
 
 def _schema_of(spark: SparkSession, frame_fn, table: str):
@@ -117,11 +121,97 @@ def _final(spark: SparkSession, base: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema) if state is None else state
 
 
-def latest_override_rows(state: DataFrame) -> DataFrame:
-    return state.selectExpr(
-        "facility_id", "override_id", f"{S.one_decimal('original_score')} AS original_score",
-        f"{S.one_decimal('override_score')} AS override_score", "reason", "user_email", "created_at",
-    )
+def start_effective_scores(spark: SparkSession, folder: str, log_path: str, out_path: str, checkpoint_path: str,
+                           every: str | None = "1 minute"):
+    """Keep the effective score of every facility of ``folder`` current while overrides arrive at ``log_path``.
+
+    Computed scores are written once, when the job first starts.  Each micro-batch replaces the rows of the facilities
+    whose override in force changed, in the versioned table at ``out_path``/scores.  That table follows the stream's
+    epochs: an epoch that is repeated after a stop starts from the version before it, so a restart with the same paths
+    neither loses nor repeats a row.
+    """
+    computed = scored(Tables(spark, folder)).select("facility_id", "trust_score")
+    static = spark.read.schema(computed.schema).parquet(write_snapshot(computed, f"{out_path}/computed", "start"))
+    scores, schema = f"{out_path}/scores", effective_schema(spark)
+
+    def publish(changed: DataFrame, _state: DataFrame, epoch: int) -> None:
+        previous = read_version(spark, scores, schema, before_epoch=epoch)
+        previous = computed_only(static) if previous is None else previous
+        ids = changed.select("facility_id")
+        fresh = with_effective(static.join(ids, "facility_id", "left_semi"), changed).select(*EFFECTIVE_COLUMNS)
+        write_version(previous.join(ids, "facility_id", "left_anti").unionByName(fresh), scores, epoch)
+
+    return maintain_keyed(
+        in_force_updates(log_stream(spark, log_path, "trust_score_overrides")), ["facility_id"], f"{out_path}/state",
+        _schema_of(spark, in_force_updates, "trust_score_overrides"), checkpoint_path, on_commit=publish,
+        available_now=every is None, every=every or "1 minute")
+
+
+def computed_only(static: DataFrame) -> DataFrame:
+    """Effective scores while no facility has an override."""
+    nothing = static.sparkSession.createDataFrame([], SCHEMAS["trust_score_overrides"])
+    return with_effective(static, nothing).select(*EFFECTIVE_COLUMNS)
+
+
+def effective_schema(spark: SparkSession):
+    return computed_only(spark.createDataFrame([], "facility_id string, trust_score double")).schema
+
+
+def read_effective_scores(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current table of a job started by :func:`start_effective_scores`."""
+    table = read_version(spark, f"{out_path}/scores", effective_schema(spark))
+    return computed_only(spark.read.parquet(f"{out_path}/computed")) if table is None else table
+
+
+VERDICT = "submission_id string, kind string, verdict string, reason string, epoch bigint"
+FIRST_ADD = "facility_id string, shortlist_name string, user_email string, submitted_at timestamp, submission_id string"
+
+
+def start_submission_verdicts(spark: SparkSession, folder: str, log_path: str, out_path: str, checkpoint_path: str,
+                              every: str | None = "1 minute", files_per_batch: int | None = None):
+    """Judge desk submissions as they arrive at ``log_path``; the directory and shortlists of ``folder`` are static.
+
+    Every micro-batch writes the verdicts of its submissions to ``out_path``/verdicts and the rejected ones to
+    ``out_path``/quarantine.  Only the first valid add of a list entry is accepted.  If an earlier one arrives late, the
+    verdict published for the former first add is revised by a new row; readers take the newest row of a submission.
+    The first adds are a versioned table, so a repeated epoch gives the same rows and a restart goes on where it was.
+    """
+    t = Tables(spark, folder)
+    checked = rule_checked(log_stream(spark, log_path, "desk_submissions", files_per_batch).dropDuplicates(
+        ["submission_id"]), t.facility_directory)
+    firsts, first_schema = f"{out_path}/first-adds", spark.createDataFrame([], FIRST_ADD).schema
+    columns = list(SCHEMAS["desk_submissions"].fieldNames())
+
+    def judge(batch: DataFrame, epoch: int) -> None:
+        rows = spark.read.schema(batch.schema).parquet(write_version(batch, f"{out_path}/checked", epoch))
+        before = read_version(spark, firsts, first_schema, before_epoch=epoch)
+        before = spark.createDataFrame([], first_schema) if before is None else before
+        adds = rows.filter("_reason IS NULL AND kind = 'shortlist_add'").select(before.columns)
+        merged = before.unionByName(adds).groupBy(*SHORTLIST_KEY).agg(
+            F.min(F.struct("submitted_at", "submission_id")).alias("_m")).select(*SHORTLIST_KEY, "_m.*")
+        merged = spark.read.schema(first_schema).parquet(write_version(merged, firsts, epoch))
+        first_ids = merged.select(*SHORTLIST_KEY, F.col("submission_id").alias("_first_id"))
+        judged = with_verdicts(rows, first_ids, t.shortlists, columns)
+        revised = before.join(first_ids, SHORTLIST_KEY).filter("submission_id <> _first_id").selectExpr(
+            "submission_id", "'shortlist_add' AS kind", "'skipped' AS verdict", "'already_listed' AS reason")
+        verdicts = judged.select("submission_id", "kind", "verdict", "reason").unionByName(revised)
+        write_version(judged.filter("verdict = 'rejected'").drop("verdict"), f"{out_path}/quarantine", epoch)
+        write_version(verdicts.withColumn("epoch", F.lit(epoch).cast("long")), f"{out_path}/verdicts", epoch)
+
+    writer = checked.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
+
+
+def read_epochs(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows that all epochs wrote to ``path``; of a repeated epoch, those of its last run."""
+    folders = list(dict(committed_versions(spark, path)).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_submission_verdicts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current verdict of every submission judged by :func:`start_submission_verdicts`."""
+    rows = read_epochs(spark, f"{out_path}/verdicts", spark.createDataFrame([], VERDICT).schema)
+    return latest_per_key(rows, "submission_id", [F.col("epoch").desc()]).drop("epoch")
 
 
 # ---- queries -------------------------------------------------------------------------------
@@ -131,33 +221,15 @@ def stream_latest_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """Override in force per facility, maintained while the override log streams in."""
     base, schema = _run_keyed(spark, folder, "trust_score_overrides", in_force_updates, ["facility_id"],
                               "stream-latest-overrides")
-    return latest_override_rows(_final(spark, base, schema))
+    return _final(spark, base, schema)
 
 
 def stream_effective_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Effective scores kept current while overrides stream in; the directory is static.
-
-    The computed scores are materialised once when the stream starts; each
-    micro-batch then joins only the facilities whose override in force
-    changed and replaces their rows in the effective score table.
-    """
-    static = cut_lineage(scored(Tables(spark, folder)).select("facility_id", "trust_score"), "scorecard")
-    effective_path = scratch_path(spark, "stream-effective-table")
-    empty_overrides = spark.createDataFrame([], SCHEMAS["trust_score_overrides"])
-    computed_only = with_effective(static, empty_overrides).select(*EFFECTIVE_COLUMNS)
-    schema = computed_only.schema
-
-    def publish(changed: DataFrame, _state: DataFrame, epoch: int) -> None:
-        previous = read_version(spark, effective_path, schema, before_epoch=epoch)
-        previous = computed_only if previous is None else previous
-        ids = changed.select("facility_id")
-        fresh = with_effective(static.join(ids, "facility_id", "left_semi"), changed).select(*EFFECTIVE_COLUMNS)
-        write_version(previous.join(ids, "facility_id", "left_anti").unionByName(fresh), effective_path, epoch)
-
-    _run_keyed(spark, folder, "trust_score_overrides", in_force_updates, ["facility_id"],
-               "stream-effective-scores", on_commit=publish)
-    table = read_version(spark, effective_path, schema)
-    return computed_only if table is None else table
+    """Effective scores kept current while overrides stream in; the directory is static."""
+    base = scratch_path(spark, "stream-effective-scores")
+    start_effective_scores(spark, folder, table_path(folder, "trust_score_overrides"), base, f"{base}/checkpoint",
+                           every=None).awaitTermination()
+    return read_effective_scores(spark, base)
 
 
 def stream_note_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,56 +242,12 @@ def stream_decision_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of every review decision, kept current while status updates stream in."""
     base, schema = _run_keyed(spark, folder, "review_decisions", decision_updates, ["facility_id", "decision"],
                               "stream-decision-status")
-    return _final(spark, base, schema).selectExpr(
-        "facility_id", "decision", f"{status_norm()} AS status_norm", "assigned_to", "due_date",
-        "created_at AS last_update_at", "update_count",
-    )
+    return _final(spark, base, schema)
 
 
 def stream_submission_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts of desk submissions, kept current as they arrive; rejected ones are quarantined.
-
-    Two streams in a chain:
-
-    1. raw submissions, redeliveries dropped (streaming ``dropDuplicates`` on
-       submission_id), rules checked against the static directory ids and
-       appended to a checked-submissions table by the exactly-once file sink.
-       A rejection depends on the row alone, so the quarantine is final as
-       soon as a row arrives;
-    2. that table read as a stream, aggregated to the first valid add per
-       (facility, list, user) -- a stateful ``min`` in update mode -- kept in a
-       keyed table.  A late add with an earlier submission time simply becomes
-       the key's first add.
-
-    The verdicts are the checked rows joined with the first adds and the
-    stored shortlist keys, so no micro-batch rereads all submissions.
-    """
-    t = Tables(spark, folder)
+    """Verdicts of desk submissions, published and revised as they arrive."""
     base = scratch_path(spark, "stream-submission-verdicts")
-    raw = log_stream(spark, table_path(folder, "desk_submissions"), "desk_submissions")
-    checked_stream = rule_checked(raw.dropDuplicates(["submission_id"]), t.facility_directory)
-    checked_path = f"{base}/checked"
-    first = (
-        checked_stream.writeStream.format("parquet").option("path", checked_path)
-        .option("checkpointLocation", f"{base}/checkpoint-checked").outputMode("append")
-        .trigger(availableNow=True).start()
-    )
-    first.awaitTermination()
-    checked_schema = rule_checked(spark.createDataFrame([], SCHEMAS["desk_submissions"]), t.facility_directory).schema
-    first_schema = first_adds(spark.createDataFrame([], checked_schema)).schema
-    adds = maintain_keyed(
-        first_adds(spark.readStream.schema(checked_schema).parquet(checked_path)), ["facility_id", "shortlist_name",
-                                                                                   "user_email"],
-        f"{base}/first-adds", first_schema, f"{base}/checkpoint-first-adds",
-    )
-    adds.awaitTermination()
-    checked = spark.read.schema(checked_schema).parquet(checked_path)
-    first_rows = read_version(spark, f"{base}/first-adds", first_schema)
-    first_rows = spark.createDataFrame([], first_schema) if first_rows is None else first_rows
-    columns = list(SCHEMAS["desk_submissions"].fieldNames())
-    return with_verdicts(checked, first_rows, t.shortlists, columns).select("submission_id", "kind", "verdict", "reason")
-
-
-def quarantined_submissions(spark: SparkSession, checked_path: str) -> DataFrame:
-    """Rejected submissions with their reason from a checked-submissions table."""
-    return spark.read.parquet(checked_path).filter("_reason IS NOT NULL").withColumnRenamed("_reason", "reason")
+    start_submission_verdicts(spark, folder, table_path(folder, "desk_submissions"), base, f"{base}/checkpoint",
+                              every=None).awaitTermination()
+    return read_submission_verdicts(spark, base)

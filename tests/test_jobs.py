@@ -191,7 +191,46 @@ def test_a_restarted_stream_resumes_without_repeating_rows(spark, sf001, scratch
     streams.start(spark, "latest_overrides", log, out, ckpt, every=None).awaitTermination()  # restart, same paths
     from provena.streaming.snapshots import read_version
 
-    got = streams.latest_override_rows(read_version(spark, out, streams._schema_of(
-        spark, streams.in_force_updates, "trust_score_overrides")))
+    got = read_version(spark, out, streams._schema_of(
+        spark, streams.in_force_updates, "trust_score_overrides"))
     expected = ov.latest_override(spark, sf001)
     assert same_rows(got, expected)
+
+
+def _in_two_files(spark, folder, scratch, table, order):
+    """The table's rows as two files, the newest first, so that older rows arrive late."""
+    rows = read_table(spark, folder, table).orderBy(F.col(order).desc())
+    half = rows.count() // 2
+    return os.path.join(scratch, "log"), rows.limit(half), rows.offset(half)
+
+
+def test_effective_scores_go_on_after_a_restart(spark, sf0001, scratch):
+    log, first, second = _in_two_files(spark, sf0001, scratch, "trust_score_overrides", "created_at")
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    for part in (first, second):
+        part.write.mode("append").parquet(log)
+        streams.start_effective_scores(spark, sf0001, log, out, checkpoint, every=None).awaitTermination()
+    assert same_rows(streams.read_effective_scores(spark, out), overrides.effective_scores(spark, sf0001))
+
+
+def test_verdicts_are_revised_after_a_restart(spark, sf0001, scratch):
+    log, first, second = _in_two_files(spark, sf0001, scratch, "desk_submissions", "submitted_at")
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    for part in (first, second):
+        part.write.mode("append").parquet(log)
+        streams.start_submission_verdicts(spark, sf0001, log, out, checkpoint, every=None).awaitTermination()
+    expected = submissions.submission_verdicts(spark, sf0001)
+    assert same_rows(streams.read_submission_verdicts(spark, out), expected)
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "quarantine"))
+    assert rejected.count() == expected.filter("verdict = 'rejected'").count()
+
+
+def test_a_snapshot_that_stopped_while_files_became_visible_is_completed(spark, scratch):
+    out = os.path.join(scratch, "snap")
+    write_snapshot(spark.range(100).repartition(4), out, "monday")
+    rows = next(n for n in os.listdir(out) if n.startswith("_rows-"))
+    os.remove(os.path.join(out, "_SUCCESS"))
+    for name in [n for n in os.listdir(out) if n.startswith("part-")][:2]:  # as if these had not moved yet
+        os.rename(os.path.join(out, name), os.path.join(out, rows, name))
+    write_snapshot(spark.range(100), out, "monday")
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(100))

@@ -6,16 +6,12 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from provena.operators.components import min_label_components
+from provena.operators.components import chain_ends, min_label_components
 from provena.operators.core import latest_per_key
-from provena.operators.ranking import rank_within
+from provena.operators.ranking import before_each, rank_within
 
 
-import pytest
-
-
-@pytest.mark.parametrize("hot_rows", [100, 10_000_000])
-def test_rank_within_matches_window_with_hot_and_null_groups(spark, hot_rows):
+def test_rank_within_matches_window_with_hot_and_null_groups(spark):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -23,7 +19,7 @@ def test_rank_within_matches_window_with_hot_and_null_groups(spark, hot_rows):
         rows.append((group, rng.randint(0, 50), f"id{i:05d}"))
     df = spark.createDataFrame(rows, "g string, v int, id string").repartition(7)
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = {r.id: r.rn for r in rank_within(df, ["g"], order, "rn", hot_rows=hot_rows).collect()}
+    got = {r.id: r.rn for r in rank_within(df, ["g"], order, "rn").collect()}
     expected = {
         r.id: r.rn
         for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
@@ -31,6 +27,25 @@ def test_rank_within_matches_window_with_hot_and_null_groups(spark, hot_rows):
     assert got == expected
 
 
+def test_running_values_match_a_sequential_pass(spark):
+    rng = random.Random(8)
+    rows = [("hot" if i % 3 else rng.choice(["a", None]), i, rng.randint(-5, 5)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, at int, v int").repartition(7)
+    got = {r["at"]: (r.total, r.top) for r in before_each(
+        df, ["g"], [F.col("at")], sums={"total": F.col("v")}, greatest={"top": F.col("v")}).collect()}
+    seen = {}
+    for group, at, v in rows:
+        earlier = seen.setdefault(group, [])
+        assert got[at] == (sum(earlier), max(earlier, default=None))
+        earlier.append(v)
+
+
+def test_chains_end_where_following_them_ends(spark):
+    links = [(i, i - 1) for i in range(1, 300)] + [(i, 500) for i in range(501, 900)]
+    got = {r.a: r.b for r in chain_ends(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
+    assert got == {a: 0 if a < 300 else 500 for a, _ in links}
+
+
 def test_rank_within_without_groups_is_a_global_row_number(spark):
     df = spark.createDataFrame([(i % 17, f"k{i:04d}") for i in range(500)], "v int, id string").repartition(5)
     got = sorted((r.rn, r.id) for r in rank_within(df, [], [F.col("v").asc(), F.col("id").asc()], "rn").collect())

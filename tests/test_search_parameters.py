@@ -49,3 +49,13 @@ def test_no_state_means_every_facility(spark, sf0001):
     assert search.search_state(spark, sf0001, state=None).count() == everything
     assert search.search_state(spark, sf0001, state="").count() == everything
     assert 0 < search.search_state(spark, sf0001).count() < everything
+
+
+def test_pages_found_by_counting_are_those_of_a_full_sort(spark):
+    rows = [(f"id{i:05d}", None if i % 50 == 0 else "same" if i % 3 == 0 else f"n{i * 7919 % 1000}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "facility_id string, name string")
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[0]))
+    for page in (1, 6, 150, 301):
+        got = [(r.row_pos, r.facility_id) for r in search.page_of(df, page, at_hand=30).orderBy("row_pos").collect()]
+        first = (page - 1) * 20
+        assert got == [(first + i + 1, r[0]) for i, r in enumerate(ordered[first:first + 20])]
