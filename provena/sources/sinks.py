@@ -115,6 +115,13 @@ def write_snapshot(df: DataFrame, path: str, run_id: str) -> str:
     return path
 
 
+def finished_snapshots(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the snapshots in ``folder`` that are complete, in order of their names."""
+    fs, at, parent = _hadoop(spark, folder)
+    paths = [f.getPath() for f in fs.listStatus(parent) if f.isDirectory()]
+    return sorted(p.toString() for p in paths if fs.exists(at(p, "_SUCCESS")))
+
+
 def append_new_rows(spark: SparkSession, new_rows: DataFrame, log_path: str, key: str) -> DataFrame:
     """Append the rows of ``new_rows`` whose ``key`` is not yet stored at ``log_path``.
 
