@@ -17,8 +17,9 @@ import tiktoken
 #: How this family of tokenizers splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct words a task remembers before it starts anew.
-REMEMBERED = 300_000
+#: Distinct words a task remembers before it starts anew, and the characters of the longest.  Text without spaces is one
+#: word; it is encoded each time.
+REMEMBERED, LONGEST = 300_000, 48
 
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 
@@ -38,7 +39,9 @@ class BytePairEncoder(dict):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
+        self._cut = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
         symbols = _bytes_of_symbols()
         ranks = {bytes(symbols[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._encode = tiktoken.Encoding(
@@ -48,11 +51,18 @@ class BytePairEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = np.array(self._encode(word), "<u4").tobytes()
+        ids = np.array(self._encode(word), "<u4").tobytes()
+        if len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        """The ids of ``text``; markers of special tokens in it are ordinary text."""
+        """The ids of ``text``; a marker such as ``<|endoftext|>`` in it becomes its special token."""
+        if self._cut and self._cut.search(text):
+            return b"".join([self._special.get(part) or self._plain(part) for part in self._cut.split(text)])
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if _BLANK_BEFORE_SPACE.search(text):
             return np.array(self._encode(text), "<u4").tobytes()
         first, *rest = text.split(" ")

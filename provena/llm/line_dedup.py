@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from provena.sources.sinks import cut_lineage
 
 EDITS = 2
+#: A line of these alone is blank; lines may end in a carriage return.
+BLANKS = " \t\v\f\r"
 #: Shorter lines are only compared exactly: two edits can turn them into other words.
 SHORTEST = 20
 
@@ -24,7 +26,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` and ``line_key`` of every line that is not blank."""
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.trim("line") != "")
+        .where(F.btrim("line", F.lit(BLANKS)) != "")
         .withColumn("line_key", F.xxhash64("line"))
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provena.llm.bpe import encoder
-from provena.sources.sinks import scratch_path, write_snapshot
+from provena.sources.sinks import finished_snapshots, write_snapshot
 
 GROUP = ["source", "lang", "tokenizer"]
 
@@ -70,18 +70,13 @@ def commit(changes: DataFrame, tokenizers: dict[str, str], rollup: str, batch: s
 
 
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
-    """``documents`` and ``tokens`` by source, lang and tokenizer over all committed batches; emptied groups are left out."""
+    """``documents`` and ``tokens`` by source, lang and tokenizer over all committed batches; emptied groups are left out.
+
+    A batch that stopped before its end counts nothing until it is repeated.
+    """
     return (
-        spark.read.parquet(rollup)
+        spark.read.parquet(*finished_snapshots(spark, rollup))
         .groupBy(*GROUP)
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents <> 0 or tokens <> 0")
     )
-
-
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals after committing the whole ``documents`` table of ``folder`` as one batch of inserts."""
-    tokenizers = {"byte_bpe_50k": os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")}
-    rollup = scratch_path(spark, "token-totals")
-    commit(as_inserts(spark.read.parquet(f"{folder}/documents.parquet")), tokenizers, rollup, "documents")
-    return totals(spark, rollup)

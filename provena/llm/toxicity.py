@@ -33,8 +33,8 @@ FITTED_ON = 3_000
 BACKGROUND = 2_000
 #: A class's own words: seen in this many contexts, and this many times as common as in the other class.
 CONTEXTS, RATIO = 5, 30
-#: Words a task remembers before it starts anew.
-REMEMBERED = 500_000
+#: Words a task remembers before it starts anew, and the bytes of the longest; longer ones are compressed each time.
+REMEMBERED, LONGEST = 500_000, 64
 
 _CODES = random.Random(7)
 _WIDE = [_CODES.randbytes(4) for _ in range(256)]
@@ -76,7 +76,9 @@ class CompressionDistance(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         toxic, ordinary = (len(compress(_widened(word))) for compress in self._compress)
-        distance = self[word] = 1 - toxic / ordinary
+        distance = 1 - toxic / ordinary
+        if len(word) <= LONGEST:
+            self[word] = distance
         return distance
 
     def of(self, text: bytes) -> float:
@@ -144,15 +146,18 @@ def train(docs: DataFrame, labels: DataFrame, fitted_on: int = FITTED_ON) -> Tox
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
     (1 or 0; rows with null are left out).  Without rows of either class the
-    model finds nothing toxic.
+    model finds nothing toxic.  The rows are chosen by id alone; then only their
+    texts are fetched, one for each id.
     """
-    marks = labels.select("doc_id", "toxic").where("toxic in (0, 1)")
-    known = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marks, "doc_id")
-    classes = []
-    for toxic in (1, 0):
-        chosen = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted_on)
-        classes.append([r.text or b"" for r in chosen.select("text").collect()])
-    return ToxicityModel(*classes)
+    known = labels.select("doc_id", "toxic").where("toxic in (0, 1)").distinct().join(
+        docs.select("doc_id"), "doc_id", "left_semi")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    chosen = [known.where(F.col("toxic") == toxic).orderBy(*order).limit(fitted_on).collect() for toxic in (1, 0)]
+    ids = docs.sparkSession.createDataFrame([(r.doc_id,) for rows in chosen for r in rows], docs.select("doc_id").schema)
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
+        F.broadcast(ids.distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])  # 2 * fitted_on ids at most
+    found = {r.doc_id: r.text or b"" for r in texts.collect()}
+    return ToxicityModel(*([found[r.doc_id] for r in rows] for rows in chosen))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

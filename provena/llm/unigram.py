@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 #: A character without a piece costs this much more than the least likely piece.
 UNKNOWN = 10.0
-REMEMBERED = 300_000
+#: Words a task remembers before it starts anew, and the bytes of the longest.
+REMEMBERED, LONGEST = 300_000, 64
 _WORD = re.compile(r" *[^ ]+| +")
 
 
@@ -177,7 +178,11 @@ class UnigramEncoder(dict):
             self.clear()
             new = {w for words in split for w in words}
         self.learn(list(new))
-        return [b"".join([self[w] for w in words]) for words in split]
+        ids = [b"".join([self[w] for w in words]) for words in split]
+        for word in new:  # text without spaces is one word, too long to keep
+            if len(word) > LONGEST:
+                del self[word]
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``: markers become spaces, and the first one goes."""

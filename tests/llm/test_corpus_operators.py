@@ -23,11 +23,23 @@ MODEL = os.path.join(FILES, "piece_bpe_32k.model")
 TEXTS = ["", " ", "a  b", " a   b \n c ", "don't <|endoftext|> stop", "naïve 漢字 🙂  x", "tab\t \tend ", "x" * 3000]
 
 
+def test_text_without_spaces_is_not_remembered():
+    from provena.llm.bpe import BytePairEncoder
+
+    encode = BytePairEncoder(BPE)
+    for i in range(20):
+        encode.ids(chr(0x4E00 + i) * 5000 + " short")
+    distance = toxicity.CompressionDistance(b"a bad word " * 20, b"a good word " * 20)
+    distance.of(("漢" * 5000).encode())
+    pieces = unigram.UnigramEncoder(unigram.load_pieces(MODEL))
+    pieces.encode(["漢字" * 5000 + " short"])
+    assert max(sum(map(len, kept)) for kept in (encode, distance, pieces)) < 100
+
+
 def test_pieces_hold_the_ids_of_the_tokenizer_and_fill_sequences_without_gaps(spark):
     rows = made_up_documents() + [(1000 + i, t, "", "") for i, t in enumerate(TEXTS)]
     got = packing.pack(spark.createDataFrame(rows, SCHEMA).repartition(4), BPE).collect()
     tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
     expected = Counter()
     for doc, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
