@@ -38,6 +38,8 @@ SHARDS = 4
 LISTED = 2000
 #: Places in a table of counts (a byte each) or a map of kept phrases (a bit each), and those that travel in one row.
 PLACES, BLOCK = 1 << 26, 1 << 14
+#: Distinct counts that a task holds before they leave.
+HELD = 1_000_000
 #: Bytes of text of one language handled at once.
 SLICE_BYTES = 4 << 20
 
@@ -120,12 +122,35 @@ def _counted(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.
          pa.array(counts.astype(np.int64))], schema=_COUNTS)
 
 
+def _summed(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of a task's slices, added up phrase by phrase before they leave the task."""
+    held, rows = [], 0
+    for batch in counts:
+        held.append(pa.Table.from_batches([batch]))
+        rows += len(batch)
+        if rows > 2 * HELD:
+            held = [_added(held)]
+            rows = len(held[0])
+            if rows > HELD:
+                yield from held[0].to_batches()
+                held, rows = [], 0
+    if held:
+        yield from _added(held).to_batches()
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(["lang", "phrase", "size"]).aggregate([("f", "sum")])
+    return sums.rename_columns(["lang", "phrase", "size", "f"]).cast(_COUNTS)
+
+
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, texts in _by_language(batches):
-        words = tokens_of(texts, BLANK, STOP).words
-        counts = words.value_counts()
-        yield _counted(lang, counts.field("values").cast(pa.binary()).cast(pa.string()), 1,
-                       counts.field("counts").to_numpy())
+    def slices() -> Iterator[pa.RecordBatch]:
+        for lang, texts in _by_language(batches):
+            counts = tokens_of(texts, BLANK, STOP).words.value_counts()
+            yield _counted(lang, counts.field("values").cast(pa.binary()).cast(pa.string()), 1,
+                           counts.field("counts").to_numpy())
+
+    yield from _summed(slices())
 
 
 class Table:
@@ -190,14 +215,14 @@ def _kept(support: int) -> Callable:
 def _count(frequent, candidates) -> Callable:
     """A task's work in the third pass: counts of all phrases that some shard proposed."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             phrases = Phrases(lang, texts)
             for size, begins, counts, keys in phrases.of_size(frequent.value):
                 kept = _marked(candidates.value, keys)
                 yield _counted(lang, phrases.texts_of(begins[kept], size), size, counts[kept])
 
-    return run
+    return lambda batches: _summed(slices(batches))
 
 
 def _shared_map(tables: DataFrame, support: int):

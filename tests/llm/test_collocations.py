@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from provena.llm import collocations as collocations_module
 from provena.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string, f string"
@@ -60,6 +64,17 @@ def test_phrases_equal_plain_counting(spark):
         assert found(spark, docs, parts, support=support, listed=listed) == expected(docs, support, listed)
 
 
+def test_counts_that_leave_a_task_early_add_up(monkeypatch):
+    batches = [collocations_module._counted("en", pa.array([f"p{i % 7}", f"q{i}"]), 1, np.array([1, 2])) for i in range(50)]
+    for held in (3, 20, 1000):
+        monkeypatch.setattr(collocations_module, "HELD", held)
+        total = Counter()
+        for batch in collocations_module._summed(batches):
+            for row in batch.to_pylist():
+                total[row["phrase"]] += row["f"]
+        assert total == Counter({f"q{i}": 2 for i in range(50)}) + Counter(f"p{i % 7}" for i in range(50))
+
+
 def test_many_shards_lose_nothing(spark):
     docs = made_up(2, 120)
     assert found(spark, docs, 60, support=4) == expected(docs, 4, 2000)
