@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from provena.functions import presence as P
 from provena.operators.core import with_zero_default
 from provena.plans.overrides import with_effective
-from provena.plans.scorecard import BREAKDOWN, SIGNALS, facilities, with_counts, with_score
+from provena.plans.scorecard import BREAKDOWN, facilities, signalled, with_counts, with_score
 from provena.sources.tables import Tables
 
 PREVIEW_NAMES = 5
@@ -256,8 +256,8 @@ def with_missing(df: DataFrame) -> DataFrame:
 def missing_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Which scored fields each facility lacks, how many, and the description conflict."""
     t = Tables(spark, folder)
-    df = with_counts(facilities(t.facility_directory), t.facility_equipment, t.facility_specialties)
-    return with_missing(df).selectExpr("facility_id", "missing", "missing_count", f"{SIGNALS['conflict']} AS conflict")
+    df = with_counts(signalled(t.facility_directory), t.facility_equipment, t.facility_specialties)
+    return with_missing(df).select("facility_id", "missing", "missing_count", "conflict")
 
 
 COMPARE_METRICS = [

@@ -15,6 +15,8 @@ from provena.functions.dates import utc_date
 from provena.operators.core import one_per_key
 from provena.operators.ranking import before_each
 from provena.plans.curation import first_listing, listed_facilities
+from provena.plans.intake import COMPARED_FIELDS, as_directory_rows, newest_records
+from provena.plans.scorecard import facilities, with_score
 from provena.plans.submissions import SHORTLIST_KEY, verdicts_of
 from provena.sources.tables import Tables
 
@@ -88,6 +90,39 @@ def user_agreement(overrides: DataFrame) -> DataFrame:
         "CAST(same_direction AS DOUBLE) / nullif(later_moves, 0) AS agreement")
 
 
+def record_versions(t: Tables) -> DataFrame:
+    """Every state of a facility's record: the directory row, then its source records in order of delivery.
+
+    ``previous`` holds the fields of the version before, NULL for the first.
+    """
+    stored = facilities(t.facility_directory).select("*", F.lit("directory").alias("source"))
+    records = newest_records(t.facility_intake, ["unique_id", "ingested_at"])  # one for each moment of delivery
+    versions = stored.unionByName(as_directory_rows(records).withColumn("source", F.lit("intake")))
+    order = [F.col("source"), F.col("loaded_at")]
+    return before_each(versions, ["facility_id"], order, sums={"earlier": F.lit(1)},
+                       greatest={"previous": F.struct("source", "loaded_at", *COMPARED_FIELDS)})
+
+
+def _scored_version(fields: DataFrame) -> DataFrame:
+    """Score and band of record fields; child lists don't change the score, which only asks for their counts."""
+    return with_score(fields.withColumns({"equipment_count": F.lit(0), "specialty_count": F.lit(0)}))
+
+
+def record_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every record, the fields that changed, and what that did to the trust score."""
+    versions = record_versions(Tables(spark, folder))
+    changed = ", ".join(f"CASE WHEN NOT ({c} <=> previous.{c}) THEN '{c}' END" for c in COMPARED_FIELDS)
+    now = _scored_version(versions).selectExpr(
+        "facility_id", "CAST(earlier + 1 AS INT) AS version", "source", "loaded_at AS recorded_at", "trust_score",
+        "trust_band", f"CASE WHEN earlier > 0 THEN array_compact(array({changed})) END AS changed_fields", "previous")
+    before = _scored_version(now.selectExpr(
+        *[c for c in now.columns if c not in ("previous", "trust_score", "trust_band", "source")],
+        "struct(source, trust_score, trust_band) AS now", *[f"previous.{c}" for c in COMPARED_FIELDS]))
+    return before.selectExpr(
+        "facility_id", "version", "now.source", "recorded_at", "now.trust_score", "now.trust_band", "changed_fields",
+        "CASE WHEN version > 1 THEN round(now.trust_score - trust_score, 1) END AS score_change")
+
+
 # ---- queries -------------------------------------------------------------------------------
 
 

@@ -58,3 +58,43 @@ SELECT user_email, shortlist_name, CAST(timezone('UTC', ts) AS DATE) AS day,
   CAST(sum(listed) AS BIGINT) AS added, CAST(sum(1 - listed) AS BIGINT) AS removed
 FROM w WHERE listed <> before GROUP BY ALL
 """
+
+_FIELDS = ["name", "address_city", "address_state", "address_country", "facility_type", "capacity_beds", "number_doctors",
+           "phone_numbers", "email", "official_website", "recency_of_page_update", "follower_count", "post_count",
+           "description"]
+_PREVIOUS = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in _FIELDS)
+_CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in _FIELDS)
+
+RECORD_SCORE_HISTORY = """
+WITH i AS (
+  SELECT * FROM facility_intake
+  QUALIFY row_number() OVER (PARTITION BY unique_id, ingested_at ORDER BY name DESC NULLS LAST, description DESC NULLS LAST) = 1
+),
+v AS (
+  SELECT DISTINCT 'directory' AS source, * FROM facility_directory
+  UNION ALL SELECT 'intake', unique_id, name, address_city, address_stateOrRegion, address_country, facilityTypeId, capacity,
+    numberDoctors, phone_numbers, email, websites, recency_of_page_update, engagement_metrics_n_followers,
+    post_metrics_post_count, description, ingested_at FROM i
+),
+s AS (
+  SELECT *, (2 * (20 * ((capacity_beds IS NOT NULL)::INT + (number_doctors IS NOT NULL)::INT + 2
+      + (phone_numbers IS NOT NULL AND len(phone_numbers) > 0)::INT
+      + (email IS NOT NULL AND email NOT IN ('', 'null', 'None'))::INT)
+    + 36 * (official_website IS NOT NULL AND official_website <> '')::INT
+    + 27 * (phone_numbers IS NOT NULL AND len(phone_numbers) > 0)::INT
+    + 27 * (recency_of_page_update IS NOT NULL AND recency_of_page_update <> '')::INT
+    + CASE WHEN coalesce(capacity_beds > 200 AND (contains(lower(description), 'small') OR contains(lower(description), 'clinic')), false) THEN 42 ELSE 60 END
+    + 15 * (follower_count IS NOT NULL AND follower_count <> 0)::INT
+    + 15 * (post_count IS NOT NULL AND post_count <> 0)::INT) + 3) // 6 AS tenths
+  FROM v
+),
+p AS (
+  SELECT *, row_number() OVER w AS version, lag(tenths) OVER w AS old_tenths, """ + _PREVIOUS + """
+  FROM s WINDOW w AS (PARTITION BY facility_id ORDER BY source, loaded_at)
+)
+SELECT facility_id, CAST(version AS INTEGER) AS version, source, loaded_at AS recorded_at, tenths / 10.0 AS trust_score,
+  CASE WHEN tenths >= 80 THEN 'HIGH' WHEN tenths >= 50 THEN 'MODERATE' ELSE 'LOW' END AS trust_band,
+  CASE WHEN version > 1 THEN list_filter([""" + _CHANGED + """], lambda c: c IS NOT NULL) END AS changed_fields,
+  (tenths - old_tenths) / 10.0 AS score_change
+FROM p
+"""

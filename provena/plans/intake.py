@@ -48,14 +48,14 @@ COMPARED_FIELDS = [dst for _, dst in RENAMES if dst not in ("facility_id", "load
 CHILD_LISTS = [("equipment", "equipment"), ("specialties", "specialty")]
 
 
-def newest_records(intake: DataFrame) -> DataFrame:
-    """The newest raw record per unique_id: latest ingested_at, then greatest name, description and other columns.
+def newest_records(intake: DataFrame, key: str | list[str] = "unique_id") -> DataFrame:
+    """The newest raw record per ``key``: latest ingested_at, then greatest name, description and other columns.
 
     The order is total but for equal rows, so every plan and every run picks the same record.
     """
     first = ["ingested_at", "name", "description"]
     others = [c for c in intake.columns if c not in {*first, "unique_id"}]  # in the table's column order
-    return latest_per_key(intake, "unique_id", [F.col(c).desc_nulls_last() for c in first + others])
+    return latest_per_key(intake, key, [F.col(c).desc_nulls_last() for c in first + others])
 
 
 def as_directory_rows(records: DataFrame) -> DataFrame:

@@ -38,13 +38,12 @@ def name_key(c: str) -> str:
 
 def conflict_report(spark: SparkSession, folder: str) -> DataFrame:
     """Facilities whose description says small or clinic while claiming over 200 beds, with the trigger."""
-    fac = facilities(Tables(spark, folder).facility_directory)
-    flagged = fac.filter(SIGNALS["conflict"])
-    return flagged.selectExpr(
+    flagged = Tables(spark, folder).facility_directory.filter(SIGNALS["conflict"])
+    return facilities(flagged.selectExpr(  # repeated rows are equal, so the description can go before they do
         "facility_id", "name", "address_state", "capacity_beds",
         "CASE WHEN contains(lower(description), 'small') AND contains(lower(description), 'clinic') THEN 'both'"
         " WHEN contains(lower(description), 'small') THEN 'small' ELSE 'clinic' END AS trigger",
-    )
+    ))
 
 
 def band_counts_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +147,20 @@ def specialty_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _catalog(t, t.facility_specialties, "specialty_name", "specialty")
 
 
+def specialty_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and specialty: facilities that offer it, those with high confidence, and the best-scored one."""
+    t = Tables(spark, folder)
+    offered = t.facility_specialties.filter("facility_id IS NOT NULL").selectExpr(
+        "facility_id", f"{name_key('specialty_name')} AS specialty").filter("specialty <> ''").distinct()
+    fac = effective(t).selectExpr("facility_id", f"{name_key('address_state')} AS state", "effective_score",
+                                  "effective_band").filter("state <> ''")
+    return offered.join(fac, "facility_id").groupBy("state", "specialty").agg(
+        F.count(F.lit(1)).alias("facilities"), F.count_if(F.col("effective_band") == "HIGH").alias("high_confidence"),
+        F.min(F.struct(-F.col("effective_score"), "facility_id")).alias("best"),
+    ).selectExpr("state", "specialty", "facilities", "high_confidence", "best.facility_id AS best_facility_id",
+                 "-best.col1 AS best_score")
+
+
 def approx_facilities_per_specialty(spark: SparkSession, folder: str) -> DataFrame:
     """Specialty catalog with a sketch-based distinct facility count, for very large directories."""
     t = Tables(spark, folder)

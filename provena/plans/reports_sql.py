@@ -107,3 +107,11 @@ SELECT CAST(row_number() OVER (ORDER BY effective_score ASC, missing_count DESC,
   facility_id, effective_score, conflict, missing_count, reasons
 FROM c
 """
+
+SPECIALTY_COVERAGE = EFFECTIVE + """,
+sp AS (SELECT DISTINCT facility_id, """ + KEY.format(c="specialty_name") + """ AS specialty FROM facility_specialties),
+st AS (SELECT facility_id, effective_score, effective_band, """ + KEY.format(c="address_state") + """ AS state FROM eff2)
+SELECT state, specialty, count(*) AS facilities, count(CASE WHEN effective_band = 'HIGH' THEN 1 END) AS high_confidence,
+  first(facility_id ORDER BY effective_score DESC, facility_id) AS best_facility_id, max(effective_score) AS best_score
+FROM sp JOIN st USING (facility_id) WHERE specialty <> '' AND state <> '' GROUP BY state, specialty
+"""
