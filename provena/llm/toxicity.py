@@ -160,19 +160,19 @@ def train(docs: DataFrame, labels: DataFrame, fitted_on: int = FITTED_ON) -> Tox
     return ToxicityModel(*([found[r.doc_id] for r in rows] for rows in chosen))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` plus ``toxicity`` (0 to 1, toxic from 0.5 on) of the whole text; a null text scores as an empty one."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:
+    """``docs`` plus the column ``score`` (0 to 1, toxic from 0.5 on) of the whole text; a null text scores as an empty one."""
     at = docs.columns.index(text)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distance = CompressionDistance(*model.dictionaries)
         for batch in batches:
             found = [model.score(distance.of((t or "").encode())) for t in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "toxicity"]
+                [*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, score]
             )
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(scores, StructType([*docs.schema.fields, StructField(score, DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -277,3 +277,14 @@ def test_empty_tables(spark):
     assert line_dedup.repeated_lines(docs).count() == 0
     assert vector_dedup.similar_vectors(
         spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, scratch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    schema = "doc_id long, text string, n_chars long, toxicity string, shared string, row_id string"
+    rows = [(i, f"A made-up text number {i} on nothing at all", 40, "t", "s", f"r{i}") for i in (1, 2, 2)]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.columns == [c.split()[0] for c in schema.split(", ")]
+    assert {(r.toxicity, r.shared, r.row_id) for r in docs.collect()} <= {("t", "s", "r1"), ("t", "s", "r2")}
