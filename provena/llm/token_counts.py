@@ -9,7 +9,6 @@ the batch's id; committing the same batch twice leaves one copy.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
