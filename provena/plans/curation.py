@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from provena.functions import presence as P
 from provena.functions import scoring as S
-from provena.operators.core import latest_per_key, one_per_key
+from provena.operators.core import latest_per_key, one_per_key, with_zero_default
 from provena.operators.ranking import rank_within
 from provena.plans.detail import note_stats
 from provena.plans.overrides import effective, effective_of, in_force
@@ -260,25 +260,27 @@ def decisions_overdue(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT
 # ---- summaries -----------------------------------------------------------------------------
 
 
-def action_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per facility: notes, score in force, lists holding it and open decisions."""
-    t = Tables(spark, folder)
-    eff = effective(t).select("facility_id", "effective_score", "score_source")
+def actions_per_facility(t: Tables) -> DataFrame:
+    """Every scored facility with its effective score, notes, lists that hold it and open decisions."""
     lists = t.shortlists.select("facility_id", "user_email", "shortlist_name").distinct().groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("shortlist_count")
     )
     open_dec = current_decisions(t.review_decisions).filter(IS_OPEN).groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("open_decisions")
     )
-    df = (
-        eff.join(note_stats(t.user_notes).select("facility_id", "note_count"), "facility_id", "left")
+    return with_zero_default(
+        effective(t)
+        .join(note_stats(t.user_notes).select("facility_id", "note_count"), "facility_id", "left")
         .join(lists, "facility_id", "left")
-        .join(open_dec, "facility_id", "left")
+        .join(open_dec, "facility_id", "left"),
+        "note_count", "shortlist_count", "open_decisions",
     )
-    return df.selectExpr(
-        "facility_id", "coalesce(note_count, CAST(0 AS BIGINT)) AS note_count", "effective_score", "score_source",
-        "coalesce(shortlist_count, CAST(0 AS BIGINT)) AS shortlist_count",
-        "coalesce(open_decisions, CAST(0 AS BIGINT)) AS open_decisions",
+
+
+def action_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per facility: notes, score in force, lists holding it and open decisions."""
+    return actions_per_facility(Tables(spark, folder)).select(
+        "facility_id", "note_count", "effective_score", "score_source", "shortlist_count", "open_decisions"
     )
 
 

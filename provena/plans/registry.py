@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from provena.streaming import jobs as streams
 
-from provena.plans import clusters, evidence, history, history_sql, merging, merging_sql, model, names, names_sql, replay, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
+from provena.plans import clusters, evidence, history, history_sql, merging, merging_sql, model, names, names_sql, refresh, replay, reports, reports_sql, intake, intake_sql, submissions, submissions_sql, curation, curation_sql, detail, detail_sql, overrides, overrides_sql, scorecard, scorecard_sql, search, search_sql
 
 QUERIES = {
     "equipment_counts": (scorecard.equipment_counts, scorecard_sql.EQUIPMENT_COUNTS),
@@ -106,5 +106,6 @@ QUERIES = {
     "record_score_history": (history.record_score_history, history_sql.RECORD_SCORE_HISTORY),
     "specialty_coverage": (reports.specialty_coverage, reports_sql.SPECIALTY_COVERAGE),
     "standardize_names": (names.standardize_names, names_sql.STANDARDIZE_NAMES),
+    "refresh_desk": (refresh.refresh_desk, None),
     "stale_overrides": (overrides.stale_overrides, overrides_sql.STALE_OVERRIDES),
 }

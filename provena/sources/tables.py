@@ -165,13 +165,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).user_notes``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, folder).user_notes``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables named in ``moved`` are read from the folders given there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, moved: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.moved = moved or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.moved.get(name, self.folder), name)
