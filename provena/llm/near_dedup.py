@@ -9,10 +9,11 @@ through links.
 2. *Chosen paths.*  Each of ``TREES`` independent trees sends a set down by one
    of its minwise tokens, so two sets stay together with a probability equal to
    their similarity.  Small nodes are compared exhaustively.  In a large node
-   everything is compared with one pivot: sets close to the pivot leave (all
-   their partners are tied to the pivot too), the others branch again by tokens
-   that the path itself chooses.  A pair of similarity 0.75 escapes all trees
-   with a probability below 1e-6.  This yields candidate groups.
+   everything is compared with one pivot: sets close to the pivot leave (what
+   can be their partner is tied to the pivot too), the others branch again by tokens
+   that the path itself chooses.  A pair of similarity 0.75 escapes nodes that
+   are compared exhaustively with a probability of 7e-5, nearly all of it from
+   the sketches; one of 0.8 with 1e-7.  This yields candidate groups.
 3. *Full sets.*  Only members of candidate groups are read again.  Each full
    set is compared with its group's pivot.  By the triangle inequality of the
    Jaccard distance most members are settled by that one comparison; the rest
@@ -44,8 +45,10 @@ NODE = 4096
 #: Sets of one part in the exhaustive comparison of full sets.
 BLOCK = 64
 
-#: Shares of equal sketch bytes: candidates within a node, ties to a pivot, and close enough to leave with it.
-CANDIDATE, TIED, CLOSE = 0.6, 0.4, 0.72
+#: Shares of equal sketch bytes: candidates within a node, and close enough to a pivot to leave with it.
+CANDIDATE, CLOSE = 0.6, 0.72
+#: A partner of a leaving set is at most this much less similar to the pivot: 0.25, and 0.22 for the sketches' errors.
+REACH = 0.47
 
 _rng = np.random.default_rng(5)
 _ORDER = _rng.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -174,8 +177,11 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _hub_rows(out)
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """(set_id, hub) rows whose connected components hold every pair of similar sets together."""
+def candidate_links(sets: DataFrame, node: int = NODE) -> DataFrame:
+    """(set_id, hub) rows whose connected components hold every pair of similar sets together.
+
+    Nodes up to ``node`` sets are compared exhaustively.
+    """
     nodes = sets.select("set_id", F.posexplode(F.slice("tokens", 1, TREES))).select(
         F.xxhash64("pos", "col").alias("path"), "set_id"
     )
@@ -183,14 +189,14 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     while True:
         sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("pivot")).where("n > 1")
         members = cut_lineage(nodes.join(sizes, "path"), "nodes")
-        small = members.where(F.col("n") <= NODE).join(sets, "set_id")
+        small = members.where(F.col("n") <= node).join(sets, "set_id")
         found.append(
             small.groupBy("path")
             .agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
             .select("members")
             .mapInArrow(_compare_nodes, "set_id long, hub long")
         )
-        large = members.where(F.col("n") > NODE)
+        large = members.where(F.col("n") > node)
         if large.isEmpty():
             return cut_lineage(_union(found).distinct(), "candidates")
         pivots = large.select("pivot").distinct().join(
@@ -203,7 +209,11 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             .mapInArrow(_nearness, "path long, set_id long, pivot long, tokens array<int>, near double"),
             "large-nodes",
         )
-        found.append(large.where(F.col("near") >= TIED).select("set_id", F.col("pivot").alias("hub")))
+        # The pivot itself always leaves.  Where nothing else does, only its own partners are tied to it.
+        leaving = large.where(F.col("near") >= CLOSE).groupBy("path").agg(F.min("near").alias("least"))
+        found.append(
+            large.join(leaving, "path").where(F.col("near") >= F.col("least") - REACH).select("set_id", F.col("pivot").alias("hub"))
+        )
         # The path itself chooses the next tokens: four for every three nodes, so that nodes whose sets are
         # less similar than 3/4 shrink, while similar pairs keep their chance to stay together.
         branches = F.when(F.pmod(F.xxhash64("path"), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1)))
@@ -278,14 +288,15 @@ def confirmed_links(full: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", node: int = NODE) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
     ``component_id`` is the smallest id reachable through links, ``kept`` marks
     the document that has it.  A null or blank text has an empty set and links
     with nothing.  Repeated rows stay repeated and get equal values; rows
     without an id join groups by an equal set only and never name them.
-    Other columns of ``docs`` are not read.
+    Other columns of ``docs`` are not read.  ``node`` is the number of sets that
+    one task compares all with all.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     records = cut_lineage(
@@ -297,7 +308,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")),
         "distinct-sets",
     )
-    groups = min_label_components(candidate_links(sets.drop("doc_id")), "set_id", "hub")
+    groups = min_label_components(candidate_links(sets.drop("doc_id"), node), "set_id", "hub")
     wanted = groups.join(sets.select("set_id", "doc_id"), "set_id")
     full = cut_lineage(
         docs.join(wanted, "doc_id").mapInArrow(_full_sets, "set_id long, component long, shingles array<long>"),

@@ -1,6 +1,7 @@
 """Exact, near and substring dedup against brute-force versions over small made-up documents."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -46,8 +47,8 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
-def test_near_duplicate_groups(docs, rows):
-    known = [(i, shingles(t)) for i, t, *_ in rows if i is not None]
+def components(known):
+    """The smallest id that each of the (id, shingle set) pairs reaches."""
     parent = {i: i for i, _ in known}
 
     def root(i):
@@ -60,9 +61,15 @@ def test_near_duplicate_groups(docs, rows):
             if i < j and a and b and 100 * len(a & b) >= 75 * len(a | b):
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
+    return {i: root(i) for i, _ in known}
+
+
+def test_near_duplicate_groups(docs, rows):
+    known = [(i, shingles(t)) for i, t, *_ in rows if i is not None]
+    first = components(known)
     got = near_duplicate_groups(docs).where("doc_id is not null").collect()
     assert len(got) == len(known)
-    expected = {i: (len(s), root(i), root(i) == i) for i, s in known}
+    expected = {i: (len(s), first[i], first[i] == i) for i, s in known}
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
 
 
@@ -75,6 +82,20 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert all(r.component_id == r.doc_id for r in got if r.doc_id >= 700)
 
 
+def test_no_link_is_lost_in_nodes_too_large_to_compare_exhaustively(spark):
+    """Shortened and edited copies: some are close to a pivot while their partners are not."""
+    rng, rows = random.Random(3), []
+    for _ in range(12):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+        for _ in range(40):
+            words = base[rng.choice([0, 0, rng.randint(0, 60)]) : rng.choice([150, rng.randint(90, 150)])]
+            for _ in range(rng.randint(0, 6)):
+                words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(words), "", ""))
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(4), node=8).collect()
+    assert {r.doc_id: r.component_id for r in got} == components([(i, shingles(t)) for i, t, *_ in rows])
+
+
 def test_loose_chain_is_followed_to_its_end(spark):
     """Each text shares four fifths with the next one; the ends share nothing."""
     rows = [(i, " ".join(f"c{k}" for k in range(i * 12, i * 12 + 124)), "", "") for i in range(100)]
