@@ -73,9 +73,12 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     return path
 
 
-def _cuts(spark: SparkSession, path: str) -> DataFrame:
-    """Every stretch between two version lines: ``file``, ``block``, its order ``n`` and its ``content``."""
-    return (
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """Every stretch between two version lines: ``file``, ``block``, its order ``n`` and its ``content``.
+
+    They are stored, because the order numbers depend on how a scan is split and would differ in a second one.
+    """
+    return cut_lineage(
         spark.read.option("lineSep", VERSION)
         .text(path)
         .select(
@@ -83,7 +86,8 @@ def _cuts(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("n"),
             F.col("value").alias("content"),
-        )
+        ),
+        "archive-stretches",
     )
 
 
@@ -101,14 +105,14 @@ def _measured(rows: DataFrame) -> DataFrame:
     ).drop("payload")
 
 
-def candidate_records(spark: SparkSession, path: str) -> DataFrame:
-    """All stretches with ``start``, ``end`` and ``next``, measured as if each were a whole record.
+def candidate_records(stretches: DataFrame) -> DataFrame:
+    """All ``stretches`` with ``start``, ``end`` and ``next``, measured as if each were a whole record.
 
     ``start`` is the offset in the (uncompressed) file, ``next`` where the header
     says that the following record starts; null without a whole header.  The
     contents stay behind, so what follows moves a few numbers per record.
     """
-    cuts = _cuts(spark, path).withColumns(_parsed()).withColumn("bytes", F.octet_length("content").cast("long"))
+    cuts = stretches.withColumns(_parsed()).withColumn("bytes", F.octet_length("content").cast("long"))
     length = F.regexp_extract("header", r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("long")
     whole = F.octet_length("header") < F.col("bytes")
     record = F.when(whole, F.octet_length("header") + len(END) + length + len(END))
@@ -154,13 +158,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     it), ``payload_bytes`` and ``payload_sha256`` of what is stored (nothing for a
     revisit), and ``file`` and ``start``, by which ``payloads`` finds the content.
     """
-    cuts = cut_lineage(candidate_records(spark, path).where("start >= 0"), "candidates")
+    stretches = _stretches(spark, path)
+    cuts = cut_lineage(candidate_records(stretches).where("start >= 0"), "candidates")
     records = cuts.join(reachable(cuts), ["file", "start"])
     split = records.where("next > end")
     columns = ["file", "start", "header", "payload_bytes", "payload_sha256"]
     found = records.where("next <= end").select(columns)
     if not split.isEmpty():
-        found = found.union(_measured(_joined(spark, path, cuts, split)).select(columns))
+        found = found.union(_measured(_joined(stretches, cuts, split)).select(columns))
     page = lambda name: F.regexp_extract("header", rf"(?:^|\r\n){name}: <urn:page:(-?\d+)>", 1).try_cast("long")
     return found.select(
         page("WARC-Record-ID").alias("page_id"),
@@ -174,14 +179,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _joined(spark: SparkSession, path: str, cuts: DataFrame, records: DataFrame) -> DataFrame:
+def _joined(stretches: DataFrame, cuts: DataFrame, records: DataFrame) -> DataFrame:
     """``file``, ``start``, ``header`` and ``payload`` of ``records``, put together from all their stretches."""
-    owners = records.select("file", F.col("start").alias("record"), F.col("next").alias("until"))
-    parts = cuts.select("file", "start", "n").join(owners, "file").where("start >= record and start < until")
+    owners = records.select("file", "start", F.struct("start", "next").alias("record"))
+    # a stretch belongs to the last record that starts at or before it, unless that one has ended
+    latest = F.last("record", ignorenulls=True).over(Window.partitionBy("file").orderBy("start"))
+    parts = (
+        cuts.select("file", "start", "n")
+        .join(owners, ["file", "start"], "left")
+        .withColumn("record", latest)
+        .where("start < record.next")
+    )
     pieces = F.sort_array(F.collect_list(F.struct("start", "content")))
     return (
-        parts.join(_cuts(spark, path).select("n", "content"), "n")
-        .groupBy("file", F.col("record").alias("start"))
+        parts.join(stretches.select("n", "content"), "n")
+        .groupBy("file", F.col("record.start").alias("start"))
         .agg(F.array_join(F.transform(pieces, lambda p: p.content), VERSION).alias("content"))
         .withColumns(_parsed())
         .drop("content")
@@ -190,9 +202,10 @@ def _joined(spark: SparkSession, path: str, cuts: DataFrame, records: DataFrame)
 
 def payloads(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``start`` and stored ``payload`` of every true record of the archives in ``path``."""
-    cuts = cut_lineage(candidate_records(spark, path).where("start >= 0"), "candidates")
+    stretches = _stretches(spark, path)
+    cuts = cut_lineage(candidate_records(stretches).where("start >= 0"), "candidates")
     records = cuts.join(reachable(cuts), ["file", "start"])
-    return _joined(spark, path, cuts, records).select("file", "start", "payload")
+    return _joined(stretches, cuts, records).select("file", "start", "payload")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

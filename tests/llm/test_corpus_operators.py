@@ -159,6 +159,8 @@ def test_archives_give_back_every_payload(spark, scratch):
             assert (got[i].record_type, got[i].refers_to) == ("response", None)
             assert (got[i].payload_bytes, got[i].payload_sha256) == (len(data), got[i].digest)
             assert contents[got[i].file, got[i].start] == (h or "")
+    nothing = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.read_archives(spark, warc.write_archives(nothing, os.path.join(scratch, "b"))).count() == 0
 
 
 def test_pieces_equal_those_of_the_library_and_decode_to_the_text(spark, tmp_path):
