@@ -5,18 +5,20 @@ So the work is done in passes over the texts:
 
 1. Words are counted.  A phrase can only be frequent if all its words are.
 2. Each shard is mined completely: all its phrases of frequent words are counted, and those that reach the lowered
-   support are kept.  A shard is a fixed part of the input's partitions, so the whole cluster mines it, and the lowered
-   support doesn't fall as the corpus grows.  Counts are kept by hash in tables of a fixed size, which tasks add up.
-3. The union of what the shards kept is counted exactly, over all texts.
-
-What is broadcast, and what a task holds, is the same for every corpus.  Phrases that share a place in a table only add
-candidates, which their exact counts then drop; in a very large corpus there are many, and the last pass does most of the
-work, as one grouped count.
+   support in a shard, and the whole support in all shards together, are kept.  A shard is a fixed part of the input's
+   partitions, so the whole cluster mines it, and the lowered support doesn't fall as the corpus grows.  Phrases are
+   counted by 40 bits of their hash, about three bytes each when they leave a task.
+3. What was kept is counted exactly, over all texts.
+
+What a task holds is the same for every corpus.  The map of kept phrases is broadcast; it has 32 to 64 bits for each of
+them, so that it stays as selective in a large corpus as in a small one.  Phrases that share a hash or a place in the map
+only add candidates, which their exact counts then drop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -36,10 +38,12 @@ SUPPORT, LONGEST = 30, 4
 SHARDS = 4
 #: Phrases listed for each language.
 LISTED = 2000
-#: Places in a table of counts (a byte each) or a map of kept phrases (a bit each), and those that travel in one row.
-PLACES, BLOCK = 1 << 26, 1 << 14
-#: Distinct counts that a task holds before they leave.
-HELD = 1_000_000
+#: Bits of a hash by which phrases are counted before they are known to be frequent, and those that name a block.
+KEY_BITS, BLOCK_BITS = 40, 12
+#: Bits in a map of kept phrases: at least so many in all, and for each phrase.
+MAP_BITS, BITS_EACH = 1 << 20, 32
+#: Distinct counts that a task holds before they leave, by phrase and by hash.
+HELD, HELD_HASHES = 1_000_000, 4_000_000
 #: Bytes of text of one language handled at once.
 SLICE_BYTES = 4 << 20
 
@@ -47,8 +51,7 @@ BLANK = bytes_in((0x20, 0x20), (0x09, 0x09))
 STOP = bytes_in(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
-_TABLE = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("counts", pa.binary())])
-_MAP = pa.schema([("block", pa.int32()), ("bits", pa.binary())])
+_BLOCK = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n", pa.int32()), ("counts", pa.binary())])
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -72,12 +75,12 @@ def _hashes(words: pa.Array, lang: str) -> np.ndarray:
     return mix(np.asarray(values, np.uint64) + pd.util.hash_array(np.array([lang], object))[0])
 
 
-def _place(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - KEY_BITS)
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = _place(hashes)
+    at = (_keys(hashes) & np.uint64(8 * len(bits) - 1)).astype(np.int64)
     return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
 
 
@@ -153,61 +156,101 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _summed(slices())
 
 
-class Table:
-    """Counts by hash, 255 at most; never less than those of any one phrase."""
+def _sums(ordered: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of ``ordered``, which is not empty, each with the sum of its counts."""
+    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    return ordered[first], np.add.reduceat(counts, first, dtype=np.int64)
+
+
+def _with_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys with their counts (255 at most) in the last byte, which sort much faster than pairs."""
+    return keys << np.uint64(8) | np.minimum(counts, 255).astype(np.uint64)
+
+
+def _ordered(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    both = np.sort(np.concatenate(held))
+    return both >> np.uint64(8), (both & np.uint64(255)).astype(np.uint8)
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ordered keys of a block as steps, byte by byte of all steps, then the counts (255 at most)."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u4").view(np.uint8).reshape(-1, 4)
+    return pa.compress(steps.T.tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    parts = np.frombuffer(pa.decompress(packed, 5 * n, "zstd"), np.uint8).reshape(5, n)
+    steps = np.ascontiguousarray(parts[:4].T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint64), parts[4]
 
-    def __init__(self) -> None:
-        self.counts = np.zeros(PLACES, np.uint8)
 
-    def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        at, which = np.unique(_place(hashes), return_inverse=True)
-        self.counts[at] = np.minimum(self.counts[at] + np.bincount(which, counts, len(at)), 255)
+def _blocks(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Ordered keys and their counts, one row for each block of keys that share their first bits."""
+    inner = np.uint64(KEY_BITS - BLOCK_BITS)
+    block = (keys >> inner).astype(np.int32)
+    begins = np.flatnonzero(np.diff(block, prepend=-1))
+    rows = [{"shard": shard, "block": int(block[i]), "n": int(j - i),
+             "counts": _packed(keys[i:j] & np.uint64((1 << int(inner)) - 1), counts[i:j])}
+            for i, j in zip(begins, [*begins[1:], len(keys)])]
+    if rows:
+        yield from pa.Table.from_pylist(rows, _BLOCK).to_batches(256)
 
-    def rows(self, shard: int) -> Iterator[pa.RecordBatch]:
-        """The parts of the table that hold counts."""
-        for block, part in enumerate(self.counts.reshape(-1, BLOCK)):
-            if part.any():
-                packed = pa.compress(part.tobytes(), "zstd", asbytes=True)
-                yield pa.RecordBatch.from_pylist([{"shard": shard, "block": block, "counts": packed}], _TABLE)
+
+def _hash_counts(shard: int, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Counts of a task by hash; they leave it whenever ``HELD_HASHES`` are held."""
+    held, size = [], 0
+    for hashes, counts in found:
+        held.append(_with_counts(_keys(hashes), counts))
+        size += len(hashes)
+        if size >= HELD_HASHES:
+            yield from _blocks(shard, *_sums(*_ordered(held)))
+            held, size = [], 0
+    if size:
+        yield from _blocks(shard, *_sums(*_ordered(held)))
 
 
 def _mark_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = Table()
-    for batch in batches:
-        langs, words = batch.column("lang"), batch.column("phrase").cast(pa.binary())
-        for lang in langs.unique().to_pylist():
-            hashes = _hashes(words.filter(pc.equal(langs, lang)), lang)
-            table.add(hashes, np.ones(len(hashes)))
-    yield from table.rows(0)
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            langs, words = batch.column("lang"), batch.column("phrase").cast(pa.binary())
+            for lang in langs.unique().to_pylist():
+                hashes = _hashes(words.filter(pc.equal(langs, lang)), lang)
+                yield hashes, np.ones(len(hashes))
+
+    yield from _hash_counts(0, found())
 
 
 def _mine(frequent) -> Callable:
     """A task's work in the second pass: it counts all phrases of frequent words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Table()
-        for lang, texts in _by_language(batches):
-            for _, _, counts, hashes in Phrases(lang, texts).of_size(frequent.value):
-                table.add(hashes, counts)
-        yield from table.rows(TaskContext.get().partitionId() % SHARDS)
+        found = ((hashes, counts) for lang, texts in _by_language(batches)
+                 for _, _, counts, hashes in Phrases(lang, texts).of_size(frequent.value))
+        yield from _hash_counts(TaskContext.get().partitionId() % SHARDS, found)
 
     return run
 
 
-def _kept(support: int) -> Callable:
-    """Adds up the tables of each shard; a place is kept if ``support`` is reached in one of them."""
+def _kept(lowered: int, support: int) -> Callable:
+    """Adds up the counts of each block, whose rows follow each other.
+
+    A key is kept if one shard counts it ``lowered`` times and all shards together ``support`` times.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, dict[int, np.ndarray]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                part = np.frombuffer(pa.decompress(row["counts"], BLOCK, "zstd"), np.uint8)
-                shards = sums.setdefault(row["block"], {})
-                before = shards.get(row["shard"])
-                shards[row["shard"]] = part if before is None else part + np.minimum(before, 255 - part)
-        for block, shards in sums.items():
-            bits = np.packbits(np.any([s >= support for s in shards.values()], axis=0), bitorder="little")
-            yield pa.RecordBatch.from_pylist([{"block": block, "bits": bits.tobytes()}], _MAP)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for block, same in groupby(rows, key=lambda row: row["block"]):
+            held = []
+            for row in same:
+                keys, counts = _unpacked(row["n"], row["counts"])
+                held.append(_with_counts(keys * np.uint64(SHARDS) + np.uint64(row["shard"]), counts))
+            in_shards, counts = _sums(*_ordered(held))
+            in_shards //= np.uint64(SHARDS)
+            keys, total = _sums(in_shards, counts)
+            keys = keys[(total >= support) & np.isin(keys, in_shards[counts >= lowered])]
+            if len(keys):
+                kept = {"shard": 0, "block": block, "n": len(keys), "counts": _packed(keys, np.ones(len(keys)))}
+                yield pa.RecordBatch.from_pylist([kept], _BLOCK)
 
     return run
 
@@ -225,16 +268,21 @@ def _count(frequent, candidates) -> Callable:
     return lambda batches: _summed(slices(batches))
 
 
-def _shared_map(tables: DataFrame, support: int):
-    """The places that reach ``support`` in some shard as a broadcast bit map."""
-    bits = np.zeros((PLACES // BLOCK, BLOCK // 8), np.uint8)
-    for block, part in tables.repartition("block").mapInArrow(_kept(support), "block int, bits binary").collect():
-        bits[block] = np.frombuffer(part, np.uint8)
-    return tables.sparkSession.sparkContext.broadcast(bits.ravel())
+def _shared_map(counts: DataFrame, lowered: int, support: int):
+    """The keys that are kept as a broadcast bit map."""
+    blocks = counts.repartition("block").sortWithinPartitions("block").mapInArrow(_kept(lowered, support), _BLOCK_COLUMNS)
+    kept = blocks.select("block", "n", "counts").collect()
+    size = max(MAP_BITS, 1 << (BITS_EACH * sum(n for _, n, _ in kept)).bit_length())
+    bits = np.zeros(size // 8, np.uint8)
+    for block, n, packed in kept:
+        keys = _unpacked(n, packed)[0] | np.uint64(block << (KEY_BITS - BLOCK_BITS))
+        at = (keys & np.uint64(size - 1)).astype(np.int64)
+        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+    return counts.sparkSession.sparkContext.broadcast(bits)
 
 
 _COUNT_COLUMNS = "lang string, phrase string, size int, f long"
-_TABLE_COLUMNS = "shard int, block int, counts binary"
+_BLOCK_COLUMNS = "shard int, block int, n int, counts binary"
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -252,9 +300,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
     all_words = cut_lineage(summed(texts.mapInArrow(_word_counts, _COUNT_COLUMNS)), "word-counts")
     totals = cut_lineage(all_words.groupBy("lang").agg(F.sum("f").alias("n")), "language-words")
     words = all_words.where(F.col("f") >= support)
-    frequent = _shared_map(words.mapInArrow(_mark_words, _TABLE_COLUMNS), 1)
+    frequent = _shared_map(words.mapInArrow(_mark_words, _BLOCK_COLUMNS), 1, 1)
     lowered = min(-(-support // SHARDS), 255)
-    candidates = _shared_map(texts.mapInArrow(_mine(frequent), _TABLE_COLUMNS), lowered)
+    candidates = _shared_map(texts.mapInArrow(_mine(frequent), _BLOCK_COLUMNS), lowered, min(support, 255))
     phrases = summed(texts.mapInArrow(_count(frequent, candidates), _COUNT_COLUMNS)).where(F.col("f") >= support)
     return cut_lineage(words.unionByName(phrases), "phrase-counts"), totals
 

@@ -82,3 +82,19 @@ def test_many_shards_lose_nothing(spark):
 
 def test_an_empty_table(spark):
     assert found(spark, [], 1) == []
+
+
+def test_rare_phrases_stay_out_of_the_last_pass_however_many_there_are(monkeypatch):
+    rng = np.random.default_rng(3)
+    rare = rng.integers(0, 1 << 63, 2_000_000, dtype=np.uint64) * np.uint64(2)
+    common = rng.integers(0, 1 << 63, 1000, dtype=np.uint64) * np.uint64(2)
+    monkeypatch.setattr(collocations_module, "HELD_HASHES", 300_000)
+    rows = []
+    for shard in range(4):
+        found = [(part, np.full(len(part), 7)) for part in (*np.array_split(rare[shard::4], 5), common)]
+        for batch in collocations_module._hash_counts(shard, found):
+            rows += batch.to_pylist()
+    rows.sort(key=lambda row: row["block"])
+    batches = pa.Table.from_pylist(rows, collocations_module._BLOCK).to_batches(1000)
+    kept = sum(b.column("n")[0].as_py() for b in collocations_module._kept(7, 28)(batches))
+    assert kept == len(common)
