@@ -115,10 +115,16 @@ DETAIL_COLUMNS = [
 
 
 def detail_of(fac: DataFrame, t: Tables, ids: DataFrame | None = None) -> DataFrame:
-    """Detail records of ``fac`` (restricted to ``ids`` when given, before any aggregation)."""
+    """Detail records of ``fac``, restricted to ``ids`` when given.
+
+    ``ids`` are few: they go to every task, so that nothing else is read into an aggregate.  For many facilities,
+    restrict ``fac`` instead.  Child rows and logs then come down to one row per facility before they meet it: joined as
+    they are, all notes of a facility that owns a tenth of the log would be sorted and grouped in one task.
+    """
     equipment, specialties = t.facility_equipment, t.facility_specialties
     overrides, notes = t.trust_score_overrides, t.user_notes
     if ids is not None:
+        ids = F.broadcast(ids)
         fac = fac.join(ids, "facility_id", "left_semi")
         equipment = equipment.join(ids, "facility_id", "left_semi")
         specialties = specialties.join(ids, "facility_id", "left_semi")
@@ -165,15 +171,15 @@ LOOKUP_COLUMNS = [
 def lookup_facilities(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
     """Detail records of a set of ids in one pass; defaults to every facility on a shortlist.
 
-    Child rows, overrides and notes are cut down to the requested ids with
-    semi joins before they are aggregated.
+    Given ids cut down child rows, overrides and notes before they are aggregated.
     """
     t = Tables(spark, folder)
+    fac = facilities(t.facility_directory)
     if ids is None:
-        wanted = t.shortlists.select("facility_id").distinct()
-    else:
-        wanted = spark.createDataFrame([(i,) for i in ids], "facility_id string").distinct()
-    return detail_of(facilities(t.facility_directory), t, wanted).select(*LOOKUP_COLUMNS)
+        return detail_of(fac.join(t.shortlists.select("facility_id").distinct(), "facility_id", "left_semi"), t).select(
+            *LOOKUP_COLUMNS)
+    wanted = spark.createDataFrame([(i,) for i in ids], "facility_id string").distinct()
+    return detail_of(fac, t, wanted).select(*LOOKUP_COLUMNS)
 
 
 def _claim_rows(with_prev: DataFrame) -> DataFrame:
