@@ -38,17 +38,21 @@ def _join_blocks(rows: DataFrame, blocks: DataFrame, group_cols: list[str]) -> D
     return null_safe_join(rows, blocks, group_cols + ["_task"]) if group_cols else rows.join(blocks, "_task")
 
 
-def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str,
+                groups: DataFrame | None = None) -> DataFrame:
     """Add ``name``: 1-based row number of each row inside its group under ``order``.
 
     ``order`` must make the order total (end with a unique column) for the
-    numbers to be deterministic.  NULL group values form one group.
+    numbers to be deterministic.  NULL group values form one group.  With ``groups`` (rows of group values) only the
+    rows of these groups are returned; they are chosen by the groups' sums, so a large group stays spread.
     """
     group_cols = list(group_cols)
     rows = _laid_out(df, group_cols, order)
     blocks = rows.groupBy(*group_cols, "_task").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    if groups is not None:
+        blocks = blocks.join(groups, group_cols, "left_semi")
     return _join_blocks(rows, blocks, group_cols).withColumn(
         name, (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
     ).drop("_mid", "_task", "_before", "_first")

@@ -48,19 +48,21 @@ def lookup_desk_entries(spark: SparkSession, folder: str, ids: list[str] | None
     Given ids reach the scans of both logs as a filter.
     """
     t = Tables(spark, folder)
-    notes, overrides = t.user_notes, t.trust_score_overrides
+    notes, overrides, listed = t.user_notes, t.trust_score_overrides, None
     if ids is None:
-        wanted = t.shortlists.select("facility_id").distinct()
-        notes, overrides = (log.join(wanted, "facility_id", "left_semi") for log in (notes, overrides))
+        listed = t.shortlists.select("facility_id").distinct()
     else:
         notes, overrides = (log.filter(F.col("facility_id").isin(list(set(ids)))) for log in (notes, overrides))
     ranked = rank_within(one_per_key(notes, "note_id"), ["facility_id"],
-                         [F.col("created_at").desc(), F.col("note_id").asc()], "entry_rank")
+                         [F.col("created_at").desc(), F.col("note_id").asc()], "entry_rank", listed)
+    latest = in_force(overrides)
+    if listed is not None:
+        latest = latest.join(listed, "facility_id", "left_semi")
     none = "CAST(NULL AS DOUBLE)"
     return ranked.selectExpr(
         "facility_id", "'note' AS entry_type", "entry_rank", "note_id AS entry_id", "user_email", "created_at",
         "note_text AS text", f"{none} AS original_score", f"{none} AS override_score",
-    ).unionByName(in_force(overrides).selectExpr(
+    ).unionByName(latest.selectExpr(
         "facility_id", "'override' AS entry_type", "1 AS entry_rank", "override_id AS entry_id", "user_email",
         "created_at", "reason AS text", f"{S.one_decimal('original_score')} AS original_score",
         f"{S.one_decimal('override_score')} AS override_score"))

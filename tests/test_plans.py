@@ -2,7 +2,8 @@
 
 import pytest
 
-from provena.plans import overrides, scorecard, search
+from provena.operators import ranking
+from provena.plans import curation, detail, overrides, scorecard, search
 from provena.plans.registry import QUERIES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -43,3 +44,17 @@ def test_specialty_filter_is_a_semi_join(spark, sf0001):
 def test_score_reads_only_needed_columns(spark, sf0001):
     text = scorecard.trust_score(spark, sf0001)._jdf.queryExecution().toString()
     assert "loaded_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_lookups_of_all_listed_facilities_bring_logs_down_before_they_meet_the_ids(spark, sf0001):
+    # joined as they are, all notes of a facility would meet in one task
+    text = detail.lookup_facilities(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Join LeftSemi") == 1
+
+
+def test_desk_entries_are_ranked_before_they_meet_the_ids(spark, sf0001, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(curation, "rank_within", lambda df, *args: ranked.append(df) or ranking.rank_within(df, *args))
+    curation.lookup_desk_entries(spark, sf0001)
+    (notes,) = ranked
+    assert "LeftSemi" not in notes._jdf.queryExecution().optimizedPlan().toString()
