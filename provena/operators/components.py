@@ -2,18 +2,20 @@
 
 Items that share a key are linked; components are taken transitively.  The
 graph is never expanded into item pairs: a key held by many items would make
-that quadratic.  Instead labels flow through the keys:
+that quadratic.  Instead each item is linked to the smallest item of each of
+its keys, and the graph of these links shrinks round by round:
 
-1. each key takes the smallest label of its items (a grouped ``min`` with a
-   map-side partial step, so a key held by a third of all items still costs
-   one row per task);
-2. each item takes the smallest label among its keys and its own;
-3. pointer jumping: each item replaces its label by its label's label, which
-   halves long chains per round.
+1. each item points to the smallest item that it is linked to, if that is
+   smaller than itself;
+2. these pointers are followed to their ends (pointer jumping);
+3. links now join the ends instead of the items, and those within one end go.
 
-Rounds repeat until no label changes (one scalar count per round).  Every
-round's labels are written to the shared checkpoint folder so the plan stays
-short and a lost executor only recomputes the last round.
+An item that pointed somewhere never comes back, so each round has far fewer
+items and links than the one before, and all rounds together move about as much
+as the first.  In the end the pointers of the rounds are put together, last
+first.  Every round's pointers and links are written to the shared checkpoint
+folder so the plan stays short and a lost executor only recomputes the last
+round.
 """
 
 from __future__ import annotations
@@ -29,26 +31,29 @@ def min_label_components(edges: DataFrame, item: str = "item", key: str = "key")
 
     ``edges`` holds (item, key) pairs; only items that appear in it are labelled.
     """
-    edges = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("item").distinct().withColumn("label", F.col("item")))
-    while True:
-        key_min = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("via_key"))
-        step = labels.join(proposed, "item", "left").select(
-            "item", F.least("label", F.coalesce("via_key", "label")).alias("label")
-        )
-        parent = step.select(F.col("item").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "item", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        new_labels = cut_lineage(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "item").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+    edges = cut_lineage(edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct())
+    smallest = edges.groupBy("key").agg(F.min("item").alias("hub"))
+    links = cut_lineage(edges.join(smallest, "key").filter("item <> hub").select("item", "hub").distinct())
+    rounds = []
+    while links.limit(1).count():
+        both = links.unionByName(links.select(F.col("hub").alias("item"), F.col("item").alias("hub")))
+        nearest = both.groupBy("item").agg(F.min("hub").alias("end")).filter("end < item")
+        ends = chain_ends(nearest, "item", "end")
+        rounds.append(ends)
+        for side in ("item", "hub"):  # distinct, so that a hub of many items has few links left when its turn comes
+            links = links.join(ends.withColumnRenamed("item", side), side, "left").withColumn(
+                side, F.coalesce("end", side)).select("item", "hub").filter("item <> hub").distinct()
+        links = cut_lineage(links)
+    labels = edges.select("item").distinct()
+    if not rounds:
+        return labels.select(F.col("item").alias(item), F.col("item").alias("component"))
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("item").alias("end"), F.col("end").alias("_last"))
+        found = cut_lineage(found.unionByName(rounds.pop().join(later, "end", "left").select(
+            "item", F.coalesce("_last", "end").alias("end"))))
+    return cut_lineage(labels.join(found, "item", "left").select(
+        F.col("item").alias(item), F.coalesce("end", "item").alias("component")))
 
 
 def chain_ends(links: DataFrame, item: str, target: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Two facilities are linked when they share a phone number (an element of
 ``phone_numbers``, trimmed, compared exactly) or an email (trimmed and
 lower-cased, placeholders left out).  Clusters are the connected components
-of that relation, found by label propagation through the shared contacts
+of that relation, found through the shared contacts
 (``provena.operators.components``) -- the facility pairs are never built.
 """
 
@@ -21,7 +21,11 @@ EMAIL_PLACEHOLDERS = ("", "null", "none")  # lower-cased texts that mean "no ema
 
 
 def contact_edges(fac: DataFrame, *keys: str) -> DataFrame:
-    """(``keys``, contact) for every usable phone and email of a record, contacts prefixed by their kind."""
+    """(``keys``, contact) for every usable phone and email of a record, contacts prefixed by their kind.
+
+    Without ``keys`` records go by their ``facility_id``.
+    """
+    keys = keys or ("facility_id",)
     phones = fac.select(*keys, F.explode("phone_numbers").alias("_p")).selectExpr(
         *keys, f"{P.strip('_p')} AS _v"
     ).filter("_v IS NOT NULL AND _v <> ''").selectExpr(*keys, "concat('phone:', _v) AS contact")

@@ -6,9 +6,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from provena.operators import components
 from provena.operators.components import chain_ends, min_label_components
 from provena.operators.core import latest_per_key
 from provena.operators.ranking import before_each, rank_within
+from provena.sources.sinks import cut_lineage
 
 
 def test_rank_within_matches_window_with_hot_and_null_groups(spark):
@@ -93,3 +95,19 @@ def test_components_match_union_find_on_a_long_chain_and_a_hot_key(spark):
     df = spark.createDataFrame(edges, "item string, key string")
     got = {r.item: r.component for r in min_label_components(df).collect()}
     assert got == _union_find(edges)
+
+
+def test_components_of_a_shuffled_chain_write_all_items_only_at_both_ends(spark, monkeypatch):
+    order = random.Random(9).sample(range(600), 600)
+    edges = [(item, at + side) for at, item in enumerate(order) for side in (0, 1)]
+    written = []
+
+    def counted(df, label="cut"):
+        table = cut_lineage(df, label)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(components, "cut_lineage", counted)
+    found = min_label_components(spark.createDataFrame(edges, "item long, key long")).collect()
+    assert sorted(found) == [(i, 0) for i in range(600)]
+    assert sum(rows >= len(order) for rows in written) == 2
