@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provena.plans.curation import actions_per_facility
 from provena.plans.intake import write_upsert
-from provena.plans.replay import replayed_tables
-from provena.plans.submissions import verdicts_of
+from provena.plans.replay import replayed_tables, stored_verdicts
 from provena.sources.sinks import scratch_path, write_snapshot
 from provena.sources.tables import Tables, table_path
 
@@ -31,9 +30,10 @@ def write_refresh(spark: SparkSession, folder: str, out_folder: str, run_id: str
     """
     write_upsert(spark, folder, out_folder, run_id)
     loaded = Tables(spark, folder, moved=dict.fromkeys(LOADED, out_folder))
-    rejected = verdicts_of(loaded).filter("verdict = 'rejected'").drop("verdict")
+    verdicts = stored_verdicts(loaded)
+    rejected = verdicts.filter("verdict = 'rejected'").drop("verdict")
     write_snapshot(rejected, table_path(out_folder, "rejected_submissions"), run_id)
-    for name, rows in replayed_tables(loaded).items():
+    for name, rows in replayed_tables(loaded, verdicts).items():
         write_snapshot(rows, table_path(out_folder, name), run_id)
     summary = actions_per_facility(Tables(spark, out_folder)).select(*SUMMARY_COLUMNS)
     return write_snapshot(summary, table_path(out_folder, "desk_summary"), run_id)

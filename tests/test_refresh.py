@@ -3,8 +3,8 @@
 import datetime as dt
 import os
 
-from provena.plans import curation_sql, overrides_sql, refresh
-from provena.sources.tables import SCHEMAS, read_table
+from provena.plans import curation_sql, overrides_sql, refresh, replay
+from provena.sources.tables import SCHEMAS, Tables, read_table
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
 T0 = dt.datetime(2026, 1, 1)
@@ -70,3 +70,8 @@ def test_submissions_on_facilities_of_the_same_day_count(spark, scratch):
     (stored,) = read_table(spark, out, "trust_score_overrides").collect()
     assert abs(stored.original_score - new.trust_score) < 1e-6
     assert [r.submission_id for r in spark.read.parquet(f"{out}/rejected_submissions.parquet").collect()] == ["3"]
+
+
+def test_replayed_tables_share_one_check_of_the_submissions(spark, sf0001):
+    for name, rows in replay.replayed_tables(Tables(spark, sf0001)).items():
+        assert not any("desk_submissions" in file for file in rows.inputFiles()), name
