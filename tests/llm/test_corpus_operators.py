@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from provena.llm import line_dedup, packing, token_counts, toxicity, unigram, vector_dedup, warc
+from provena.sources.sinks import cut_lineage
 from tests.llm.texts import SCHEMA, made_up_documents
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -239,6 +240,24 @@ def test_repeated_lines_equal_brute_force(spark):
     assert got.pop(None) == [] and got == expected
 
 
+def test_lines_that_only_share_a_segment_make_no_pairs(spark, monkeypatch):
+    """Made-up lines: one beginning and end, with a word of its own in each."""
+    rng = random.Random(4)
+    lines = [f"the same beginning of every line {''.join(rng.sample('abcdefghijklmnopqrst', 12))} and the same end" for _ in range(400)]
+    lines.append(lines[7].replace("every", "avery"))
+    written = []
+
+    def counted(df, label):
+        written.append(cut_lineage(df, label))
+        return written[-1]
+
+    monkeypatch.setattr(line_dedup, "cut_lineage", counted)
+    docs = spark.createDataFrame([(i, line, "", "") for i, line in enumerate(lines)], SCHEMA)
+    removed = {r.doc_id for r in line_dedup.repeated_lines(docs).collect() if r.removed_lines}
+    assert removed == {400}
+    assert max(df.count() for df in written) <= 12 * len(lines)
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     sizes = [docs.count()]
