@@ -105,9 +105,9 @@ class DoubleArrayTrie:
 class UnigramEncoder(dict):
     """Maps a word with its leading markers to its ids, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, path: str):
+    def __init__(self, pieces: Pieces):
         super().__init__()
-        self.pieces = load_pieces(path)
+        self.pieces = pieces
         self.trie = DoubleArrayTrie(self.pieces.scores)
         self.unknown = min(s for s, _ in self.pieces.scores.values()) - UNKNOWN
 
@@ -197,7 +197,7 @@ _encoders: dict[str, UnigramEncoder] = {}
 def encoder(path: str) -> UnigramEncoder:
     """The encoder of ``path``, built once per Python process."""
     if path not in _encoders:
-        _encoders[path] = UnigramEncoder(path)
+        _encoders[path] = UnigramEncoder(load_pieces(path))
     return _encoders[path]
 
 
