@@ -8,7 +8,8 @@ So the work is done in passes over the texts:
    support in a shard, and the whole support in all shards together, are kept.  A shard is a fixed part of the input's
    partitions, so the whole cluster mines it, and the lowered support doesn't fall as the corpus grows.  Phrases are
    counted by 40 bits of their hash, about three bytes each when they leave a task.
-3. What was kept is counted exactly, over all texts.
+3. What was kept is counted exactly, over all texts.  A rare phrase is counted in almost as many tasks as it has
+   occurrences, so counts leave a task in parcels: many phrases in one compressed row, dealt by their hash.
 
 What a task holds is the same for every corpus.  The map of kept phrases is broadcast; it has 32 to 64 bits for each of
 them, so that it stays as selective in a large corpus as in a small one.  Phrases that share a hash or a place in the map
@@ -44,6 +45,8 @@ KEY_BITS, BLOCK_BITS = 40, 12
 MAP_BITS, BITS_EACH = 1 << 20, 32
 #: Distinct counts that a task holds before they leave, by phrase and by hash.
 HELD, HELD_HASHES = 1_000_000, 4_000_000
+#: Parcels in which a task's exact counts leave it.
+PARCELS = 256
 #: Bytes of text of one language handled at once.
 SLICE_BYTES = 4 << 20
 
@@ -51,6 +54,7 @@ BLANK = bytes_in((0x20, 0x20), (0x09, 0x09))
 STOP = bytes_in(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
+_PARCEL = pa.schema([("parcel", pa.int32()), ("counts", pa.binary())])
 _BLOCK = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n", pa.int32()), ("counts", pa.binary())])
 
 
@@ -146,6 +150,42 @@ def _added(tables: list[pa.Table]) -> pa.Table:
     return sums.rename_columns(["lang", "phrase", "size", "f"]).cast(_COUNTS)
 
 
+def _parcels(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases as one row for each parcel; a phrase is in the same parcel in every task."""
+    packed = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in counts:
+        phrases = batch.column("phrase").to_numpy(zero_copy_only=False)
+        parcel = (pd.util.hash_array(phrases, categorize=False) % np.uint64(PARCELS)).astype(np.int32)
+        batch = batch.take(pa.array(np.argsort(parcel, kind="stable")))
+        rows, begin = [], 0
+        for i, n in enumerate(np.bincount(parcel, minlength=PARCELS).tolist()):
+            if n:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, _COUNTS, options=packed) as stream:
+                    stream.write_batch(batch.slice(begin, n))
+                rows.append({"parcel": i, "counts": sink.getvalue().to_pybytes()})
+                begin += n
+        yield from pa.Table.from_pylist(rows, _PARCEL).to_batches()
+
+
+def _frequent(support: int) -> Callable:
+    """Adds up the counts of each parcel, whose rows follow each other; phrases found ``support`` times stay."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = (row for batch in batches for row in batch.to_pylist())
+        for _, same in groupby(parcels, key=lambda row: row["parcel"]):
+            held, rows, summed = [], 0, 0
+            for row in same:
+                held.append(pa.ipc.open_stream(row["counts"]).read_all())
+                rows += len(held[-1])
+                if rows > 2 * summed + HELD:
+                    held = [_added(held)]
+                    rows = summed = len(held[0])
+            yield from _added(held).filter(pc.field("f") >= support).to_batches()
+
+    return run
+
+
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def slices() -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
@@ -265,7 +305,7 @@ def _count(frequent, candidates) -> Callable:
                 kept = _marked(candidates.value, keys)
                 yield _counted(lang, phrases.texts_of(begins[kept], size), size, counts[kept])
 
-    return lambda batches: _summed(slices(batches))
+    return lambda batches: _parcels(_summed(slices(batches)))
 
 
 def _shared_map(counts: DataFrame, lowered: int, support: int):
@@ -282,6 +322,7 @@ def _shared_map(counts: DataFrame, lowered: int, support: int):
 
 
 _COUNT_COLUMNS = "lang string, phrase string, size int, f long"
+_PARCEL_COLUMNS = "parcel int, counts binary"
 _BLOCK_COLUMNS = "shard int, block int, n int, counts binary"
 
 
@@ -294,16 +335,15 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.encode(F.coalesce(F.col(text).cast("string"), F.lit("")), "UTF-8").alias("text"))
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
-
-    all_words = cut_lineage(summed(texts.mapInArrow(_word_counts, _COUNT_COLUMNS)), "word-counts")
+    counted = texts.mapInArrow(_word_counts, _COUNT_COLUMNS)
+    all_words = cut_lineage(counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")), "word-counts")
     totals = cut_lineage(all_words.groupBy("lang").agg(F.sum("f").alias("n")), "language-words")
     words = all_words.where(F.col("f") >= support)
     frequent = _shared_map(words.mapInArrow(_mark_words, _BLOCK_COLUMNS), 1, 1)
     lowered = min(-(-support // SHARDS), 255)
     candidates = _shared_map(texts.mapInArrow(_mine(frequent), _BLOCK_COLUMNS), lowered, min(support, 255))
-    phrases = summed(texts.mapInArrow(_count(frequent, candidates), _COUNT_COLUMNS)).where(F.col("f") >= support)
+    parcels = texts.mapInArrow(_count(frequent, candidates), _PARCEL_COLUMNS)
+    phrases = parcels.repartition("parcel").sortWithinPartitions("parcel").mapInArrow(_frequent(support), _COUNT_COLUMNS)
     return cut_lineage(words.unionByName(phrases), "phrase-counts"), totals
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,25 @@ def test_counts_that_leave_a_task_early_add_up(monkeypatch):
         assert total == Counter({f"q{i}": 2 for i in range(50)}) + Counter(f"p{i % 7}" for i in range(50))
 
 
+def test_exact_counts_leave_a_task_in_few_rows_however_many_phrases_it_has(monkeypatch):
+    every = SimpleNamespace(value=np.full(1 << 17, 255, np.uint8))
+    texts = [" ".join(f"w{i * k % 5003}" for i in range(5000)).encode() for k in (1, 1, 2)]
+    rows = []
+    for text in texts:
+        task = [pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], ["lang", "text"])]
+        left = [row for batch in collocations_module._count(every, every)(task) for row in batch.to_pylist()]
+        assert len(left) <= collocations_module.PARCELS
+        rows += left
+    words = [text.decode().split() for text in texts]
+    f = Counter(" ".join(w[i:i + n]) for w in words for n in (2, 3, 4) for i in range(len(w) - n + 1))
+    rows.sort(key=lambda row: row["parcel"])
+    for held in (10, 1_000_000):
+        monkeypatch.setattr(collocations_module, "HELD", held)
+        batches = pa.Table.from_pylist(rows, collocations_module._PARCEL).to_batches(100)
+        got = [row for batch in collocations_module._frequent(2)(batches) for row in batch.to_pylist()]
+        assert len(got) > 10_000 and {row["phrase"]: row["f"] for row in got} == {p: n for p, n in f.items() if n >= 2}
+
+
 def test_many_shards_lose_nothing(spark):
     docs = made_up(2, 120)
     assert found(spark, docs, 60, support=4) == expected(docs, 4, 2000)
