@@ -91,9 +91,13 @@ def rows_near(df: DataFrame, offset: int, at_hand: int) -> tuple[DataFrame, int]
         some = part.orderBy(F.xxhash64("facility_id"), "facility_id").limit(16 * RANGES).collect()
         starts = sorted(((r.name, r.facility_id) for r in some), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
         starts = starts[16::16] or starts[-1:]
+        if not starts:
+            break
         before = part.agg(*[
             (F.count(F.lit(1)) - F.count_if(_at_or_after(*start))).alias(str(i)) for i, start in enumerate(starts)]).first()
         passed = [start for start, n in zip(starts, before) if n <= offset]
+        if len(passed) == len(starts) and before[-1] == 0:
+            break  # only the last row is left, so the offset lies behind the end
         if passed:
             offset -= before[len(passed) - 1]
             near = df.filter(_at_or_after(*passed[-1]))
