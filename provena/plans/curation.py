@@ -215,13 +215,16 @@ def status_norm(status: str = "status") -> str:
 
 
 def current_decisions(decisions: DataFrame) -> DataFrame:
-    """The current state of every (facility_id, decision) chain."""
+    """The current state of every (facility_id, decision) chain.
+
+    A left join, so that readers without use for ``update_count`` don't count the log.
+    """
     keys = ["facility_id", "decision"]
     latest = latest_per_key(decisions, keys, [F.col("created_at").desc(), F.col("decision_id").desc()])
     counts = decisions.select(*keys, "decision_id").distinct().groupBy(*keys).agg(
         F.count(F.lit(1)).alias("update_count")
     )
-    return latest.join(counts, keys, "inner").selectExpr(
+    return latest.dropna(subset=keys).join(counts, keys, "left").selectExpr(
         "facility_id", "decision", f"{status_norm()} AS status_norm", "assigned_to", "due_date",
         "created_at AS last_update_at", "update_count",
     )

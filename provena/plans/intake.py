@@ -22,7 +22,7 @@ from provena.functions import presence as P
 from provena.functions.dates import parse_ymd
 from provena.operators.core import count_per_key, latest_per_key, with_zero_default
 from provena.plans.scorecard import SCORECARD_COLUMNS, facilities, scorecard_of, with_score
-from provena.sources.sinks import write_snapshot
+from provena.sources.sinks import cut_lineage, write_snapshot
 from provena.sources.tables import Tables
 
 # Source field -> directory column, in directory column order.
@@ -77,9 +77,12 @@ def child_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def upserted(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New (directory, equipment, specialties) after merging the newest intake records."""
-    newest = newest_records(t.facility_intake)
+def upserted(t: Tables, newest: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New (directory, equipment, specialties) after merging the newest intake records.
+
+    ``newest`` are those of ``newest_records`` where they are already there.
+    """
+    newest = newest_records(t.facility_intake) if newest is None else newest
     ids = newest.select(F.col("unique_id").alias("facility_id"))
     directory = facilities(t.facility_directory).join(ids, "facility_id", "left_anti").unionByName(
         as_directory_rows(newest)
@@ -199,8 +202,12 @@ def intake_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_upsert(spark: SparkSession, folder: str, out_folder: str, run_id: str) -> str:
-    """Job: write the new directory and child tables under ``out_folder`` (must not exist yet)."""
-    directory, equipment, specialties = upserted(Tables(spark, folder))
+    """Job: write the new directory and child tables under ``out_folder`` (must not exist yet).
+
+    The newest records are picked once; all three tables read them.
+    """
+    t = Tables(spark, folder)
+    directory, equipment, specialties = upserted(t, cut_lineage(newest_records(t.facility_intake), "newest"))
     write_snapshot(directory, f"{out_folder}/facility_directory.parquet", run_id)
     write_snapshot(equipment, f"{out_folder}/facility_equipment.parquet", run_id)
     write_snapshot(specialties, f"{out_folder}/facility_specialties.parquet", run_id)

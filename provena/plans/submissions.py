@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from provena.functions import presence as P
 from provena.operators.core import one_per_key
 from provena.plans.curation import STATUSES
-from provena.plans.scorecard import facilities, with_counts, with_score
+from provena.plans.scorecard import facilities, scored
 from provena.sources.sinks import append_new_rows, write_snapshot
 from provena.sources.tables import Tables
 
@@ -70,19 +70,18 @@ def first_adds(checked: DataFrame) -> DataFrame:
 
 
 def with_verdicts(checked: DataFrame, first: DataFrame, shortlists: DataFrame, columns: list[str]) -> DataFrame:
-    """Verdict and reason from the rule check, the first valid add per key and the stored shortlist keys."""
-    stored = shortlists.select(*SHORTLIST_KEY).distinct().withColumn("_stored", F.lit(True))
-    adds = (
-        checked.filter("_reason IS NULL AND kind = 'shortlist_add'").select("submission_id", *SHORTLIST_KEY)
-        .join(first, SHORTLIST_KEY, "left").join(stored, SHORTLIST_KEY, "left")
-        .select("submission_id",
-                (F.col("_stored").isNotNull() | (F.col("_first_id") != F.col("submission_id"))).alias("_dup"))
-    )
-    out = checked.join(adds, "submission_id", "left")
+    """Verdict and reason from the rule check, the first valid add per key and the stored shortlist keys.
+
+    A valid add is accepted when it is the first of a key that is not stored.  These adds come once each, and only the
+    inner CASE of the verdict asks for them: a reader that just leaves out rejected submissions never looks them up.
+    """
+    listing = first.join(shortlists, SHORTLIST_KEY, "left_anti").select(F.col("_first_id").alias("submission_id"))
+    out = checked.join(one_per_key(listing, "submission_id").withColumn("_lists", F.lit(True)), "submission_id", "left")
+    listed = "kind = 'shortlist_add' AND submission_id IS NOT NULL AND _lists IS NULL"
     return out.selectExpr(
         *columns,
-        "CASE WHEN _reason IS NOT NULL THEN 'rejected' WHEN coalesce(_dup, false) THEN 'skipped' ELSE 'accepted' END AS verdict",
-        "CASE WHEN _reason IS NOT NULL THEN _reason WHEN coalesce(_dup, false) THEN 'already_listed' END AS reason",
+        f"CASE WHEN _reason IS NOT NULL THEN 'rejected' ELSE CASE WHEN {listed} THEN 'skipped' ELSE 'accepted' END END AS verdict",
+        f"CASE WHEN _reason IS NOT NULL THEN _reason WHEN {listed} THEN 'already_listed' END AS reason",
     )
 
 
@@ -114,12 +113,7 @@ def new_notes(t: Tables, verdicts: DataFrame | None = None) -> DataFrame:
 
 def new_overrides(t: Tables, verdicts: DataFrame | None = None) -> DataFrame:
     rows = accepted(t, "override", verdicts)
-    ids = rows.select("facility_id").distinct()
-    fac = facilities(t.facility_directory).join(ids, "facility_id", "left_semi")
-    equipment = t.facility_equipment.join(ids, "facility_id", "left_semi")
-    specialties = t.facility_specialties.join(ids, "facility_id", "left_semi")
-    computed = with_score(with_counts(fac, equipment, specialties)).select("facility_id", "trust_score")
-    out = rows.join(computed, "facility_id", "inner").selectExpr(
+    out = rows.join(scored(t).select("facility_id", "trust_score"), "facility_id", "inner").selectExpr(
         "submission_id AS override_id", "facility_id", "CAST(trust_score AS FLOAT) AS original_score",
         "CAST(round(score, 1) AS FLOAT) AS override_score", "text AS reason", "user_email",
         "submitted_at AS created_at",

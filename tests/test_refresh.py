@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from provena.plans import curation_sql, overrides_sql, refresh, replay
+from provena.plans import curation, curation_sql, intake, overrides_sql, refresh, replay, submissions
 from provena.sources.tables import SCHEMAS, Tables, read_table
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
@@ -75,3 +75,58 @@ def test_submissions_on_facilities_of_the_same_day_count(spark, scratch):
 def test_replayed_tables_share_one_check_of_the_submissions(spark, sf0001):
     for name, rows in replay.replayed_tables(Tables(spark, sf0001)).items():
         assert not any("desk_submissions" in file for file in rows.inputFiles()), name
+
+
+def test_upserted_tables_share_one_choice_of_the_newest_records(spark, sf0001, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(intake, "write_snapshot", lambda df, path, run_id: written.append(df))
+    intake.write_upsert(spark, sf0001, os.path.join(scratch, "out"), "once")
+    assert len(written) == 3
+    assert not any("facility_intake" in file for rows in written for file in rows.inputFiles())
+
+
+def test_new_overrides_judge_the_submissions_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = submissions.new_overrides(t, replay.stored_verdicts(t))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [submission_id") == 1
+
+
+def test_odd_submissions_keep_their_verdicts(spark, scratch):
+    # made up for the test
+    add = {"kind": "shortlist_add", "facility_id": "f", "user_email": "a@example.org", "shortlist_name": "north"}
+    rows = [
+        {**add, "submission_id": "1", "submitted_at": T0 + dt.timedelta(hours=1)},
+        {**add, "submission_id": "2", "submitted_at": T0},
+        {**add, "submission_id": "2", "submitted_at": T0},
+        {**add, "submission_id": "3", "submitted_at": T0, "shortlist_name": "stored"},
+        {**add, "submission_id": "4", "submitted_at": T0, "shortlist_name": None},
+        {**add, "submission_id": "5", "submitted_at": T0, "user_email": None},
+        {**add, "submission_id": "6", "submitted_at": T0, "facility_id": None},
+        {**add, "submission_id": "7", "submitted_at": None, "shortlist_name": "undated"},
+        {**add, "submission_id": None, "submitted_at": T0, "shortlist_name": "unnumbered"},
+        {**add, "submission_id": "8", "submitted_at": T0, "kind": None},
+    ]
+    item = {"facility_id": "f", "user_email": "a@example.org", "added_at": T0}
+    write_tables(
+        spark, scratch, facility_directory=[{"facility_id": "f", "loaded_at": T0}], desk_submissions=rows,
+        shortlists=[{**item, "shortlist_id": "s", "shortlist_name": "stored"}, {**item, "shortlist_id": "n"}])
+    got = {r.submission_id: (r.verdict, r.reason) for r in submissions.verdicts_of(Tables(spark, scratch)).collect()}
+    assert got == {
+        "1": ("skipped", "already_listed"), "2": ("accepted", None), "3": ("skipped", "already_listed"),
+        "4": ("rejected", "blank_list_name"), "5": ("rejected", "missing_user"), "6": ("rejected", "missing_facility"),
+        "7": ("accepted", None), None: ("accepted", None), "8": ("rejected", "unknown_kind"),
+    }
+
+
+def test_open_decisions_are_found_in_one_read_of_the_log(spark, scratch):
+    made = {"created_by": "a@example.org", "created_at": T0, "status": "Pending"}  # made up for the test
+    write_tables(spark, scratch, review_decisions=[
+        {**made, "decision_id": "1", "facility_id": "f", "decision": "visit"},
+        {**made, "decision_id": "1", "facility_id": "f", "decision": "visit"},
+        {**made, "decision_id": "2", "facility_id": "f", "decision": None},
+        {**made, "decision_id": "3", "facility_id": None, "decision": "call"},
+    ])
+    current = curation.current_decisions(read_table(spark, scratch, "review_decisions"))
+    assert [(r.facility_id, r.decision, r.update_count) for r in current.collect()] == [("f", "visit", 1)]
+    waiting = current.filter(curation.IS_OPEN).select("facility_id")
+    assert waiting._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
