@@ -318,8 +318,8 @@ def user_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_events(t: Tables) -> DataFrame:
-    """Every note, override, list addition and decision update on directory facilities, once each."""
-    events = (
+    """Every note, override, list addition and decision update once each, also on facilities absent from the directory."""
+    return (
         one_per_key(t.user_notes, "note_id").selectExpr(
             "facility_id", "'note' AS event_type", "note_id AS event_id", "created_at AS event_at",
             "user_email AS actor", "note_text AS detail")
@@ -333,14 +333,16 @@ def activity_events(t: Tables) -> DataFrame:
             "facility_id", "'decision' AS event_type", "decision_id AS event_id", "created_at AS event_at",
             "created_by AS actor", "decision AS detail"))
     )
-    return events.join(directory_ids(t), "facility_id", "left_semi")
 
 
 def facility_activity_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """A per-facility audit trail of all curation events, newest first."""
+    """A per-facility audit trail of all curation events, newest first.
+
+    The directory meets one sum per facility and task of the sort instead of every event.
+    """
     t = Tables(spark, folder)
     ranked = rank_within(
         activity_events(t), ["facility_id"],
-        [F.col("event_at").desc(), F.col("event_type").asc(), F.col("event_id").asc()], "seq",
+        [F.col("event_at").desc(), F.col("event_type").asc(), F.col("event_id").asc()], "seq", directory_ids(t),
     )
     return ranked.select("facility_id", "seq", "event_type", "event_id", "event_at", "actor", "detail")

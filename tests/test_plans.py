@@ -58,3 +58,11 @@ def test_desk_entries_are_ranked_before_they_meet_the_ids(spark, sf0001, monkeyp
     curation.lookup_desk_entries(spark, sf0001)
     (notes,) = ranked
     assert "LeftSemi" not in notes._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_activity_is_ranked_before_it_meets_the_directory(spark, sf0001, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(curation, "rank_within", lambda df, *args: ranked.append(df) or ranking.rank_within(df, *args))
+    curation.facility_activity_feed(spark, sf0001)
+    (events,) = ranked
+    assert not any("facility_directory" in file for file in events.inputFiles())

@@ -130,3 +130,14 @@ def test_open_decisions_are_found_in_one_read_of_the_log(spark, scratch):
     assert [(r.facility_id, r.decision, r.update_count) for r in current.collect()] == [("f", "visit", 1)]
     waiting = current.filter(curation.IS_OPEN).select("facility_id")
     assert waiting._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_activity_on_unknown_facilities_stays_out_of_the_feed(spark, scratch):
+    note = {"user_email": "a@example.org", "note_text": None, "created_at": T0}  # made up for the test
+    write_tables(
+        spark, scratch, facility_directory=[{"facility_id": "f", "loaded_at": T0}, {"facility_id": None, "loaded_at": T0}],
+        user_notes=[{**note, "note_id": i, "facility_id": f} for i, f in
+                    [("1", "f"), ("1", "f"), ("2", "gone"), ("3", None), ("4", "f")]],
+        shortlists=[{"shortlist_id": "5", "facility_id": "f", "added_at": None}])
+    got = curation.facility_activity_feed(spark, scratch)
+    assert sorted((r.seq, r.event_id) for r in got.collect()) == [(1, "1"), (2, "4"), (3, "5")]
