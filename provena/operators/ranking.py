@@ -58,6 +58,17 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     ).drop("_mid", "_task", "_before", "_first")
 
 
+def _of_continued(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The rows of groups that may go on from one task to the next.
+
+    Such a group comes first in the later task.  So there is at most one per task, whatever the size of the data.
+    """
+    if not group_cols:
+        return rows
+    first = rows.filter(F.col("_mid") == F.shiftleft(F.col("_task"), _TASK_SHIFT)).select(*group_cols).distinct()
+    return null_safe_join(rows, F.broadcast(first), group_cols, "left_semi")
+
+
 def before_each(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -69,11 +80,12 @@ def before_each(
 
     ``sums`` maps new column names to what is added up (0 before the first row), ``greatest`` to what the greatest value
     is taken of (NULL before the first).  With a struct that starts with the order, the greatest is the latest.
+    Only groups that go on from task to task have anything to add from earlier tasks; their sums are few and broadcast.
     """
     sums, greatest, group_cols = sums or {}, greatest or {}, list(group_cols)
     values = {f"_v_{name}": value for name, value in {**sums, **greatest}.items()}
     rows = _laid_out(df.withColumns(values), group_cols, order)
-    blocks = rows.groupBy(*group_cols, "_task").agg(
+    blocks = _of_continued(rows, group_cols).groupBy(*group_cols, "_task").agg(
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums], *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in greatest])
     so_far = (Window.unboundedPreceding, -1)
     tasks = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(*so_far)
@@ -85,7 +97,7 @@ def before_each(
         "*", *[F.sum(f"_v_{n}").over(inside).alias(f"_i_{n}") for n in sums],
         *[F.max(f"_v_{n}").over(inside).alias(f"_i_{n}") for n in greatest])
     zero = F.lit(0)
-    return _join_blocks(rows, blocks, group_cols).select(
+    return null_safe_join(rows, F.broadcast(blocks), [*group_cols, "_task"], "left").select(
         *df.columns,
         *[(F.coalesce(f"_b_{n}", zero) + F.coalesce(f"_i_{n}", zero)).alias(n) for n in sums],
         *[F.greatest(f"_b_{n}", f"_i_{n}").alias(n) for n in greatest])

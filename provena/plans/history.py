@@ -51,16 +51,16 @@ def list_changes(t: Tables) -> DataFrame:
     """(key columns, at, on): every moment at which a facility came onto a list (``on`` 1) or left it (0).
 
     Stored rows and valid add submissions put a facility on the list, valid removals take it off; an event that leaves
-    things as they are is no change.  A removal made at the moment of an addition comes after it.
+    things as they are is no change, and so is an event that comes twice.  A removal made at the moment of an addition
+    comes after it.
     """
     valid = verdicts_of(t).filter("verdict <> 'rejected'")
     stored = one_per_key(t.shortlists, "shortlist_id")
-    adds = valid.filter("kind = 'shortlist_add'").join(
-        stored.selectExpr("shortlist_id AS submission_id"), "submission_id", "left_anti")  # applied before: stored
-    events = stored.selectExpr(*SHORTLIST_KEY, "added_at AS at", "1 AS on").unionByName(
-        adds.selectExpr(*SHORTLIST_KEY, "submitted_at AS at", "1 AS on")).unionByName(
-        valid.filter("kind = 'shortlist_remove'").selectExpr(*SHORTLIST_KEY, "submitted_at AS at", "0 AS on"))
-    events = events.distinct()
+    sent = valid.filter("kind IN ('shortlist_add', 'shortlist_remove')").selectExpr(
+        "submission_id", *SHORTLIST_KEY, "submitted_at AS at", "CAST(kind = 'shortlist_add' AS INT) AS on")
+    sent = sent.join(stored.selectExpr("shortlist_id AS submission_id", "1 AS on"), ["submission_id", "on"],
+                     "left_anti")  # additions applied before are stored
+    events = stored.selectExpr(*SHORTLIST_KEY, "added_at AS at", "1 AS on").unionByName(sent.drop("submission_id"))
     seen = before_each(events, SHORTLIST_KEY, [F.col("at"), F.col("on").desc()],
                        greatest={"_last": F.struct("at", (-F.col("on")).alias("off"))})
     return seen.filter("on <> coalesce(-_last.off, 0)").select(*SHORTLIST_KEY, "at", "on")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from provena.operators import components
 from provena.operators.components import chain_ends, min_label_components
 from provena.operators.core import latest_per_key
-from provena.operators.ranking import before_each, rank_within
+from provena.operators.ranking import _laid_out, _of_continued, before_each, rank_within
 from provena.sources.sinks import cut_lineage
 
 
@@ -42,6 +42,22 @@ def test_running_values_match_a_sequential_pass(spark):
         earlier.append(v)
 
 
+def test_running_values_without_groups_cover_all_rows(spark):
+    df = spark.range(500).selectExpr("CAST(id AS INT) AS at").repartition(6)
+    got = before_each(df, [], [F.col("at")], sums={"total": F.col("at")}, greatest={"top": F.col("at")})
+    assert {r["at"]: (r.total, r.top) for r in got.collect()} == {
+        i: (i * (i - 1) // 2, i - 1 if i else None) for i in range(500)}
+
+
+def test_only_groups_that_go_on_from_task_to_task_are_summed_up(spark):
+    groups = spark.range(3000).selectExpr("IF(id < 1000, 'hot', CAST(id AS STRING)) AS g", "id AS at").repartition(6)
+    rows = _laid_out(groups, ["g"], [F.col("at")])
+    summed = _of_continued(rows, ["g"]).select("g").distinct().collect()
+    assert len(summed) <= rows.select("_task").distinct().count()
+    tasks = rows.groupBy("g").agg(F.countDistinct("_task").alias("n")).filter("n > 1").collect()
+    assert {r.g for r in tasks} <= {r.g for r in summed}
+
+
 def test_chains_end_where_following_them_ends(spark):
     links = [(i, i - 1) for i in range(1, 300)] + [(i, 500) for i in range(501, 900)]
     got = {r.a: r.b for r in chain_ends(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from provena.plans import curation, curation_sql, intake, overrides_sql, refresh, replay, submissions
+from provena.plans import curation, curation_sql, history, intake, overrides_sql, refresh, replay, submissions
 from provena.sources.tables import SCHEMAS, Tables, read_table
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
@@ -141,3 +141,36 @@ def test_activity_on_unknown_facilities_stays_out_of_the_feed(spark, scratch):
         shortlists=[{"shortlist_id": "5", "facility_id": "f", "added_at": None}])
     got = curation.facility_activity_feed(spark, scratch)
     assert sorted((r.seq, r.event_id) for r in got.collect()) == [(1, "1"), (2, "4"), (3, "5")]
+
+
+def test_list_changes_with_repeated_and_incomplete_events(spark, scratch):
+    hours = [T0 + dt.timedelta(hours=i) for i in range(5)]
+    item = {"facility_id": "f", "user_email": "a@example.org", "shortlist_name": "north"}  # made up for the test
+    add, remove = {**item, "kind": "shortlist_add"}, {**item, "kind": "shortlist_remove"}
+    write_tables(
+        spark, scratch, facility_directory=[{"facility_id": "f", "loaded_at": T0}],
+        shortlists=[
+            {**item, "shortlist_id": "1", "added_at": hours[0]}, {**item, "shortlist_id": "1", "added_at": hours[0]},
+            {**item, "shortlist_id": "2", "added_at": hours[0]},
+            {**item, "shortlist_id": "3", "added_at": hours[0], "facility_id": None},
+            {**item, "shortlist_id": "4", "added_at": None, "shortlist_name": None},
+            {**item, "shortlist_id": "5", "added_at": None, "shortlist_name": None},
+        ],
+        desk_submissions=[
+            {**remove, "submission_id": "6", "submitted_at": hours[1]},
+            {**remove, "submission_id": "7", "submitted_at": hours[1]},
+            {**add, "submission_id": "1", "submitted_at": hours[2]},  # stored as row 1
+            {**add, "submission_id": "8", "submitted_at": hours[3]},
+            {**add, "submission_id": "9", "submitted_at": hours[3]},
+            {**remove, "submission_id": "2", "submitted_at": hours[4]},
+        ])
+    changes = history.list_changes(Tables(spark, scratch)).collect()
+    got = {(r.facility_id, r.shortlist_name, r["at"], r.on) for r in changes}
+    assert len(changes) == len(got) and got == {
+        ("f", "north", hours[0], 1), ("f", "north", hours[1], 0), ("f", "north", hours[3], 1),
+        ("f", "north", hours[4], 0), (None, "north", hours[0], 1), ("f", None, None, 1)}
+
+
+def test_valid_submissions_are_chosen_without_the_stored_lists(spark, sf0001):
+    valid = submissions.verdicts_of(Tables(spark, sf0001)).filter("verdict <> 'rejected'").select("submission_id")
+    assert not any("shortlists" in file for file in valid.inputFiles())
